@@ -1,0 +1,45 @@
+"""Joining per-key results back to raw rows when a few keys hold most rows.
+
+A few patients own a large share of the observations.  A plain shuffle join
+of rows to a per-patient table sends every row of such a patient to a single
+task.  ``attach_per_key`` splits the keys instead:
+
+* hot keys -- at most ``hot_keys`` of them, chosen by row count -- are
+  broadcast (their table is bounded by ``hot_keys`` rows, so its size is
+  known) and joined map-side, wherever their rows sit;
+* all other keys go through an ordinary shuffle join, which is balanced once
+  the hot keys are out of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEYS = 64
+HOT_MIN_ROWS = 200_000
+
+
+def attach_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    count_col: str,
+    hot_keys: int = HOT_KEYS,
+    hot_min_rows: int = HOT_MIN_ROWS,
+) -> DataFrame:
+    """Inner-join ``per_key`` (one row per key, with a row count) onto ``rows``."""
+    keys = list(keys)
+    hot = (
+        per_key.filter(F.col(count_col) >= hot_min_rows)
+        .orderBy(F.col(count_col).desc())
+        .limit(hot_keys)
+        .withColumn("_hot", F.lit(True))
+    )
+    tagged = rows.join(F.broadcast(hot), keys, "left")
+    hot_part = tagged.filter(F.col("_hot")).drop("_hot")
+    cold_rows = tagged.filter(F.col("_hot").isNull()).select(*rows.columns)
+    cold_part = cold_rows.join(per_key, keys, "inner")
+    return hot_part.unionByName(cold_part)
