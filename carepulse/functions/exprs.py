@@ -153,7 +153,7 @@ def normal_cdf(z: Column) -> Column:
     return F.when(z >= 0, F.lit(0.5) * (F.lit(1.0) + erf)).otherwise(F.lit(0.5) * (F.lit(1.0) - erf))
 
 
-def ks_pvalue(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
+def ks_pvalue(d: Column, n: Column, m: Column, terms: int = 12) -> Column:
     """Asymptotic two-sample Kolmogorov p-value, clipped to [0, 1].
 
     p = 2 * sum_{k>=1} (-1)^(k-1) exp(-2 k^2 L^2), L = d*sqrt(n m/(n+m)).

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.functions.skew import attach_per_key
+
 DEFAULT_BUCKETS = 64
 
 
@@ -32,6 +34,7 @@ def prefix_sums(
     sum_cols: Sequence[str],
     buckets: int = DEFAULT_BUCKETS,
     descending: bool = False,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Running sums of ``sum_cols`` over distinct ``value_col`` within each group.
 
@@ -43,10 +46,12 @@ def prefix_sums(
     counts = counts.filter(F.col(value_col).isNotNull())
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*g).agg(
-        F.percentile_approx(value_col, probs, 10_000).alias("_bounds")
+        F.percentile_approx(value_col, probs, 10_000).alias("_bounds"),
+        F.count(F.lit(1)).alias("_nd"),
     )
-    # bucket = number of boundaries strictly below the value (monotone in value)
-    bucketed = counts.join(bounds, g, "inner").withColumn(
+    # bucket = number of boundaries strictly below the value (monotone in value);
+    # groups with many distinct values get their bounds broadcast (see attach_per_key)
+    bucketed = attach_per_key(counts, bounds, g, "_nd").drop("_nd").withColumn(
         "_bucket",
         F.size(F.filter("_bounds", lambda b: b < F.col(value_col))),
     ).drop("_bounds")
@@ -72,9 +77,27 @@ def prefix_sums(
         *[c for c in counts.columns],
         *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
         *[F.col(f"tot_{c}") for c in sum_cols],
+        *([F.col("_bucket")] if keep_bucket else []),
     )
 
 
+def with_next_value(ranked: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Add ``next_value``: the next larger distinct value in the group (NULL for the last).
+
+    Works on the output of ``prefix_sums(..., keep_bucket=True)``: the lead is
+    taken inside each range bucket, and the last value of a bucket borrows the
+    smallest value of the next non-empty bucket from a (group, bucket) table.
+    """
+    g = list(group_cols)
+    firsts = ranked.groupBy(*g, "_bucket").agg(F.min(value_col).alias("_first"))
+    firsts = firsts.withColumn(
+        "_next_first", F.lead("_first").over(Window.partitionBy(*g).orderBy("_bucket"))
+    ).drop("_first")
+    w = Window.partitionBy(*g, "_bucket").orderBy(value_col)
+    out = ranked.withColumn("_lead", F.lead(value_col).over(w)).join(firsts, [*g, "_bucket"], "inner")
+    return out.withColumn("next_value", F.coalesce("_lead", "_next_first")).drop("_lead", "_next_first")
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
