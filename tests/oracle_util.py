@@ -34,6 +34,8 @@ KEYS = {
     "temporal_scorecard": ["patient_id"],
     "linear_risk": ["patient_id"],
     "impute_medians": ["patient_id"],
+    "point_in_time_join": ["patient_id", "event_timestamp"],
+    "feature_lookup": ["patient_id"],
 }
 
 
