@@ -172,3 +172,49 @@ def monitoring_status(spark: SparkSession, root: str) -> DataFrame:
     status = (F.when(F.col("n_critical") > 0, "critical").when(F.col("n_high") > 0, "degraded")
               .when(F.col("n_medium") > 0, "warning").otherwise("healthy"))
     return g.withColumn("status", status)
+
+
+def dashboard_overview(spark: SparkSession, root: str, newest: int = 20, high_risk: float = 0.7) -> DataFrame:
+    """Dashboard bundle as (section, rank, item) rows, item a JSON object.
+
+    Sections: high_risk (every prediction at or above the threshold, highest
+    first), newest_predictions, active_alerts (newest first), model_metrics
+    (newest value and change per stored metric), data_quality (missing-cell
+    share per table) and row_counts per table.
+    """
+    from carepulse.operators import records as R
+    from carepulse.plans.quality_reports import missing_share
+
+    t = Tables(spark, root)
+    pred = t.prediction_log.dropDuplicates(["prediction_id"])
+
+    def section(name: str, df: DataFrame, order) -> DataFrame:
+        w = Window.orderBy(*order)
+        return df.select(F.lit(name).alias("section"), F.row_number().over(w).alias("rank"),
+                         F.to_json(F.struct(*df.columns)).alias("item"))
+
+    hr = R.high_risk_patients(t.prediction_log, t.patients, high_risk)
+    parts = [
+        section("high_risk", hr, [F.col("probability").desc(), F.col("prediction_id")]),
+        section("newest_predictions",
+                R.newest_n(pred.select("prediction_id", "patient_id", "prediction_value", "probability",
+                                       "prediction_date", "model_version"), newest,
+                           [F.col("prediction_date").desc(), F.col("prediction_id").desc()]),
+                [F.col("prediction_date").desc(), F.col("prediction_id").desc()]),
+        section("active_alerts", t.alerts.filter(F.col("status") == "active").select(
+            "alert_id", "patient_id", "alert_type", "severity", "title", "triggered_at"),
+            [F.col("triggered_at").desc(), F.col("alert_id").desc()]),
+        section("model_metrics", V.metric_delta(t.model_performance),
+                ["model_name", "dataset_type", "metric_name"]),
+        section("data_quality", missing_share(spark, root), ["table_name"]),
+    ]
+    counts = None
+    for name in ["patients", "lab_results", "lifestyle_data", "wearable_readings", "prediction_log",
+                 "model_performance", "alerts"]:
+        c = getattr(t, name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = c if counts is None else counts.unionByName(c)
+    parts.append(section("row_counts", counts, ["table_name"]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
