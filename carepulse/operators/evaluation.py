@@ -129,7 +129,7 @@ def average_precision(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> Data
     """Step-wise AP: sum over distinct thresholds (descending) of recall gain x precision."""
     counts = _score_counts(rows, keys).withColumn("cnt", F.col("pos") + F.col("neg"))
     ranked = prefix_sums(counts, keys, "probability", ["pos", "cnt"], descending=True)
-    contrib = (F.col("pos") / F.col("tot_pos")) * (F.col("cum_pos") / F.col("cum_cnt"))
+    contrib = F.try_divide(F.col("pos"), F.col("tot_pos")) * F.try_divide(F.col("cum_pos"), F.col("cum_cnt"))
     g = ranked.groupBy(*keys).agg(F.sum(contrib).alias("_ap"), F.first("tot_pos").alias("_p"))
     return g.select(*keys, F.when(F.col("_p") > 0, F.col("_ap")).alias("ap"))
 

@@ -162,7 +162,7 @@ def data_quality_job(spark: SparkSession, root: str, out_dir: str | None = None)
         dup = Q.duplicate_constant_share(df, name).select("table_name", F.col("duplicate_share").alias("v"))
         rdf, rl = rules[name]
         vio = Q.rule_flags(rdf, rl).agg(
-            (F.count(F.when(Q.any_breach(rl), 1)) / F.count(F.lit(1))).alias("v")).select(
+            F.try_divide(F.count(F.when(Q.any_breach(rl), 1)), F.count(F.lit(1))).alias("v")).select(
             F.lit(name).alias("table_name"), "v")
         parts += [ms.withColumn("metric_name", F.lit("completeness")),
                   dup.withColumn("metric_name", F.lit("duplicate_share")),

@@ -58,7 +58,7 @@ def append_new(batch: DataFrame, key: str, log_path: str, part_col: str) -> None
     fresh = batch.dropDuplicates([key])
     if _exists(spark, log_path):
         parts = [r[0] for r in fresh.select(part_col).distinct().collect()]
-        seen = spark.read.parquet(log_path).filter(F.col(part_col).isin(parts)).select(key)
+        seen = spark.read.schema(fresh.schema).parquet(log_path).filter(F.col(part_col).isin(parts)).select(key)
         fresh = fresh.join(seen, key, "left_anti")
     fresh.write.mode("append").partitionBy(part_col).parquet(log_path)
 
@@ -178,7 +178,7 @@ def stream_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None =
         append_new(rows, "prediction_id", log_path, "day")
         days = [r[0] for r in rows.select("day").distinct().collect()]
         touched = rows.select("model_name", "window_start").distinct()
-        recount = window_counts(spark.read.parquet(log_path).filter(F.col("day").isin(days))) \
+        recount = window_counts(spark.read.schema(rows.schema).parquet(log_path).filter(F.col("day").isin(days))) \
             .join(touched, ["model_name", "window_start"], "left_semi")
         recount.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(counts_path)
 
