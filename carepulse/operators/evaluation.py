@@ -32,16 +32,18 @@ def parse_feature_payload(pred: DataFrame) -> DataFrame:
     are NULL or not a JSON object give no rows.
     """
     m = F.from_json(F.col("input_features"), "map<string,variant>")
+    text = F.from_json(F.col("input_features"), "map<string,string>")
     rows = pred.dropDuplicates(["prediction_id"]).select(
-        "prediction_id", F.explode(m).alias("feature", "v")
+        "prediction_id", text.alias("_text"), F.explode(m).alias("feature", "v")
     )
     value = F.expr(
         f"CASE WHEN {NUMERIC_VARIANT} THEN variant_get(v, '$', 'double') "
         "WHEN schema_of_variant(v) = 'BOOLEAN' THEN "
         "CASE WHEN variant_get(v, '$', 'boolean') THEN 1.0D ELSE 0.0D END END"
     )
-    return rows.select("prediction_id", "feature", value.alias("value"),
-                       F.expr("to_json(v)").alias("raw"))
+    # numbers keep their written form (35.0 stays 35.0); other values are rendered as JSON
+    raw = F.expr(f"CASE WHEN {NUMERIC_VARIANT} THEN _text[feature] ELSE to_json(v) END")
+    return rows.select("prediction_id", "feature", value.alias("value"), raw.alias("raw"))
 
 
 PAYLOAD_FEATURES = ["age", "cholesterol", "blood_pressure", "bmi", "diabetes", "smoking",

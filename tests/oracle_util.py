@@ -36,6 +36,40 @@ KEYS = {
     "impute_medians": ["patient_id"],
     "point_in_time_join": ["patient_id", "event_timestamp"],
     "feature_lookup": ["patient_id"],
+    "classification_metrics": ['model_name', 'model_version'],
+    "auroc": ['model_name', 'model_version'],
+    "average_precision": ['model_name', 'model_version'],
+    "calibration": ['model_name', 'model_version', 'bin'],
+    "class_weights": ['label'],
+    "metric_grades": ['model_name', 'model_version'],
+    "degradation_alerts": ['evaluation_id'],
+    "metric_delta": ['model_name', 'dataset_type', 'metric_name'],
+    "describe_columns": ['column'],
+    "daily_performance": ['day'],
+    "score_histogram": ['bin'],
+    "prediction_stats": [],
+    "monitoring_status": [],
+    "alert_log_query": ['alert_id'],
+    "predictions_in_range": ['prediction_id'],
+    "newest_predictions": ['prediction_id'],
+    "recent_predictions": ['prediction_id'],
+    "newest_labs_per_patient": ['patient_id', 'rank'],
+    "latest_labs": ['patient_id'],
+    "latest_per_entity": ['patient_id'],
+    "high_risk_patients": ['prediction_id'],
+    "cohort_scoring_job": ['patient_id'],
+    "cohort_ranking": ['patient_id'],
+    "cohort_summary": ['band'],
+    "derived_vitals": ['patient_id', 'event_timestamp'],
+    "standardize": ['patient_id', 'event_timestamp'],
+    "missing_share": ['table_name'],
+    "duplicate_constant_share": ['table_name'],
+    "completeness": ['patient_id', 'table_name', 'window_days'],
+    "outliers": ['result_id'],
+    "temporal_gaps": ['patient_id'],
+    "fill_series": ['patient_id', 'day'],
+    "parse_feature_payload": ['prediction_id', 'feature'],
+    "constraint_check": ['table_name', 'rule'],
 }
 
 
@@ -95,6 +129,9 @@ def compare(spark_df, con, sql: str, key_cols: list[str] | None = None, rel=1e-6
     problems = []
     if len(srows) != len(drows):
         problems.append(f"row count spark={len(srows)} duckdb={len(drows)}")
+    if key_cols == [] and len(srows) == len(drows) == 1:
+        return [] if all(_close(a, b, rel, abs_) for a, b in zip(srows[0], drows[0])) else [
+            f"differs: spark={srows[0]} duckdb={drows[0]}"]
     kidx = [cols.index(k) for k in key_cols] if key_cols else list(range(len(cols)))
     sk = {tuple(r[i] for i in kidx): r for r in srows}
     dk = {tuple(r[i] for i in kidx): r for r in drows}
