@@ -22,8 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.skew import attach_per_key
-
 DEFAULT_BUCKETS = 64
 
 
@@ -49,9 +47,11 @@ def prefix_sums(
         F.percentile_approx(value_col, probs, 10_000).alias("_bounds"),
         F.count(F.lit(1)).alias("_nd"),
     )
-    # bucket = number of boundaries strictly below the value (monotone in value);
-    # groups with many distinct values get their bounds broadcast (see attach_per_key)
-    bucketed = attach_per_key(counts, bounds, g, "_nd").drop("_nd").withColumn(
+    # bucket = number of boundaries strictly below the value (monotone in value).
+    # The bounds table has one row per group: when groups are few (and so can
+    # be large) it is tiny and AQE broadcasts it after measuring it; when groups
+    # are many, each group is small and a shuffle join is balanced.
+    bucketed = counts.join(bounds.drop("_nd"), g, "inner").withColumn(
         "_bucket",
         F.size(F.filter("_bounds", lambda b: b < F.col(value_col))),
     ).drop("_bounds")

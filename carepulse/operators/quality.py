@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.ranks import exact_quantiles
-from carepulse.functions.skew import attach_per_key
 
 
 def missing_share(df: DataFrame, table_name: str) -> DataFrame:
@@ -95,8 +94,9 @@ def completeness(rows: DataFrame, table_name: str, ts: str, measures: Sequence[s
 def iqr_outliers(rows: DataFrame, key: str, value: str) -> DataFrame:
     """Rows outside [q1 - 1.5 IQR, q3 + 1.5 IQR] of their key's values (exact quartiles).
 
-    Each key's fences are one row; they reach the (heavily skewed) rows through
-    ``attach_per_key``, so a key holding most rows is joined map-side.
+    Each key's fences are one row, so the fence table is as small as the
+    number of keys; AQE measures it and broadcasts it, and the (heavily
+    skewed) rows are joined map-side without a shuffle by key.
     """
     q = exact_quantiles(rows, [key], value, [0.25, 0.75])
     fences = q.groupBy(key).agg(
@@ -105,8 +105,8 @@ def iqr_outliers(rows: DataFrame, key: str, value: str) -> DataFrame:
         F.first("n").alias("_n"))
     iqr = F.col("q3") - F.col("q1")
     fences = fences.select(key, "_n", (F.col("q1") - 1.5 * iqr).alias("lower"), (F.col("q3") + 1.5 * iqr).alias("upper"))
-    joined = attach_per_key(rows, fences, [key], "_n")
-    return joined.filter((F.col(value) < F.col("lower")) | (F.col(value) > F.col("upper"))).drop("_n")
+    joined = rows.join(fences.drop("_n"), [key], "inner")
+    return joined.filter((F.col(value) < F.col("lower")) | (F.col(value) > F.col("upper")))
 
 
 def fill_daily(rows: DataFrame, ts: str, value: str) -> DataFrame:

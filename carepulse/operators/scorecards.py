@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import band3, confidence, minus_days, norm, points, points_int
-from carepulse.operators.temporal import LAB_TESTS
+from carepulse.functions.exprs import band3, confidence, minus_days, norm, points_int
 from carepulse.session import AS_OF
 
 
@@ -55,7 +54,6 @@ def linear_risk(canon: DataFrame) -> DataFrame:
         name: F.coalesce(F.col(col).cast("double") * F.lit(w), F.lit(0.0))
         for name, col, w in LINEAR_WEIGHTS
     }
-    raw = terms["age"] + terms["cholesterol"] + terms["bp"] + terms["diabetes"] + terms["smoking"] + terms["family_history"]
     df = canon.select(
         "patient_id",
         terms["age"].alias("c_age"), terms["cholesterol"].alias("c_chol"), terms["bp"].alias("c_bp"),
@@ -139,7 +137,25 @@ def cardio_label(features: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "cardio_score", "cohort_scorecard", "linear_risk", "deterioration_label",
-    "temporal_scorecard", "cardio_label", "LAB_TESTS", "AS_OF", "points",
-]
+# Values assumed for a missing input when a request is scored outside the
+# pipeline: BMI 25, blood pressure 120/80, glucose 100, cholesterol 180,
+# exercise 3 sessions a week, non-smoker; adherence is taken as 0.8.
+DEFAULT_FEATURES = {
+    "bmi": 25.0, "systolic_bp": 120.0, "diastolic_bp": 80.0, "glucose": 100.0,
+    "cholesterol": 180.0, "exercise_frequency": 3.0, "smoking": 0.0,
+}
+DEFAULT_ADHERENCE = 0.8
+
+
+def default_features(df: DataFrame, defaults: dict[str, float] = DEFAULT_FEATURES) -> DataFrame:
+    """Fill NULL model inputs with their defaults and add the fixed adherence column."""
+    out = df
+    for c, v in defaults.items():
+        if c in df.columns:
+            out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(v)))
+    return out.withColumn("adherence", F.lit(DEFAULT_ADHERENCE))
+
+
+def explainer_confidence(probability):
+    """Classifier confidence used with explanations: 2|p - 0.5|, class p > 0.5."""
+    return F.lit(2.0) * F.abs(probability - F.lit(0.5))
