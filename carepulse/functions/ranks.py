@@ -4,15 +4,17 @@ A window ordered over a full column (``Window.partitionBy(feature).orderBy(v)``)
 sends every value of that feature to one task.  Instead:
 
 1. count rows per (group, distinct value)  -- partial aggregation, skew-proof;
-2. cut each group's distinct values into ordered range buckets using
-   approximate quantile boundaries (a mergeable sketch);
-3. total each bucket, turn bucket totals into offsets with a window over the
-   small (group, bucket) table;
-4. run the ordered running sum inside each (group, bucket) only, then add the
-   bucket offset.
-
-Every exact statistic that needs ranks (medians, quartiles, AUROC, average
-precision, KS, Mann-Whitney) is an aggregate over the result of step 4.
+2. range-partition those counts on (group, value): Spark samples the bounds,
+   so every partition holds a similar number of distinct values however
+   large one group is, and a group spans consecutive partitions;
+3. total each (group, partition) slice and turn slice totals into offsets
+   with a window over that small table;
+4. run the ordered running sum inside each slice only, then add the offset.
+
+The partitioned counts are checkpointed so the partition ids used by steps 3
+and 4 are fixed.  Every exact statistic that needs ranks (medians, quartiles,
+AUROC, average precision, KS, Mann-Whitney, Wasserstein) is an aggregate over
+the result of step 4.
 """
 
 from __future__ import annotations
@@ -22,7 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+from carepulse.session import checkpoint_root
+
+
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def prefix_sums(
@@ -30,7 +36,7 @@ def prefix_sums(
     group_cols: Sequence[str],
     value_col: str,
     sum_cols: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
     descending: bool = False,
     keep_bucket: bool = False,
 ) -> DataFrame:
@@ -39,25 +45,18 @@ def prefix_sums(
     ``counts`` must hold one row per (group, value).  Adds ``cum_<c>`` (sum up
     to and including this value, in the chosen order) and ``tot_<c>`` (group
     total) for every ``c`` in ``sum_cols``.  NULL values are not ranked.
+    ``_bucket`` (the slice id, increasing along the order) is kept on request.
     """
     g = list(group_cols)
-    counts = counts.filter(F.col(value_col).isNotNull())
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*g).agg(
-        F.percentile_approx(value_col, probs, 10_000).alias("_bounds"),
-        F.count(F.lit(1)).alias("_nd"),
+    checkpoint_root(counts.sparkSession)
+    vorder = F.col(value_col).desc() if descending else F.col(value_col).asc()
+    parted = (
+        counts.filter(F.col(value_col).isNotNull())
+        .repartitionByRange(_partitions(counts, partitions), *[F.col(c) for c in g], vorder)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    # bucket = number of boundaries strictly below the value (monotone in value).
-    # The bounds table has one row per group: when groups are few (and so can
-    # be large) it is tiny and AQE broadcasts it after measuring it; when groups
-    # are many, each group is small and a shuffle join is balanced.
-    bucketed = counts.join(bounds.drop("_nd"), g, "inner").withColumn(
-        "_bucket",
-        F.size(F.filter("_bounds", lambda b: b < F.col(value_col))),
-    ).drop("_bounds")
-    if descending:
-        bucketed = bucketed.withColumn("_bucket", F.lit(buckets) - F.col("_bucket"))
-    totals = bucketed.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
+    totals = parted.groupBy(*g, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sum_cols])
     gw = Window.partitionBy(*g).orderBy("_bucket")
     gall = Window.partitionBy(*g)
     offsets = totals.select(
@@ -65,13 +64,10 @@ def prefix_sums(
         *[(F.sum(f"_bt_{c}").over(gw) - F.col(f"_bt_{c}")).alias(f"_off_{c}") for c in sum_cols],
         *[F.sum(f"_bt_{c}").over(gall).alias(f"tot_{c}") for c in sum_cols],
     )
-    order = F.col(value_col).desc() if descending else F.col(value_col).asc()
-    w = Window.partitionBy(*g, "_bucket").orderBy(order).rowsBetween(
+    w = Window.partitionBy("_bucket", *g).orderBy(vorder).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = bucketed.select(
-        "*", *[F.sum(c).over(w).alias(f"_run_{c}") for c in sum_cols]
-    )
+    running = parted.select("*", *[F.sum(c).over(w).alias(f"_run_{c}") for c in sum_cols])
     out = running.join(offsets, [*g, "_bucket"], "inner")
     return out.select(
         *[c for c in counts.columns],
@@ -103,7 +99,7 @@ def exact_quantiles(
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[float],
-    buckets: int = DEFAULT_BUCKETS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between closest ranks.
 
@@ -117,7 +113,7 @@ def exact_quantiles(
         df.filter(F.col(value_col).isNotNull())
         .groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n"))
     )
-    ranked = prefix_sums(counts, g, value_col, ["_n"], buckets)
+    ranked = prefix_sums(counts, g, value_col, ["_n"], partitions)
     # 0-based rank range [lo, hi) of each distinct value
     ranked = ranked.withColumn("_lo", F.col("cum__n") - F.col("_n")).withColumn(
         "_hi", F.col("cum__n")
@@ -152,7 +148,7 @@ def exact_quantiles(
     )
 
 
-def exact_medians_wide(df: DataFrame, cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_medians_wide(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """One row holding the exact median of each column in ``cols`` (NULL if empty).
 
     The columns are unpivoted to (column, value) so all medians come from one
@@ -164,5 +160,5 @@ def exact_medians_wide(df: DataFrame, cols: Sequence[str], buckets: int = DEFAUL
             for c in cols
         ])).alias("kv")
     ).select("kv.*")
-    med = exact_quantiles(longf, ["column"], "value", [0.5], buckets)
+    med = exact_quantiles(longf, ["column"], "value", [0.5], partitions)
     return med.groupBy().pivot("column", list(cols)).agg(F.first("value"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.session import AS_OF
+from carepulse.session import AS_OF, checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,7 @@ def asof_join(entities: DataFrame, view_df: DataFrame, view: FeatureView, fields
     the partition ids used twice below are fixed.
     """
     spark = entities.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = F.col(view.tie_col).cast("long") if view.tie_col else F.lit(0).cast("long")
     feat = view_df.select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.ranks import exact_quantiles
+from carepulse.session import checkpoint_root
 
 
 def missing_share(df: DataFrame, table_name: str) -> DataFrame:
@@ -146,6 +147,7 @@ def out_of_order(rows: DataFrame, event_ts: str, arrival_ts: str, id_col: str, p
     taken from a table with one row per (patient, partition) slice.
     """
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(rows.sparkSession)
     order = [F.col("patient_id"), F.col(arrival_ts), F.col(id_col)]
     parted = rows.select("patient_id", event_ts, arrival_ts, id_col).repartitionByRange(n, *order) \
         .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import band3, minus_days, norm
 from carepulse.operators.scorecards import linear_risk
-from carepulse.session import AS_OF
+from carepulse.session import AS_OF, checkpoint_root
 
 LAB_DEFAULTS = [
     # test, default value used when the patient's recent labs lack it
@@ -188,6 +188,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     table with one row per partition).  The range-partitioned frame is
     checkpointed so the partition ids are fixed before they are reused.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))

@@ -189,9 +189,11 @@ def dashboard_overview(spark: SparkSession, root: str, newest: int = 20, high_ri
     pred = t.prediction_log.dropDuplicates(["prediction_id"])
 
     def section(name: str, df: DataFrame, order) -> DataFrame:
-        w = Window.orderBy(*order)
-        return df.select(F.lit(name).alias("section"), F.row_number().over(w).alias("rank"),
-                         F.to_json(F.struct(*df.columns)).alias("item"))
+        # numbered with the distributed rank: the high-risk and alert lists grow with the data
+        order = [F.col(o) if isinstance(o, str) else o for o in order]
+        ranked = R.global_rank(df, order, "_rank")
+        return ranked.select(F.lit(name).alias("section"), F.col("_rank").cast("int").alias("rank"),
+                             F.to_json(F.struct(*df.columns)).alias("item"))
 
     hr = R.high_risk_patients(t.prediction_log, t.patients, high_risk)
     parts = [

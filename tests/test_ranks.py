@@ -19,11 +19,11 @@ def _values(n, seed):
     return [round(rnd.gauss(0, 1), 1) for _ in range(n)]
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 64])
-def test_exact_quantiles_match_numpy(spark, buckets):
+@pytest.mark.parametrize("partitions", [1, 3, 17])
+def test_exact_quantiles_match_numpy(spark, partitions):
     vals = _values(501, 1) + _values(40, 2)
     df = spark.createDataFrame([("a" if i < 501 else "b", v) for i, v in enumerate(vals)], "g string, v double")
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], buckets).collect()}
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0], partitions).collect()}
     for g, part in (("a", vals[:501]), ("b", vals[501:])):
         for q in (0.0, 0.25, 0.5, 0.9, 1.0):
             assert got[(g, q)] == pytest.approx(float(np.quantile(part, q)))
@@ -31,7 +31,7 @@ def test_exact_quantiles_match_numpy(spark, buckets):
 
 def test_prefix_sums_descending(spark):
     df = spark.createDataFrame([(1, float(v), 1) for v in range(100)], "g int, v double, c int")
-    out = {r["v"]: r["cum_c"] for r in prefix_sums(df, ["g"], "v", ["c"], buckets=5, descending=True).collect()}
+    out = {r["v"]: r["cum_c"] for r in prefix_sums(df, ["g"], "v", ["c"], partitions=5, descending=True).collect()}
     assert out[99.0] == 1 and out[0.0] == 100 and out[50.0] == 50
 
 
