@@ -123,14 +123,15 @@ def encode_categories(patients: DataFrame) -> DataFrame:
 LAB_MIN_DATE = "2000-01-01 00:00:00"
 
 
-def lab_validity(labs: DataFrame, patients: DataFrame) -> DataFrame:
-    """Each distinct lab row with a ``reason`` (NULL when valid).
+def lab_validity(labs: DataFrame, patients: DataFrame, distinct: bool = True) -> DataFrame:
+    """Each lab row (each distinct row when ``distinct``) with a ``reason`` (NULL when valid).
 
-    The patient check is a left semi/anti join on the key, so the patient table
-    is shuffled once by id (or broadcast by AQE when small).
+    The patient check is a left join on the key, so the patient table is
+    shuffled once by id (or broadcast by AQE when small).
     """
     known = patients.select("patient_id").distinct().withColumn("_known", F.lit(True))
-    rows = labs.dropDuplicates(["result_id"]).withColumn("test_type", norm("test_type"))
+    rows = labs.dropDuplicates(["result_id"]) if distinct else labs
+    rows = rows.withColumn("test_type", norm("test_type"))
     rows = rows.join(known, "patient_id", "left")
     reason = (
         F.when(F.col("value").isNull(), "value_null")
@@ -143,8 +144,12 @@ def lab_validity(labs: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def conform_labs(labs: DataFrame, patients: DataFrame) -> DataFrame:
-    """One row per (patient, test, test_date): the latest received correction wins."""
-    valid = lab_validity(labs, patients).filter(F.col("reason").isNull())
+    """One row per (patient, test, test_date): the latest received correction wins.
+
+    Exact copies are identical structs, so the ``max_by`` collapses them and no
+    separate de-duplication shuffle is needed.
+    """
+    valid = lab_validity(labs, patients, distinct=False).filter(F.col("reason").isNull())
     best = F.max_by(
         F.struct("result_id", "value", "unit", "received_at"),
         F.struct("received_at", "result_id"),
@@ -198,9 +203,8 @@ def lifestyle_long_checked(lifestyle: DataFrame) -> DataFrame:
     hot patients) rather than a window over a patient's whole history.
     """
     metrics = list(LIFESTYLE_RANGES)
-    records = lifestyle.dropDuplicates(["record_id"])
     kept = (
-        records.groupBy("patient_id", "recorded_date")
+        lifestyle.groupBy("patient_id", "recorded_date")
         .agg(F.max_by(F.struct("record_id", *metrics), F.struct("received_at", "record_id")).alias("r"))
         .select("patient_id", "recorded_date", "r.*")
     )

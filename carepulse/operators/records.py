@@ -69,12 +69,26 @@ def latest_row(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: S
     ).select(*keys, "_r.*")
 
 
+def newest_distinct_per_key(df: DataFrame, keys: Sequence[str], n: int, order: Sequence[Column], id_col: str,
+                            rank_col: str = "rank") -> DataFrame:
+    """Newest ``n`` distinct rows per key when exact copies share ``id_col``.
+
+    Copies tie on the (time, id) order, so ``dense_rank`` ranks them together;
+    the rank filter is applied map-side before the shuffle by key, and the
+    copies are dropped afterwards inside the key partitioning -- no separate
+    shuffle by id to de-duplicate the whole table first.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    top = df.withColumn(rank_col, F.dense_rank().over(w)).filter(F.col(rank_col) <= n)
+    return top.dropDuplicates([*keys, id_col])
+
+
 def newest_labs(labs: DataFrame, n: int = 10, tests: Sequence[str] | None = None) -> DataFrame:
-    rows = labs.dropDuplicates(["result_id"]).withColumn("test_type", norm("test_type"))
+    rows = labs.withColumn("test_type", norm("test_type"))
     if tests is not None:
         rows = rows.filter(F.col("test_type").isin(list(tests)))
-    ranked = newest_per_key(rows, ["patient_id"], n,
-                            [F.col("test_date").desc(), F.col("result_id").desc()])
+    ranked = newest_distinct_per_key(rows, ["patient_id"], n,
+                                     [F.col("test_date").desc(), F.col("result_id").desc()], "result_id")
     return ranked.select("patient_id", "rank", "result_id", "test_type", "value", "test_date")
 
 
@@ -130,8 +144,8 @@ def patient_profile(canon: DataFrame, labs: DataFrame, lifestyle: DataFrame) ->
 
 def patient_summary(patients: DataFrame, labs: DataFrame, lifestyle: DataFrame, pred: DataFrame,
                     alerts: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    top5 = newest_per_key(labs.dropDuplicates(["result_id"]), ["patient_id"], 5,
-                          [F.col("test_date").desc(), F.col("result_id").desc()], "_rk")
+    top5 = newest_distinct_per_key(labs, ["patient_id"], 5,
+                                   [F.col("test_date").desc(), F.col("result_id").desc()], "result_id", "_rk")
     recent_labs = top5.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("_rk"), F.struct("test_type", "value", "test_date").alias("s")))).alias("_l")) \
         .select("patient_id", F.transform("_l", lambda x: x["s"]).alias("recent_labs"))
