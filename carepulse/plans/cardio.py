@@ -86,16 +86,26 @@ def load_model(spark: SparkSession, root: str, out_dir: str | None = None) -> tu
     return model, path, M.model_version(root)
 
 
-def cross_validate(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Five-fold accuracy of the boosted-tree model on the training rows (patients kept whole)."""
+def cross_validate(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None,
+                   parallelism: int = 5) -> DataFrame:
+    """Five-fold accuracy of the boosted-tree model on the training rows (patients kept whole).
+
+    Folds are independent, so up to ``parallelism`` of them are fitted at the
+    same time from driver threads; Spark runs their jobs side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     rows = M.assign_folds(training_table(spark, root, out_dir).filter(F.col("split") == "train"), k)
-    accs = []
-    for fold in range(k):
+
+    def fold_accuracy(fold: int) -> tuple[int, float]:
         model = M.fit_gbt(rows.filter(F.col("fold") != fold))
         held = M.score(model, rows.filter(F.col("fold") == fold))
         r = held.agg(F.avg(((F.col("probability") > 0.5).cast("int") == F.col("label").cast("int")).cast("double"))
                      .alias("acc")).first()
-        accs.append((fold, float(r["acc"]) if r["acc"] is not None else 0.0))
+        return fold, float(r["acc"]) if r["acc"] is not None else 0.0
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
+        accs = list(pool.map(fold_accuracy, range(k)))
     df = spark.createDataFrame(accs, "fold int, accuracy double")
     return df.agg(F.count(F.lit(1)).cast("int").alias("folds"), F.avg("accuracy").alias("mean_accuracy"),
                   F.stddev_pop("accuracy").alias("std_accuracy"), F.min("accuracy").alias("min_accuracy"),
