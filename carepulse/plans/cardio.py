@@ -15,7 +15,7 @@ from carepulse.operators import model as M
 from carepulse.operators import scorecards as S
 from carepulse.operators import treeshap as TS
 from carepulse.plans.feature_store import prediction_entities, training_features, view_tables
-from carepulse.session import AS_OF, output_root
+from carepulse.session import AS_OF, latest_run, output_root, run_dir
 
 
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
@@ -34,18 +34,21 @@ def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFram
 
 
 def training_table(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
-    """Encoded, labelled and split training rows, written once and read back (lineage cut)."""
-    path = f"{output_root(spark, out_dir)}/training_sets/{M.model_version(root)}-{seed}"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        rows = M.assign_split(M.encode(labelled_features(spark, root)), seed)
-        rows.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    """Encoded, labelled and split training rows, written once and read back (lineage cut).
+
+    The newest completed training set for this data folder and seed is
+    reused; otherwise a new one is written to a fresh folder.
+    """
+    job = f"training_sets/{M.model_version(root)}-{seed}"
+    path = latest_run(spark, job, out_dir)
+    if path is None:
+        path = run_dir(spark, job, out_dir)
+        M.assign_split(M.encode(labelled_features(spark, root)), seed).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _model_path(spark: SparkSession, root: str, out_dir: str | None) -> str:
-    return f"{output_root(spark, out_dir)}/models/{M.MODEL_NAME}/{M.model_version(root)}"
+def _model_job(root: str) -> str:
+    return f"models/{M.MODEL_NAME}/{M.model_version(root)}"
 
 
 def evaluate(model: PipelineModel, test: DataFrame, version: str) -> DataFrame:
@@ -67,7 +70,7 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
     test = rows.filter(F.col("split") == "test")
     model = M.fit_gbt(train)
     version = M.model_version(root)
-    model.write().overwrite().save(_model_path(spark, root, out_dir))
+    model.write().save(run_dir(spark, _model_job(root), out_dir))
     metrics = evaluate(model, test, version)
     hist = f"{output_root(spark, out_dir)}/model_performance_history"
     metrics.withColumn("evaluation_date", F.current_timestamp()).withColumn("dataset_type", F.lit("test")) \
@@ -76,14 +79,12 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def load_model(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[PipelineModel, str, str]:
-    """The saved model for this data root, training it first when none is saved yet."""
-    path = _model_path(spark, root, out_dir)
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+    """The newest saved model for this data root, training one first when none is saved yet."""
+    path = latest_run(spark, _model_job(root), out_dir, marker="metadata/_SUCCESS")
+    if path is None:
         cardio_training_job(spark, root, out_dir).collect()
-        model = PipelineModel.load(path)
-    return model, path, M.model_version(root)
+        path = latest_run(spark, _model_job(root), out_dir, marker="metadata/_SUCCESS")
+    return PipelineModel.load(path), path, M.model_version(root)
 
 
 def cross_validate(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None,

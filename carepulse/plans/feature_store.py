@@ -47,5 +47,5 @@ def feature_materialize(spark: SparkSession, root: str, start: str = "2024-01-01
     new = FS.materialize(view_tables(spark, root), start, end)
     old = spark.read.parquet(existing) if existing else None
     path = run_dir(spark, "online_store", out_dir)
-    FS.merge_snapshot(old, new).write.mode("overwrite").partitionBy("view").parquet(path)
+    FS.merge_snapshot(old, new).write.partitionBy("view").parquet(path)
     return spark.read.parquet(path).select("view", "patient_id", "field", "value", "event_timestamp")

@@ -56,8 +56,8 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
     life_stats = T.window_stats(T.lifestyle_observations(t.lifestyle_data, cohort, as_of, lookback_days), as_of, wins)
     path = run_dir(spark, "historical_features", out_dir)
     # statistics are reused four times below: write once, read back
-    lab_stats.write.mode("overwrite").parquet(f"{path}/_lab_stats")
-    life_stats.write.mode("overwrite").parquet(f"{path}/_life_stats")
+    lab_stats.write.parquet(f"{path}/_lab_stats")
+    life_stats.write.parquet(f"{path}/_life_stats")
     lab_stats = spark.read.parquet(f"{path}/_lab_stats")
     life_stats = spark.read.parquet(f"{path}/_life_stats")
     changes = T.recent_vs_historical(lab_stats)
@@ -78,7 +78,7 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
                      "bmi_category", "gender_code", "smoking_code", "exercise_code",
                      F.coalesce("n_lab_features", F.lit(0)).alias("n_lab_features"),
                      F.coalesce("n_lifestyle_features", F.lit(0)).alias("n_lifestyle_features"))
-    out.write.mode("overwrite").parquet(f"{path}/labels")
+    out.write.parquet(f"{path}/labels")
     result = spark.read.parquet(f"{path}/labels")
 
     matrix = cohort.select("patient_id").join(wide_matrix(lab_stats, changes, life_stats), "patient_id", "left")
@@ -88,9 +88,9 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
         F.coalesce(F.col(c).cast("double"), F.lit(med[c] if med is not None else None).cast("double")).alias(c)
         for c in feat_cols])
     filled.join(result.select("patient_id", "deterioration_label"), "patient_id") \
-        .write.mode("overwrite").parquet(f"{path}/feature_matrix")
+        .write.parquet(f"{path}/feature_matrix")
     prevalence(result.select(F.col("deterioration_label").alias("label"))) \
-        .write.mode("overwrite").json(f"{path}/label_summary")
+        .write.json(f"{path}/label_summary")
     return result
 
 
@@ -123,7 +123,7 @@ def etl_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir:
 
     out = m.select(*[fill(c) if c in ETL_IMPUTED else F.col(c) for c in ETL_COLUMNS])
     path = run_dir(spark, "etl_features", out_dir)
-    out.write.mode("overwrite").parquet(f"{path}/matrix")
+    out.write.parquet(f"{path}/matrix")
     result = spark.read.parquet(f"{path}/matrix")
     ts = F.to_timestamp(F.lit(as_of)).alias("event_timestamp")
     groups = {
@@ -133,7 +133,7 @@ def etl_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir:
     }
     for name, cols in groups.items():
         result.select(F.col("patient_id").cast("string").alias("patient_id"), ts, *cols) \
-            .write.mode("overwrite").parquet(f"{path}/feature_groups/{name}")
+            .write.parquet(f"{path}/feature_groups/{name}")
     # a boosted-tree model of the cardiovascular rule label on the matrix
     feats = [c for c in ETL_COLUMNS if c not in ("patient_id", "cardio_score")]
     train = result.withColumn("label", (F.col("cardio_score") > 0.5).cast("int")).fillna(-1, subset=feats)
@@ -141,5 +141,5 @@ def etl_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir:
         train = train.withColumn("weight", class_weight_col(train)).withColumn("label", F.col("label").cast("double"))
         Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
                          GBTClassifier(maxDepth=6, stepSize=0.1, maxIter=30, weightCol="weight", seed=42)]) \
-            .fit(train).write().overwrite().save(f"{path}/model")
+            .fit(train).write().save(f"{path}/model")
     return result

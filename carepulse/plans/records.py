@@ -87,7 +87,7 @@ def cohort_scoring_job(spark: SparkSession, root: str, out_dir: str | None = Non
     """
     scores = cohort_scores(spark, root)
     path = run_dir(spark, "cohort_scoring", out_dir)
-    scores.write.mode("overwrite").parquet(f"{path}/scores")
+    scores.write.parquet(f"{path}/scores")
     written = spark.read.parquet(f"{path}/scores")
     new = written.filter(F.col("source") != "stored").select(
         "patient_id", F.lit("risk_score").alias("prediction_type"),
@@ -109,10 +109,10 @@ def cohort_summary(spark: SparkSession, root: str, out_dir: str | None = None) -
     scores = cohort_scores(spark, root)
     summary = R.cohort_summary(scores)
     path = run_dir(spark, "cohort_report", out_dir)
-    summary.coalesce(1).write.option("header", True).mode("overwrite").csv(f"{path}/summary")
+    summary.coalesce(1).write.option("header", True).csv(f"{path}/summary")
     R.global_rank(scores, [F.col("risk_score").desc(), F.col("patient_id")]) \
         .select("rank", "patient_id", "risk_score", "band", "source") \
-        .write.option("header", True).mode("overwrite").csv(f"{path}/cohort")
+        .write.option("header", True).csv(f"{path}/cohort")
     return summary
 
 

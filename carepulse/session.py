@@ -8,6 +8,7 @@ that setting exists.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,5 +77,36 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A fresh folder for one run of a job, so runs never overwrite each other."""
-    return f"{output_root(spark, out_dir)}/{job}/run-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job, so runs never overwrite each other.
+
+    Names sort by start time, so the newest completed run is the last one.
+    """
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return f"{output_root(spark, out_dir)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def latest_run(spark: SparkSession, job: str, out_dir: str | None = None, marker: str = "_SUCCESS") -> str | None:
+    """The newest run folder of ``job`` that finished writing (holds ``marker``), or None."""
+    root = f"{output_root(spark, out_dir)}/{job}"
+    if not path_exists(spark, root):
+        return None
+    p, fs = _fs(spark, root)
+    jvm = spark.sparkContext._jvm
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().startswith("run-")),
+        reverse=True)
+    for name in names:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/{marker}")):
+            return f"{root}/{name}"
+    return None

@@ -18,6 +18,7 @@ batch neither loses nor repeats rows:
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import band3
 from carepulse.operators import evaluation as V
 from carepulse.operators import feature_store as FS
-from carepulse.session import output_root
+from carepulse.session import output_root, run_dir
 from carepulse.sources.tables import SCHEMAS
 
 LINEAR_PAYLOAD = [("age", 0.01), ("cholesterol", 0.002), ("blood_pressure", 0.003), ("diabetes", 0.3),
@@ -110,10 +111,10 @@ def _latest_version(spark: SparkSession, snap_root: str, before: int | None = No
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:])
+            v = int(name[2:].split("-")[0])
             if before is None or v < before:
-                versions.append(v)
-    return f"{snap_root}/v={max(versions)}" if versions else None
+                versions.append((v, name))
+    return f"{snap_root}/{max(versions)[1]}" if versions else None
 
 
 def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -133,7 +134,8 @@ def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None
         merged = newest(batch.select("patient_id", *cols))
         if prev:
             merged = newest(spark.read.parquet(prev).unionByName(merged))
-        merged.write.mode("overwrite").parquet(f"{snap_root}/v={batch_id}")
+        # a replayed batch writes a second attempt folder; every attempt holds the same rows
+        merged.write.parquet(f"{snap_root}/v={batch_id}-{uuid.uuid4().hex[:8]}")
 
     q = stream_source(spark, data_dir, "wearable_readings", files, max_files_per_trigger).writeStream \
         .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")
@@ -194,6 +196,6 @@ def stream_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     result.filter("degraded").select("model_name", "window_start", "accuracy",
                                      F.lit("performance_degradation").alias("alert_type"),
                                      F.lit("high").alias("severity")) \
-        .write.mode("overwrite").parquet(f"{home}/alerts")
+        .write.parquet(run_dir(spark, "streams/monitoring_alerts", out_dir))
     return result.select("model_name", "window_start", "n", "n_labelled", "tp", "fp", "tn", "fn", "accuracy",
                          "degraded")
