@@ -6,7 +6,7 @@ whole-stage codegen.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,19 +37,12 @@ def code_map(c: Column, mapping: dict[str, int]) -> Column:
     return F.try_element_at(F.create_map(*pairs), norm(c)).cast("int")
 
 
-def points(rules: Iterable[tuple[Column, int]], scale: int = 100) -> Column:
-    """Scorecard: sum of integer points for true conditions, divided by ``scale``.
+def points_int(rules: Iterable[tuple[Column, int]]) -> Column:
+    """Scorecard: integer sum of the points of the true conditions.
 
-    Points are summed as integers so thresholds compare exactly (three rules of
-    0.2 sum to exactly 0.6); a NULL condition adds nothing.
+    Points are integers (tenths or hundredths) so thresholds compare exactly
+    (three rules of 0.2 sum to exactly 0.6); a NULL condition adds nothing.
     """
-    total = F.lit(0)
-    for cond, pts in rules:
-        total = total + F.when(cond, F.lit(pts)).otherwise(F.lit(0))
-    return total.cast("double") / F.lit(float(scale))
-
-
-def points_int(rules: Iterable[tuple[Column, int]]) -> Column:
     total = F.lit(0)
     for cond, pts in rules:
         total = total + F.when(cond, F.lit(pts)).otherwise(F.lit(0))
@@ -122,20 +115,6 @@ def safe_corr(x: Column, y: Column) -> Column:
     return F.when(varies, F.coalesce(r, F.lit(0.0))).otherwise(F.lit(0.0))
 
 
-def pair_count(x: Column, y: Column) -> Column:
-    return F.count(F.when(x.isNotNull() & y.isNotNull(), F.lit(1)))
-
-
-def unpivot_cols(cols: Sequence[str], name_col: str, value_col: str, cast: str = "double") -> Column:
-    """``explode(array(struct(name, value)...))`` helper for long form."""
-    return F.explode(
-        F.array(*[
-            F.struct(F.lit(c).alias(name_col), F.col(c).cast(cast).alias(value_col))
-            for c in cols
-        ])
-    )
-
-
 def normal_cdf(z: Column) -> Column:
     """Standard normal distribution function.
 
