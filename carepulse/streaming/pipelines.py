@@ -8,8 +8,8 @@ batch neither loses nor repeats rows:
   not yet in the log (looked up in the prediction-day partitions the batch
   touches), so re-delivered copies and replays are dropped;
 * feature push: each batch folds its newest reading per patient into the
-  previous snapshot version and writes the next version (the version it
-  read is never overwritten); an older reading never wins;
+  current rows of the hash buckets it touches and writes those buckets as a
+  new version (versions are never overwritten); an older reading never wins;
 * monitoring: de-duplicated rows go to a log partitioned by window day, then
   only the windows touched by the batch are recounted from the log, so late
   rows land in their own window.
@@ -101,9 +101,13 @@ def stream_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | Non
 WEARABLE_FIELDS = list(FS.VIEWS["wearables"].fields)
 
 
-def _latest_version(spark: SparkSession, snap_root: str, before: int | None = None) -> str | None:
+SNAPSHOT_BUCKETS = 64
+
+
+def _bucket_versions(spark: SparkSession, snap_root: str, before: int | None = None) -> dict[int, str]:
+    """Per snapshot bucket, the folder of its newest completed version (older than ``before``)."""
     if not _exists(spark, snap_root):
-        return None
+        return {}
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(snap_root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -114,35 +118,57 @@ def _latest_version(spark: SparkSession, snap_root: str, before: int | None = No
             v = int(name[2:].split("-")[0])
             if before is None or v < before:
                 versions.append((v, name))
-    return f"{snap_root}/{max(versions)[1]}" if versions else None
+    latest: dict[int, str] = {}
+    for _, name in sorted(versions, reverse=True):
+        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{snap_root}/{name}")):
+            sub = st.getPath().getName()
+            if sub.startswith("bucket="):
+                latest.setdefault(int(sub.split("=")[1]), f"{snap_root}/{name}/{sub}")
+        if len(latest) == SNAPSHOT_BUCKETS:
+            break
+    return latest
 
 
 def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         files: str | None = None, max_files_per_trigger: int | None = None,
                         once: bool = True) -> DataFrame:
-    """Keep the newest wearable reading per patient current in the online snapshot."""
+    """Keep the newest wearable reading per patient current in the online snapshot.
+
+    The snapshot is split into hash buckets of patients.  A micro-batch reads
+    only the current rows of the buckets it touches, folds its newest reading
+    per patient into them, and writes those buckets as a new version folder;
+    the snapshot is, per bucket, the newest version holding it.  Nothing is
+    overwritten, and a replayed batch writes the same rows again.
+    """
     home = stream_home(spark, "feature_push", data_dir, out_dir)
     snap_root = f"{home}/snapshot"
     cols = ["event_timestamp", "reading_id", *WEARABLE_FIELDS]
+    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
+                       spark.createDataFrame([], SCHEMAS["wearable_readings"]).select("patient_id", *cols).schema.fields)
 
     def newest(df: DataFrame) -> DataFrame:
         return df.groupBy("patient_id").agg(
             F.max_by(F.struct(*cols), F.struct("event_timestamp", "reading_id")).alias("r")).select("patient_id", "r.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_version(spark, snap_root, before=batch_id)
-        merged = newest(batch.select("patient_id", *cols))
-        if prev:
-            merged = newest(spark.read.parquet(prev).unionByName(merged))
-        # a replayed batch writes a second attempt folder; every attempt holds the same rows
-        merged.write.parquet(f"{snap_root}/v={batch_id}-{uuid.uuid4().hex[:8]}")
+        fresh = newest(batch.select("patient_id", *cols)).withColumn("bucket", bucket)
+        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+        prev = _bucket_versions(spark, snap_root, before=batch_id)
+        paths = [prev[b] for b in touched if b in prev]
+        merged = fresh.drop("bucket")
+        if paths:
+            merged = merged.unionByName(spark.read.schema(schema).parquet(*paths))
+        newest(merged).withColumn("bucket", bucket).write.partitionBy("bucket") \
+            .parquet(f"{snap_root}/v={batch_id}-{uuid.uuid4().hex[:8]}")
 
     q = stream_source(spark, data_dir, "wearable_readings", files, max_files_per_trigger).writeStream \
         .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")
     q = q.trigger(availableNow=True) if once else q
     q.start().awaitTermination()
-    latest = _latest_version(spark, snap_root)
-    return spark.read.parquet(latest).select("patient_id", "event_timestamp", "reading_id", *WEARABLE_FIELDS)
+    current = list(_bucket_versions(spark, snap_root).values())
+    return spark.read.schema(schema).parquet(*current).select(
+        "patient_id", "event_timestamp", "reading_id", *WEARABLE_FIELDS)
 
 
 WINDOW_HOURS = 4
