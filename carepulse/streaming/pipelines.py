@@ -140,7 +140,7 @@ def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None
     the snapshot is, per bucket, the newest version holding it.  Nothing is
     overwritten, and a replayed batch writes the same rows again.
     """
-    home = stream_home(spark, "feature_push", data_dir, out_dir)
+    home = stream_home(spark, "feature_push_bucketed", data_dir, out_dir)
     snap_root = f"{home}/snapshot"
     cols = ["event_timestamp", "reading_id", *WEARABLE_FIELDS]
     bucket = F.pmod(F.xxhash64("patient_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
