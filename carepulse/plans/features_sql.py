@@ -286,3 +286,46 @@ SELECT patient_id, coalesce(age, ma) AS age, coalesce(bp, mb) AS bp, coalesce(ch
   coalesce(height, mh) AS height, coalesce(weight, mw) AS weight, coalesce(bmi, mbmi) AS bmi
 FROM k, m
 """
+
+
+def _renamed(sql: str, names: dict[str, str]) -> str:
+    """The same CTE text with its CTE names replaced (whole words only)."""
+    import re
+    for old, new in names.items():
+        sql = re.sub(rf"\b{old}\b", new, sql)
+    return sql
+
+
+_LIFE_NAMES = {"obs": "lobs", "keys": "lkeys", "inw": "linw", "origin": "lorigin", "xy": "lxy", "stats": "lstats"}
+
+DETERIORATION_POINTS = f"""
+WITH {COHORT}, {WINDOWS}, {LAB_OBS}, {WINDOW_STATS}, {_renamed(LIFE_OBS, _LIFE_NAMES)},
+{_renamed(WINDOW_STATS, _LIFE_NAMES)}, {CANON},
+m7 AS (SELECT patient_id, metric, mean AS m7 FROM stats WHERE win = 'recent_7d'),
+changes AS (
+  SELECT s.patient_id, CASE WHEN m7.m7 IS NULL OR s.mean IS NULL THEN NULL
+                            WHEN s.mean = 0 THEN 0.0 ELSE (m7.m7 - s.mean) / s.mean END AS change
+  FROM stats s JOIN m7 USING (patient_id, metric) WHERE s.win <> 'recent_7d'
+),
+lt AS (SELECT patient_id, count(*) AS n FROM stats WHERE win = 'recent_30d' AND trend > 0.5::DOUBLE GROUP BY patient_id),
+ft AS (SELECT patient_id, count(*) AS n FROM lstats WHERE win = 'recent_30d' AND trend > 0.5::DOUBLE GROUP BY patient_id),
+ch AS (SELECT patient_id, count(*) AS n FROM changes WHERE abs(change) > 0.2::DOUBLE GROUP BY patient_id),
+p AS (
+  SELECT c.patient_id,
+    (CASE WHEN c.age > 65 THEN 30 WHEN c.age > 50 THEN 10 ELSE 0 END) + (CASE WHEN c.bp > 140 THEN 25 ELSE 0 END)
+    + (CASE WHEN c.cholesterol > 240 THEN 20 ELSE 0 END) + (CASE WHEN c.smoking = 1 THEN 30 ELSE 0 END)
+    + (CASE WHEN c.exercise = 0 THEN 15 ELSE 0 END) + (CASE WHEN c.diabetes = 1 THEN 25 ELSE 0 END)
+    + 10 * (coalesce(lt.n, 0) + coalesce(ft.n, 0) + coalesce(ch.n, 0)) AS pts
+  FROM cohort JOIN canon c USING (patient_id)
+  LEFT JOIN lt USING (patient_id) LEFT JOIN ft USING (patient_id) LEFT JOIN ch USING (patient_id)
+)"""
+
+DETERIORATION_LABEL = DETERIORATION_POINTS + """
+SELECT patient_id, pts / 100.0 AS score, CASE WHEN pts > 60 THEN 1 ELSE 0 END AS label FROM p
+"""
+
+LABEL_PREVALENCE = DETERIORATION_POINTS + """
+SELECT count(*) AS total, count(*) FILTER (WHERE pts > 60) AS positives, count(*) FILTER (WHERE pts <= 60) AS negatives,
+  CASE WHEN count(*) = 0 THEN 0.0 ELSE count(*) FILTER (WHERE pts > 60) / count(*)::DOUBLE END AS rate
+FROM p
+"""

@@ -48,6 +48,23 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "patient_ingest": ['patient_id'],
+    "lab_ingest": ['patient_id', 'test_type', 'test_date'],
+    "lifestyle_ingest": ['patient_id', 'recorded_date', 'metric'],
+    "insert_if_absent": ['patient_id'],
+    "keyed_update": ['patient_id'],
+    "cascade_delete": ['table_name'],
+    "alert_transition": ['alert_id'],
+    "deterioration_label": ["patient_id"],
+    "label_prevalence": [],
+    "shap_values": ['patient_id', 'feature'],
+    "contributions": ['patient_id', 'feature'],
+    "top_drivers": ['patient_id', 'feature'],
+    "waterfall": ['patient_id', 'step'],
+    "global_importance": ['feature'],
+    "attribution_quartiles": ['feature'],
+    "attribution_correlation": ['feature_i', 'feature_j'],
+    "explanation_job": ['patient_id'],
     "monitoring_status": [],
     "alert_log_query": ['alert_id'],
     "predictions_in_range": ['prediction_id'],
