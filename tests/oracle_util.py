@@ -48,6 +48,12 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "stream_prediction_log": ['prediction_id'],
+    "stream_feature_push": ['patient_id'],
+    "stream_monitoring": ['model_name', 'window_start'],
+    "ks_test": ['feature'],
+    "monitoring_dataset": ['patient_id'],
+    "cardio_label": ['patient_id', 'event_timestamp'],
     "patient_ingest": ['patient_id'],
     "lab_ingest": ['patient_id', 'test_type', 'test_date'],
     "lifestyle_ingest": ['patient_id', 'recorded_date', 'metric'],
@@ -105,6 +111,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
