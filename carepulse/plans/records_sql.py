@@ -142,3 +142,70 @@ SELECT patient_id, event_timestamp,
   (bun - m9) / CASE WHEN s9 > 0 THEN s9 ELSE 1 END AS bun
 FROM lab_features, s
 """
+
+RECOMMENDATIONS = f"""
+WITH {CANON.strip()},
+s AS (
+  SELECT patient_id, least(1.0::DOUBLE, greatest(0.0::DOUBLE, coalesce(0.01::DOUBLE * age, 0)
+      + coalesce(0.002::DOUBLE * cholesterol, 0) + coalesce(0.003::DOUBLE * bp, 0) + coalesce(0.3::DOUBLE * diabetes, 0)
+      + coalesce(0.2::DOUBLE * smoking, 0) + 0.15::DOUBLE * family)) AS score,
+    coalesce(cholesterol, 200) AS chol, coalesce(bp, 120) AS sbp, coalesce(bmi, 25) AS b, coalesce(exercise, 2) AS ex,
+    coalesce(diabetes, 0) AS dia, coalesce(smoking, 0) AS smk
+  FROM canon
+),
+b AS (SELECT *, CASE WHEN score >= 0.9::DOUBLE THEN 'critical' WHEN score >= 0.7::DOUBLE THEN 'high'
+                     WHEN score >= 0.4::DOUBLE THEN 'medium' ELSE 'low' END AS band FROM s),
+rules AS (SELECT * FROM (VALUES
+  ('critical', 'c1', 'emergency_care', 'urgent', 'immediate', 'medical', 0.95, 1),
+  ('critical', 'c2', 'schedule_visit', 'urgent', 'within_24h', 'medical', 0.90, 2),
+  ('high', 'h1', 'schedule_visit', 'high', 'within_week', 'medical', 0.85, 3),
+  ('high', 'h2', 'adjust_medication', 'high', 'within_week', 'medication', 0.80, 4),
+  ('high', 'h3', 'monitoring', 'high', 'immediate', 'monitoring', 0.75, 5),
+  ('medium', 'm1', 'schedule_visit', 'medium', 'within_month', 'medical', 0.70, 6),
+  ('medium', 'm2', 'lifestyle_change', 'high', 'immediate', 'lifestyle', 0.85, 7),
+  ('medium', 'm3', 'monitoring', 'medium', 'within_week', 'monitoring', 0.70, 8),
+  ('low', 'l1', 'prevention', 'low', 'ongoing', 'lifestyle', 0.80, 9),
+  ('low', 'l2', 'schedule_visit', 'low', 'within_year', 'medical', 0.60, 10)
+  ) v(band, rule_id, type, priority, timeline, category, confidence, ord)),
+fired AS (
+  SELECT b.patient_id, r.rule_id, r.type, r.priority, r.timeline, r.category, r.confidence::DOUBLE AS confidence, r.ord
+  FROM b JOIN rules r USING (band)
+  UNION ALL SELECT patient_id, 'chol', 'lifestyle_change', CASE WHEN chol > 300 THEN 'high' ELSE 'medium' END, 'immediate', 'lifestyle', 0.90::DOUBLE, 11 FROM b WHERE chol > 240
+  UNION ALL SELECT patient_id, 'bp', 'lifestyle_change', 'high', 'immediate', 'lifestyle', 0.85::DOUBLE, 12 FROM b WHERE sbp > 140
+  UNION ALL SELECT patient_id, 'diabetes', 'monitoring', 'high', 'ongoing', 'monitoring', 0.90::DOUBLE, 13 FROM b WHERE dia = 1
+  UNION ALL SELECT patient_id, 'smoker', 'lifestyle_change', 'urgent', 'immediate', 'lifestyle', 0.95::DOUBLE, 14 FROM b WHERE smk = 1
+  UNION ALL SELECT patient_id, 'bmi', 'lifestyle_change', 'high', 'within_month', 'lifestyle', 0.80::DOUBLE, 15 FROM b WHERE b > 30
+  UNION ALL SELECT patient_id, 'exercise', 'lifestyle_change', 'medium', 'immediate', 'lifestyle', 0.85::DOUBLE, 16 FROM b WHERE ex < 2
+)
+SELECT patient_id, rule_id, type, priority, timeline, category, confidence,
+  row_number() OVER (PARTITION BY patient_id ORDER BY
+    CASE priority WHEN 'urgent' THEN 1 WHEN 'high' THEN 2 WHEN 'medium' THEN 3 ELSE 4 END, confidence DESC, ord) AS rank
+FROM fired
+"""
+
+CARE_ACTIONS = """
+WITH d AS (SELECT *, try_cast(input_features AS JSON) AS j FROM prediction_log),
+o AS (SELECT * FROM d WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'),
+latest AS (SELECT patient_id, arg_max(struct_pack(probability, j), (prediction_date, prediction_id)) AS r FROM o GROUP BY patient_id),
+num AS (
+  SELECT patient_id, r.probability AS p,
+    CASE WHEN json_type(json_extract(r.j, '$.smoking')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.smoking')::DOUBLE
+         WHEN json_type(json_extract(r.j, '$.smoking')) = 'BOOLEAN' THEN json_extract(r.j, '$.smoking')::BOOLEAN::INT::DOUBLE END AS smoking,
+    CASE WHEN json_type(json_extract(r.j, '$.blood_pressure')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.blood_pressure')::DOUBLE END AS bp,
+    CASE WHEN json_type(json_extract(r.j, '$.exercise_frequency')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.exercise_frequency')::DOUBLE END AS ex,
+    CASE WHEN json_type(json_extract(r.j, '$.cholesterol')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.cholesterol')::DOUBLE END AS chol,
+    CASE WHEN json_type(json_extract(r.j, '$.bmi')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.bmi')::DOUBLE END AS bmi
+  FROM latest
+),
+h AS (SELECT patient_id, arg_max(value, (test_date, result_id)) AS hba1c FROM lab_results
+      WHERE lower(trim(test_type)) = 'hba1c' AND value IS NOT NULL GROUP BY patient_id),
+x AS (SELECT num.*, h.hba1c FROM num LEFT JOIN h USING (patient_id))
+SELECT patient_id, 'medical_1' AS action_id, 'Medical' AS category, 'High' AS priority FROM x WHERE p >= 0.7::DOUBLE
+UNION ALL SELECT patient_id, 'medical_2', 'Medical', 'High' FROM x WHERE p >= 0.7::DOUBLE
+UNION ALL SELECT patient_id, 'smoking', 'Lifestyle', 'High' FROM x WHERE smoking = 1
+UNION ALL SELECT patient_id, 'bp', 'Lifestyle', 'High' FROM x WHERE bp > 140
+UNION ALL SELECT patient_id, 'exercise', 'Exercise', 'Medium' FROM x WHERE ex < 3
+UNION ALL SELECT patient_id, 'diet', 'Diet', CASE WHEN p >= 0.7::DOUBLE THEN 'High' ELSE 'Medium' END FROM x WHERE chol > 240
+UNION ALL SELECT patient_id, 'hba1c', 'Medical', 'High' FROM x WHERE hba1c > 6.5::DOUBLE
+UNION ALL SELECT patient_id, 'weight', 'Lifestyle', CASE WHEN bmi > 30 THEN 'Medium' ELSE 'Low' END FROM x WHERE bmi > 25
+"""

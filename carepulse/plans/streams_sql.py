@@ -116,3 +116,33 @@ p AS (
 )
 SELECT patient_id, event_timestamp, pts / 100.0 AS score, CASE WHEN pts > 40 THEN 1 ELSE 0 END AS label FROM p
 """
+
+# standard normal distribution function, same rational approximation as the library (|error| < 1.5e-7)
+_PHI = ("(CASE WHEN z >= 0 THEN 0.5 * (1 + ({erf})) ELSE 0.5 * (1 - ({erf})) END)".format(
+    erf="1 - (t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429)))))"
+        " * exp(-(abs(z) / sqrt(2)) * (abs(z) / sqrt(2)))"))
+
+MANN_WHITNEY = f"""
+WITH {_PAYLOAD.strip()},
+sides AS (SELECT feature, CASE WHEN prediction_date < TIMESTAMP '2024-07-01' THEN 'ref' ELSE 'cur' END AS side, value
+          FROM f WHERE value IS NOT NULL),
+rk AS (SELECT feature, side, value, rank() OVER w AS lo, count(*) OVER (PARTITION BY feature, value) AS t
+       FROM sides WINDOW w AS (PARTITION BY feature ORDER BY value)),
+g AS (
+  SELECT feature, count(*) FILTER (WHERE side = 'ref')::DOUBLE AS n, count(*) FILTER (WHERE side = 'cur')::DOUBLE AS m,
+    sum(lo + (t - 1) / 2.0) FILTER (WHERE side = 'ref') AS rsum
+  FROM rk GROUP BY feature
+),
+ties AS (SELECT feature, sum(t::DOUBLE * t * t - t) AS tt FROM (SELECT DISTINCT feature, value, t FROM rk) GROUP BY feature),
+u AS (
+  SELECT g.feature, g.rsum - g.n * (g.n + 1) / 2 AS u, g.n, g.m,
+    sqrt(g.n * g.m / 12 * ((g.n + g.m + 1) - ties.tt / ((g.n + g.m) * (g.n + g.m - 1)))) AS sigma
+  FROM g JOIN ties USING (feature) WHERE g.n > 0 AND g.m > 0
+),
+zz AS (SELECT *, CASE WHEN sigma > 0 THEN (abs(u - n * m / 2) - 0.5) / sigma END AS z FROM u),
+tt AS (SELECT *, 1 / (1 + 0.3275911 * abs(z) / sqrt(2)) AS t FROM zz)
+SELECT feature, u, z,
+  CASE WHEN sigma IS NULL OR sigma <= 0 THEN 1.0::DOUBLE
+       ELSE greatest(0.0::DOUBLE, least(1.0::DOUBLE, 2 * (1 - {_PHI}))) END AS p_value
+FROM tt
+"""

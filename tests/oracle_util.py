@@ -48,6 +48,9 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "mann_whitney": ["feature"],
+    "recommendations": ["patient_id", "rule_id"],
+    "care_actions": ["patient_id", "action_id"],
     "stream_prediction_log": ['prediction_id'],
     "stream_feature_push": ['patient_id'],
     "stream_monitoring": ['model_name', 'window_start'],
