@@ -209,3 +209,35 @@ UNION ALL SELECT patient_id, 'diet', 'Diet', CASE WHEN p >= 0.7::DOUBLE THEN 'Hi
 UNION ALL SELECT patient_id, 'hba1c', 'Medical', 'High' FROM x WHERE hba1c > 6.5::DOUBLE
 UNION ALL SELECT patient_id, 'weight', 'Lifestyle', CASE WHEN bmi > 30 THEN 'Medium' ELSE 'Low' END FROM x WHERE bmi > 25
 """
+
+PATIENT_PROFILE = f"""
+WITH {CANON.strip()},
+labs AS ({LATEST_LABS}),
+life AS (
+  SELECT patient_id, arg_max(struct_pack(steps_daily, sleep_hours, heart_rate_avg, bp_systolic, bp_diastolic, recorded_date),
+                             (recorded_date, record_id)) AS lifestyle
+  FROM lifestyle_data GROUP BY patient_id
+)
+SELECT c.patient_id, struct_pack(age := c.age, gender := c.gender) AS demographics,
+  struct_pack(cholesterol := l.cholesterol, hdl := l.hdl, ldl := l.ldl, triglycerides := l.triglycerides,
+              glucose := l.glucose, hba1c := l.hba1c, last_test_date := l.last_test_date) AS labs,
+  life.lifestyle
+FROM canon c LEFT JOIN labs l USING (patient_id) LEFT JOIN life USING (patient_id)
+"""
+
+PATIENT_SUMMARY = """
+WITH dl AS (SELECT DISTINCT ON (result_id) * FROM lab_results),
+rl AS (SELECT patient_id, list(struct_pack(test_type, value, test_date) ORDER BY test_date DESC, result_id DESC) AS l
+       FROM dl GROUP BY patient_id),
+dd AS (SELECT DISTINCT ON (record_id) * FROM lifestyle_data
+       WHERE recorded_date >= TIMESTAMP '2025-01-01' - INTERVAL 7 DAY AND recorded_date <= TIMESTAMP '2025-01-01'),
+l7 AS (SELECT patient_id, list(struct_pack(recorded_date, steps_daily, sleep_hours) ORDER BY recorded_date, record_id) AS l
+       FROM dd GROUP BY patient_id),
+lp AS (SELECT patient_id, arg_max(struct_pack(probability), (prediction_date, prediction_id)).probability AS p
+       FROM prediction_log GROUP BY patient_id),
+aa AS (SELECT patient_id, count(*) AS n FROM alerts WHERE status = 'active' GROUP BY patient_id)
+SELECT p.patient_id, coalesce(rl.l[1:5], []) AS recent_labs, coalesce(l7.l, []) AS lifestyle_7d, lp.p AS latest_probability,
+  coalesce(aa.n, 0) AS active_alerts
+FROM patients p LEFT JOIN rl USING (patient_id) LEFT JOIN l7 USING (patient_id) LEFT JOIN lp USING (patient_id)
+LEFT JOIN aa USING (patient_id)
+"""

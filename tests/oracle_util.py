@@ -48,6 +48,8 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "patient_profile": ["patient_id"],
+    "patient_summary": ["patient_id"],
     "mann_whitney": ["feature"],
     "recommendations": ["patient_id", "rule_id"],
     "care_actions": ["patient_id", "action_id"],
