@@ -8,6 +8,7 @@ from helpers import rows_by, table, ts
 
 
 def test_categories_and_bp_text(spark):
+    # made-up patients for the test
     p = table(spark, "patients", [
         {"patient_id": 1, "name": " Ann ", "gender": " f", "smoking": "Yes", "exercise": "moderate",
          "diabetes_status": "type2", "bp_text": " 141 / 88", "family_history": '{"a": false, "b": true}'},
