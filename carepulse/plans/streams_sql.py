@@ -146,3 +146,150 @@ SELECT feature, u, z,
        ELSE greatest(0.0::DOUBLE, least(1.0::DOUBLE, 2 * (1 - {_PHI}))) END AS p_value
 FROM tt
 """
+
+
+def _num(key: str) -> str:
+    x = f"json_extract(j, '$.{key}')"
+    return (f"CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN {x}::DOUBLE "
+            f"WHEN json_type({x}) = 'BOOLEAN' THEN {x}::BOOLEAN::INT::DOUBLE END")
+
+
+_MONITORED = ["age", "cholesterol", "blood_pressure", "bmi", "diabetes", "smoking", "family_history",
+              "exercise_frequency"]
+
+_DRIFT = f"""
+d AS (SELECT DISTINCT ON (prediction_id) *, try_cast(input_features AS JSON) AS j FROM prediction_log),
+w AS (SELECT CASE WHEN prediction_date < TIMESTAMP '2024-07-01' THEN 'ref' ELSE 'cur' END AS side,
+             {", ".join(f"{_num(k)} AS {k}" for k in _MONITORED)}, probability, ground_truth FROM d),
+lng AS (SELECT side, u.col AS "column", u.v AS value FROM w,
+        LATERAL (VALUES {", ".join(f"('{c}', {c})" for c in _MONITORED + ["probability", "ground_truth"])}) u(col, v)),
+cnt AS (SELECT "column", value, count(*) FILTER (WHERE side = 'ref') AS r, count(*) FILTER (WHERE side = 'cur') AS c
+        FROM lng WHERE value IS NOT NULL GROUP BY ALL),
+info AS (SELECT "column", count(*) FILTER (WHERE r > 0) AS k_ref, sum(r) AS n_ref, sum(c) AS n_cur,
+                max(value) FILTER (WHERE r > 0) AS v_hi FROM cnt GROUP BY "column"),
+cum AS (SELECT "column", value, r, c, sum(r) OVER o AS cr, sum(c) OVER o AS cc,
+               lead(value) OVER (PARTITION BY "column" ORDER BY value) AS nxt
+        FROM cnt WINDOW o AS (PARTITION BY "column" ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+num AS (
+  SELECT cum."column", max(abs(cr / i.n_ref::DOUBLE - cc / i.n_cur::DOUBLE)) AS dks,
+    sum(CASE WHEN nxt IS NOT NULL THEN abs(cr / i.n_ref::DOUBLE - cc / i.n_cur::DOUBLE) * (nxt - value) END) AS w1,
+    sum(r * value) / max(i.n_ref) AS mu, sum(r * value * value) / max(i.n_ref) AS m2
+  FROM cum JOIN info i USING ("column") WHERE i.n_ref > 0 AND i.n_cur > 0 GROUP BY cum."column"
+),
+fr AS (
+  SELECT c."column",
+    sum(CASE WHEN value = i.v_hi THEN r ELSE 0 END) AS x1, sum(CASE WHEN value = i.v_hi THEN c ELSE 0 END) AS x2,
+    sum(CASE WHEN r > 0 THEN c ELSE 0 END) AS m_in, sum(CASE WHEN r > 0 THEN c::DOUBLE * c / r END) AS c2r,
+    sum(((CASE WHEN r > 0 THEN (r / i.n_ref::DOUBLE) * ln((r / i.n_ref::DOUBLE) / ((r / i.n_ref::DOUBLE + c / i.n_cur::DOUBLE) / 2)) ELSE 0 END)
+       + (CASE WHEN c > 0 THEN (c / i.n_cur::DOUBLE) * ln((c / i.n_cur::DOUBLE) / ((r / i.n_ref::DOUBLE + c / i.n_cur::DOUBLE) / 2)) ELSE 0 END)) / 2) AS jsd
+  FROM cnt c JOIN info i USING ("column") GROUP BY c."column"
+),
+res AS (
+  SELECT i."column", CASE WHEN i.k_ref = 2 THEN 'binary' WHEN i.k_ref <= 5 THEN 'categorical' ELSE 'numeric' END AS kind,
+    i.n_ref, i.n_cur, num.dks, num.w1, sqrt(greatest(0, num.m2 - num.mu * num.mu)) AS sd, sqrt(greatest(fr.jsd, 0)) AS js
+  FROM info i JOIN fr USING ("column") LEFT JOIN num USING ("column") WHERE i.n_cur > 0
+),
+drift AS (
+  SELECT "column", kind,
+    CASE WHEN n_ref <= 1000 THEN (CASE kind WHEN 'numeric' THEN 'ks' WHEN 'binary' THEN 'z' ELSE 'chisquare' END)
+         ELSE (CASE kind WHEN 'numeric' THEN 'wasserstein' ELSE 'jensenshannon' END) END AS method,
+    CASE WHEN n_ref > 1000 AND kind = 'numeric' THEN CASE WHEN sd > 0 THEN coalesce(w1, 0) / sd ELSE coalesce(w1, 0) END
+         WHEN n_ref > 1000 THEN js END AS drift_score
+  FROM res
+)"""
+
+def _phi(e: str) -> str:
+    """Standard normal distribution function of SQL expression ``e`` (same approximation as the library)."""
+    a = f"(abs({e}) / sqrt(2))"
+    t = f"(1 / (1 + 0.3275911 * {a}))"
+    erf = (f"(1 - ({t} * (0.254829592 + {t} * (-0.284496736 + {t} * (1.421413741 + {t} * (-1.453152027 + {t} "
+           f"* 1.061405429))))) * exp(-{a} * {a}))")
+    return f"(CASE WHEN ({e}) >= 0 THEN 0.5 * (1 + {erf}) ELSE 0.5 * (1 - {erf}) END)"
+
+
+_KS_P = ("CASE WHEN L <= 0 THEN 1.0::DOUBLE ELSE greatest(0.0::DOUBLE, least(1.0::DOUBLE, "
+         f"CASE WHEN L < 1 THEN 1 - {math.sqrt(2 * math.pi)!r} / L * ({_THETA}) ELSE 2 * ({_SERIES}) END)) END")
+
+COLUMN_DRIFT = f"""
+WITH {_DRIFT.strip()},
+small AS (
+  SELECT res."column", res.n_ref::DOUBLE AS n1, res.n_cur::DOUBLE AS n2, res.dks, i.k_ref,
+    fr.x1, fr.x2, fr.m_in::DOUBLE AS m_in, fr.c2r,
+    res.dks * sqrt(res.n_ref * res.n_cur / (res.n_ref + res.n_cur)::DOUBLE) AS L
+  FROM res JOIN fr USING ("column") JOIN info i USING ("column")
+),
+pv AS (
+  SELECT *, (x1 + x2) / (n1 + n2) AS pooled,
+    sqrt(((x1 + x2) / (n1 + n2)) * (1 - (x1 + x2) / (n1 + n2)) * (1 / n1 + 1 / n2)) AS se,
+    n1 / m_in * c2r - m_in AS chi2
+  FROM small
+),
+pz AS (
+  SELECT "column",
+    {_KS_P} AS ks_p,
+    CASE WHEN se > 0 THEN 2 * (1 - {_phi("abs((x1 / n1 - x2 / n2) / se)")}) ELSE 1.0::DOUBLE END AS z_p,
+    CASE WHEN m_in <= 0 OR k_ref - 1 <= 0 THEN 1.0::DOUBLE
+         WHEN k_ref - 1 = 1 THEN 2 * (1 - {_phi("sqrt(chi2)")})
+         WHEN k_ref - 1 = 2 THEN exp(-chi2 / 2)
+         WHEN k_ref - 1 = 3 THEN 2 * (1 - {_phi("sqrt(chi2)")}) + sqrt(2 * chi2 / pi()) * exp(-chi2 / 2)
+         ELSE exp(-chi2 / 2) * (1 + chi2 / 2) END AS chi_p
+  FROM pv
+),
+fin AS (
+  SELECT d."column", d.kind, d.method,
+    CASE d.method WHEN 'ks' THEN pz.ks_p WHEN 'z' THEN pz.z_p WHEN 'chisquare' THEN pz.chi_p ELSE d.drift_score END AS drift_score
+  FROM drift d JOIN pz USING ("column")
+)
+SELECT "column", kind, method, drift_score,
+  CASE WHEN method IN ('ks', 'z', 'chisquare') THEN drift_score < 0.05::DOUBLE ELSE drift_score >= 0.1::DOUBLE END AS drifted
+FROM fin
+"""
+
+
+_REPORT = COLUMN_DRIFT.strip().rsplit("SELECT \"column\", kind, method, drift_score,", 1)[0].rstrip() + """,
+cd AS (
+  SELECT "column", kind, method, drift_score,
+    CASE WHEN method IN ('ks', 'z', 'chisquare') THEN drift_score < 0.05::DOUBLE ELSE drift_score >= 0.1::DOUBLE END AS drifted
+  FROM fin
+),
+miss AS (SELECT "column", avg((value IS NULL)::INT::DOUBLE) AS missing_share, count(*) FILTER (WHERE value IS NULL) AS nm,
+                count(*) AS cells FROM lng WHERE side = 'cur' GROUP BY "column"),
+per AS (SELECT cd."column", cd.method, cd.drift_score, cd.drifted, miss.missing_share, miss.nm, miss.cells
+        FROM cd LEFT JOIN miss USING ("column")),
+report AS (
+  SELECT "column", method, drift_score, drifted, missing_share FROM per
+  UNION ALL
+  SELECT '__dataset__', 'share_of_drifted_columns', avg(drifted::INT::DOUBLE), avg(drifted::INT::DOUBLE) > 0.5::DOUBLE,
+         sum(nm) / sum(cells)::DOUBLE FROM per
+)"""
+
+DRIFT_MONITORING_JOB = _REPORT + """
+SELECT * FROM report
+"""
+
+HEALTH_SUMMARY = _REPORT + """,
+f AS (
+  SELECT list_filter([
+      CASE WHEN max(drifted) FILTER (WHERE "column" = '__dataset__') THEN 'data_drift' END,
+      CASE WHEN max(drifted) FILTER (WHERE "column" = 'ground_truth') THEN 'target_drift' END,
+      CASE WHEN max(drifted) FILTER (WHERE "column" = 'probability') THEN 'prediction_drift' END,
+      CASE WHEN max(missing_share) FILTER (WHERE "column" = '__dataset__') > 0.05::DOUBLE THEN 'missing_values' END],
+      lambda x: x IS NOT NULL) AS factors,
+    max(missing_share) FILTER (WHERE "column" = '__dataset__') AS ms
+  FROM report
+)
+SELECT factors, len(factors)::INT AS n_factors,
+  ['excellent', 'good', 'fair', 'poor'][least(len(factors), 3) + 1] AS overall_health,
+  ['low', 'medium', 'high', 'critical'][least(len(factors), 3) + 1] AS risk_level,
+  1 - coalesce(ms, 0) AS data_quality_score
+FROM f
+"""
+
+DRIFT_ALERTS = _REPORT + """
+SELECT 'data_drift' AS alert_type, 'high' AS severity, drift_score AS value, 'active' AS status FROM report
+  WHERE "column" = '__dataset__' AND drift_score > 0.5::DOUBLE
+UNION ALL SELECT 'target_drift', 'critical', drift_score, 'active' FROM report WHERE "column" = 'ground_truth' AND drifted
+UNION ALL SELECT 'prediction_drift', 'high', drift_score, 'active' FROM report WHERE "column" = 'probability' AND drifted
+UNION ALL SELECT 'missing_values', 'medium', missing_share, 'active' FROM report
+  WHERE "column" = '__dataset__' AND missing_share > 0.05::DOUBLE
+"""

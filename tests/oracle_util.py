@@ -48,6 +48,10 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "drift_monitoring_job": ["column"],
+    "health_summary": [],
+    "drift_alerts": ["alert_type"],
+    "column_drift": ["column"],
     "patient_profile": ["patient_id"],
     "patient_summary": ["patient_id"],
     "mann_whitney": ["feature"],
