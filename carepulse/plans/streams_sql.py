@@ -293,3 +293,35 @@ UNION ALL SELECT 'prediction_drift', 'high', drift_score, 'active' FROM report W
 UNION ALL SELECT 'missing_values', 'medium', missing_share, 'active' FROM report
   WHERE "column" = '__dataset__' AND missing_share > 0.05::DOUBLE
 """
+
+
+def _window_sides(sql: str) -> str:
+    """The same statement with sides taken from the feature-drift windows instead of a split date."""
+    return sql.replace(
+        "CASE WHEN prediction_date < TIMESTAMP '2024-07-01' THEN 'ref' ELSE 'cur' END AS side",
+        "CASE WHEN prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 60 DAY AND TIMESTAMP '2025-01-01' - INTERVAL 30 DAY "
+        "THEN 'ref' WHEN prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 7 DAY AND TIMESTAMP '2025-01-01' THEN 'cur' END AS side",
+    ).replace("FROM f WHERE value IS NOT NULL)", "FROM f WHERE value IS NOT NULL) WHERE side IS NOT NULL)")
+
+
+FEATURE_DRIFT = f"""
+WITH ks AS ({_window_sides(KS_TEST).replace("sides AS (SELECT", "sides AS (SELECT * FROM (SELECT")}),
+mw AS ({_window_sides(MANN_WHITNEY).replace("sides AS (SELECT", "sides AS (SELECT * FROM (SELECT")}),
+{_PAYLOAD.strip()},
+sz AS (SELECT count(*) FILTER (WHERE prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 60 DAY
+                                AND TIMESTAMP '2025-01-01' - INTERVAL 30 DAY) AS r,
+              count(*) FILTER (WHERE prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 7 DAY
+                                AND TIMESTAMP '2025-01-01') AS c FROM d),
+sd AS (SELECT feature, CASE WHEN prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 60 DAY
+                                AND TIMESTAMP '2025-01-01' - INTERVAL 30 DAY THEN 'ref'
+                            WHEN prediction_date BETWEEN TIMESTAMP '2025-01-01' - INTERVAL 7 DAY
+                                AND TIMESTAMP '2025-01-01' THEN 'cur' END AS side, value FROM f),
+st AS (SELECT feature, avg(value) FILTER (WHERE side = 'ref') AS ref_mean, avg(value) FILTER (WHERE side = 'cur') AS cur_mean,
+              stddev_samp(value) FILTER (WHERE side = 'ref') AS ref_std, stddev_samp(value) FILTER (WHERE side = 'cur') AS cur_std,
+              count(value) FILTER (WHERE side = 'ref') AS nr, count(value) FILTER (WHERE side = 'cur') AS nc
+       FROM sd GROUP BY feature)
+SELECT st.feature, ref_mean, cur_mean, ref_std, cur_std, ks.p_value AS ks_p, mw.p_value AS mw_p,
+  ks.p_value < 0.05::DOUBLE OR mw.p_value < 0.05::DOUBLE AS drifted
+FROM st LEFT JOIN ks USING (feature) LEFT JOIN mw USING (feature), sz
+WHERE st.nr > 10 AND st.nc > 10 AND sz.r >= 100 AND sz.c >= 100
+"""

@@ -48,6 +48,7 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "feature_drift": ["feature"],
     "drift_monitoring_job": ["column"],
     "health_summary": [],
     "drift_alerts": ["alert_type"],
