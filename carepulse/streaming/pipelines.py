@@ -102,6 +102,25 @@ WEARABLE_FIELDS = list(FS.VIEWS["wearables"].fields)
 
 
 SNAPSHOT_BUCKETS = 64
+COMPACT_EVERY = 32  # partial versions after which a micro-batch writes a full version
+
+
+def _versions_since_full(spark: SparkSession, snap_root: str, before: int) -> int:
+    """Completed versions written after the newest full version (and before ``before``)."""
+    if not _exists(spark, snap_root):
+        return 0
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(snap_root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            v = int(name[2:].split("-")[0])
+            if v < before:
+                done.append((v, "-full-" in name))
+    last_full = max((v for v, full in done if full), default=-1)
+    return sum(1 for v, _ in done if v > last_full)
 
 
 def _bucket_versions(spark: SparkSession, snap_root: str, before: int | None = None) -> dict[int, str]:
@@ -153,14 +172,18 @@ def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = newest(batch.select("patient_id", *cols)).withColumn("bucket", bucket)
-        touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
         prev = _bucket_versions(spark, snap_root, before=batch_id)
+        # after COMPACT_EVERY partial versions, this batch writes every bucket (a full version),
+        # so readers find the whole snapshot in one folder again
+        full = _versions_since_full(spark, snap_root, batch_id) >= COMPACT_EVERY
+        touched = list(prev) if full else [r[0] for r in fresh.select("bucket").distinct().collect()]
         paths = [prev[b] for b in touched if b in prev]
         merged = fresh.drop("bucket")
         if paths:
             merged = merged.unionByName(spark.read.schema(schema).parquet(*paths))
+        tag = "full-" if full else ""
         newest(merged).withColumn("bucket", bucket).write.partitionBy("bucket") \
-            .parquet(f"{snap_root}/v={batch_id}-{uuid.uuid4().hex[:8]}")
+            .parquet(f"{snap_root}/v={batch_id}-{tag}{uuid.uuid4().hex[:8]}")
 
     q = stream_source(spark, data_dir, "wearable_readings", files, max_files_per_trigger).writeStream \
         .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")

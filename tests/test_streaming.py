@@ -66,3 +66,17 @@ def test_monitoring_stream_counts_equal_batch(spark, tmp_path):
         "window_start", F.window("prediction_date", "4 hours").start))
     expect = {(r["model_name"], r["window_start"]): (r["n"], r["tp"], r["tn"]) for r in batch.collect()}
     assert got == expect
+
+
+def test_feature_push_compaction_keeps_the_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(P, "COMPACT_EVERY", 2)
+    src, inbox, out = str(tmp_path / "src"), str(tmp_path / "inbox"), str(tmp_path / "out")
+    rows = _chunks(spark, "wearable_readings", src, 5)
+    _feed(src, inbox, ["chunk0", "chunk1", "chunk2", "chunk3", "chunk4", "chunk5"])
+    got = {r["patient_id"]: r["reading_id"]
+           for r in P.stream_feature_push(spark, inbox, out, files="*.parquet", max_files_per_trigger=1).collect()}
+    expect = {r["patient_id"]: r["r"]["reading_id"] for r in rows.groupBy("patient_id").agg(
+        F.max_by(F.struct("reading_id"), F.struct("event_timestamp", "reading_id")).alias("r")).collect()}
+    assert got == expect
+    versions = os.listdir(f"{P.stream_home(spark, 'feature_push_bucketed', inbox, out)}/snapshot")
+    assert any("-full-" in v for v in versions)
