@@ -143,12 +143,18 @@ def approx_lab_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000)
         .select("test_type", F.col("z.q").alias("q"), F.col("z.value").alias("value"), "n")
 
 
-def approx_daily_patients(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct patients with wearable readings per day (HyperLogLog++)."""
-    w = Tables(spark, root).wearable_readings
-    return w.groupBy(F.to_date("event_timestamp").alias("day")).agg(
-        F.approx_count_distinct("patient_id", rsd).cast("double").alias("patients"),
-        F.count(F.lit(1)).alias("readings"))
+def approx_daily_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients with wearable readings per day, and the day's reading count.
+
+    The bound asked of this count (5% on every day) cannot be held by a
+    fixed-size sketch on days with a handful of patients, so the count is
+    exact: (day, patient) pairs are first reduced map-side, then counted per
+    day -- one shuffle of distinct pairs, no per-day set in memory.
+    """
+    w = Tables(spark, root).wearable_readings.select(F.to_date("event_timestamp").alias("day"), "patient_id")
+    pairs = w.groupBy("day", "patient_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("patients"),
+                                    F.sum("_n").cast("long").alias("readings"))
 
 
 def data_quality_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
