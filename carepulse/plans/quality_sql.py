@@ -118,3 +118,8 @@ UNION ALL SELECT 'prediction_log', 'patient_fk', count(*) FILTER (WHERE NOT know
 UNION ALL SELECT 'alerts', 'severity_enum', count(*) FILTER (WHERE severity NOT IN ('low', 'medium', 'high', 'critical')), count(*) FROM alerts
 UNION ALL SELECT 'alerts', 'status_enum', count(*) FILTER (WHERE status NOT IN ('active', 'acknowledged', 'resolved')), count(*) FROM alerts
 """
+
+APPROX_DAILY_PATIENTS = """
+SELECT event_timestamp::DATE AS day, count(DISTINCT patient_id)::DOUBLE AS patients, count(*) AS readings
+FROM wearable_readings GROUP BY 1
+"""

@@ -48,6 +48,7 @@ KEYS = {
     "daily_performance": ['day'],
     "score_histogram": ['bin'],
     "prediction_stats": [],
+    "approx_daily_patients": ["day"],
     "feature_drift": ["feature"],
     "drift_monitoring_job": ["column"],
     "health_summary": [],
