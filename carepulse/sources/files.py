@@ -1,33 +1,10 @@
-"""File sources: monitoring extracts and uploaded attachments."""
+"""File sources: monitoring extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PATIENT_IN_PATH = r"patient_(\d+)"
-ECG_IN_PATH = r"ecg_(\d{8}_\d{6})(\.[A-Za-z0-9]+)?"
-
-
-def attachment_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalogue ECG uploads stored as ``.../patient_<id>/ecg_<yyyyMMdd_HHmmss><ext>``.
-
-    Only file metadata is read (the binary content column is never
-    selected, so it is not loaded).  Patient and upload time come from the
-    path; files whose path does not carry both are left out.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder) \
-        .select("path", "length", "modificationTime")
-    pid = F.regexp_extract("path", PATIENT_IN_PATH, 1)
-    stamp = F.regexp_extract("path", ECG_IN_PATH, 1)
-    out = files.select(
-        F.when(pid != "", pid).cast("bigint").alias("patient_id"),
-        F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss")).alias("uploaded_at"),
-        F.regexp_extract("path", ECG_IN_PATH, 2).alias("extension"),
-        "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("stored_at"))
-    return out.filter(F.col("patient_id").isNotNull() & F.col("uploaded_at").isNotNull())
-
-
 def monitoring_files(spark: SparkSession, folder: str, schema: str, fmt: str = "csv") -> DataFrame:
     """Reference and current monitoring extracts (``reference.*`` / ``current*``) with a ``side`` column."""
     reader = spark.read.format(fmt).schema(schema)
