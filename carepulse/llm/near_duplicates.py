@@ -124,7 +124,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     pairs = _stored(members.join(centres, "node").filter("id <> centre").select(
         F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "candidate_pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    own = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id")
+    own = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id")  # the ids grow with the corpus, so no broadcast
     sets = _stored(_shingle_sets(own).dropDuplicates(["id"]), "shingle_sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
