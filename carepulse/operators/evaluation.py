@@ -75,9 +75,8 @@ def payload_wide(pred: DataFrame, features=PAYLOAD_FEATURES, keep=("prediction_i
 
 def labelled(pred: DataFrame, prob_in_unit: bool = False) -> DataFrame:
     """Distinct predictions with a ground truth and a probability; y and yhat added."""
-    rows = pred.dropDuplicates(["prediction_id"]).filter(
-        F.col("ground_truth").isNotNull() & F.col("probability").isNotNull()
-    )
+    rows = pred.filter(F.col("ground_truth").isNotNull() & F.col("probability").isNotNull()) \
+        .dropDuplicates(["prediction_id"])
     if prob_in_unit:
         rows = rows.filter((F.col("probability") >= 0) & (F.col("probability") <= 1))
     return rows.withColumn("y", (F.col("ground_truth") == 1).cast("int")).withColumn(

@@ -75,7 +75,8 @@ def completeness(rows: DataFrame, table_name: str, ts: str, measures: Sequence[s
                  windows: Sequence[int] = (7, 30, 90, 180)) -> DataFrame:
     asof = F.to_timestamp(F.lit(as_of))
     nonnull = sum((F.col(m).isNotNull().cast("int") for m in measures), F.lit(0))
-    base = rows.filter(F.col(ts) <= asof).select("patient_id", F.col(ts).alias("_t"), nonnull.alias("_nn"))
+    earliest = asof - F.make_interval(days=F.lit(max(windows)))
+    base = rows.filter((F.col(ts) >= earliest) & (F.col(ts) <= asof)).select("patient_id", F.col(ts).alias("_t"), nonnull.alias("_nn"))
     parts = []
     for d in windows:
         inw = F.col("_t") >= asof - F.make_interval(days=F.lit(d))

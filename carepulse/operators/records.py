@@ -41,13 +41,14 @@ def alert_log_query(alerts: DataFrame, status: str | None = "active", severity:
 
 
 def predictions_in_range(pred: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    rows = pred.dropDuplicates(["prediction_id"])
+    rows = pred
     if start is not None:
         rows = rows.filter(F.col("prediction_date") >= F.to_timestamp(F.lit(start)))
     if end is not None:
         rows = rows.filter(F.col("prediction_date") <= F.to_timestamp(F.lit(end)))
-    return rows.select("prediction_id", "patient_id", "probability", "prediction_value",
-                       "prediction_date", "model_version") \
+    # copies are identical, so they may go last and the filters reach the scan
+    return rows.dropDuplicates(["prediction_id"]).select(
+        "prediction_id", "patient_id", "probability", "prediction_value", "prediction_date", "model_version") \
         .orderBy(F.col("prediction_date").desc(), F.col("prediction_id").desc())
 
 
@@ -113,7 +114,7 @@ def latest_lifestyle(lifestyle: DataFrame, cols: Sequence[str] = LIFESTYLE_SNAPS
 
 
 def high_risk_patients(pred: DataFrame, patients: DataFrame, threshold: float = 0.7) -> DataFrame:
-    rows = pred.dropDuplicates(["prediction_id"]).filter(F.col("probability") >= threshold)
+    rows = pred.filter(F.col("probability") >= threshold).dropDuplicates(["prediction_id"])
     out = rows.join(patients.select("patient_id", "name", "age", "gender"), "patient_id", "left")
     return out.select("prediction_id", "patient_id", "probability", "prediction_date", "name", "age", "gender") \
         .orderBy(F.col("probability").desc(), F.col("prediction_id"))
@@ -149,8 +150,9 @@ def patient_summary(patients: DataFrame, labs: DataFrame, lifestyle: DataFrame,
     recent_labs = top5.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.struct(
         F.col("_rk"), F.struct("test_type", "value", "test_date").alias("s")))).alias("_l")) \
         .select("patient_id", F.transform("_l", lambda x: x["s"]).alias("recent_labs"))
-    life7 = lifestyle.dropDuplicates(["record_id"]).filter(
-        (F.col("recorded_date") >= minus_days(as_of, 7)) & (F.col("recorded_date") <= F.to_timestamp(F.lit(as_of))))
+    life7 = lifestyle.filter(
+        (F.col("recorded_date") >= minus_days(as_of, 7)) & (F.col("recorded_date") <= F.to_timestamp(F.lit(as_of)))) \
+        .dropDuplicates(["record_id"])
     life7 = life7.groupBy("patient_id").agg(F.sort_array(F.collect_list(F.struct(
         "recorded_date", "record_id", F.struct("recorded_date", "steps_daily", "sleep_hours").alias("s")))).alias("_l")) \
         .select("patient_id", F.transform("_l", lambda x: x["s"]).alias("lifestyle_7d"))

@@ -15,7 +15,8 @@ from carepulse.operators import model as M
 from carepulse.operators import scorecards as S
 from carepulse.operators import treeshap as TS
 from carepulse.plans.feature_store import prediction_entities, training_features, view_tables
-from carepulse.session import AS_OF, latest_run, output_root, run_dir
+from carepulse.session import AS_OF, files_stamp, latest_run, output_root, run_dir
+from carepulse.sources.tables import table_path
 
 
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
@@ -33,13 +34,21 @@ def train_test_split(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     return M.assign_split(cardio_label(spark, root), seed).select("patient_id", "event_timestamp", "label", "split")
 
 
+TRAINING_TABLES = ["prediction_log", "demographics_features", "lab_features", "lifestyle_features", "wearable_readings"]
+
+
+def data_version(spark: SparkSession, root: str) -> str:
+    """Version of a model trained on the tables as they are now: it changes with their files."""
+    return M.model_version(f"{root.rstrip('/')} {files_stamp(spark, [table_path(root, t) for t in TRAINING_TABLES])}")
+
+
 def training_table(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """Encoded, labelled and split training rows, written once and read back (lineage cut).
 
-    The newest completed training set for this data folder and seed is
+    The newest completed training set made from the present files of the tables with this seed is
     reused; otherwise a new one is written to a fresh folder.
     """
-    job = f"training_sets/{M.model_version(root)}-{seed}"
+    job = f"training_sets/{data_version(spark, root)}-{seed}"
     path = latest_run(spark, job, out_dir)
     if path is None:
         path = run_dir(spark, job, out_dir)
@@ -47,8 +56,8 @@ def training_table(spark: SparkSession, root: str, out_dir: str | None = None, s
     return spark.read.parquet(path)
 
 
-def _model_job(root: str) -> str:
-    return f"models/{M.MODEL_NAME}/{M.model_version(root)}"
+def _model_job(spark: SparkSession, root: str) -> str:
+    return f"models/{M.MODEL_NAME}/{data_version(spark, root)}"
 
 
 def evaluate(model: PipelineModel, test: DataFrame, version: str) -> DataFrame:
@@ -69,8 +78,8 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     model = M.fit_gbt(train)
-    version = M.model_version(root)
-    model.write().save(run_dir(spark, _model_job(root), out_dir))
+    version = data_version(spark, root)
+    model.write().save(run_dir(spark, _model_job(spark, root), out_dir))
     metrics = evaluate(model, test, version)
     hist = f"{output_root(spark, out_dir)}/model_performance_history"
     metrics.withColumn("evaluation_date", F.current_timestamp()).withColumn("dataset_type", F.lit("test")) \
@@ -80,11 +89,11 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
 
 def load_model(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[PipelineModel, str, str]:
     """The newest saved model for this data root, training one first when none is saved yet."""
-    path = latest_run(spark, _model_job(root), out_dir, marker="metadata/_SUCCESS")
+    path = latest_run(spark, _model_job(spark, root), out_dir, marker="metadata/_SUCCESS")
     if path is None:
         cardio_training_job(spark, root, out_dir).collect()
-        path = latest_run(spark, _model_job(root), out_dir, marker="metadata/_SUCCESS")
-    return PipelineModel.load(path), path, M.model_version(root)
+        path = latest_run(spark, _model_job(spark, root), out_dir, marker="metadata/_SUCCESS")
+    return PipelineModel.load(path), path, data_version(spark, root)
 
 
 def cross_validate(spark: SparkSession, root: str, k: int = 5, out_dir: str | None = None,

@@ -85,9 +85,9 @@ def model_evaluation_job(spark: SparkSession, root: str, out_dir: str | None = N
 
 def prediction_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days_back: int = 7) -> DataFrame:
     """Volume, daily rate, class counts, high-risk share and probability statistics."""
-    rows = Tables(spark, root).prediction_log.dropDuplicates(["prediction_id"]).filter(
+    rows = Tables(spark, root).prediction_log.filter(
         (F.col("prediction_date") >= minus_days(as_of, days_back))
-        & (F.col("prediction_date") <= F.to_timestamp(F.lit(as_of))))
+        & (F.col("prediction_date") <= F.to_timestamp(F.lit(as_of)))).dropDuplicates(["prediction_id"])
     pv = F.col("prediction_value")
     g = rows.agg(
         F.count(F.lit(1)).alias("total"),

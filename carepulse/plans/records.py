@@ -142,7 +142,7 @@ def care_actions(spark: SparkSession, root: str) -> DataFrame:
     latest = R.latest_row(wide, ["patient_id"],
                           ["probability", "smoking", "blood_pressure", "exercise_frequency", "cholesterol", "bmi"],
                           ["prediction_date", "prediction_id"]).withColumnRenamed("probability", "p")
-    hba1c = t.lab_results.filter((norm("test_type") == "hba1c") & F.col("value").isNotNull()) \
+    hba1c = t.lab_results.filter(norm("test_type") == "hba1c") \
         .groupBy("patient_id").agg(F.max_by("value", F.struct("test_date", "result_id")).alias("hba1c"))
     return RU.care_actions(latest.join(hba1c, "patient_id", "left"))
 

@@ -197,8 +197,8 @@ num AS (
     CASE WHEN json_type(json_extract(r.j, '$.bmi')) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(r.j, '$.bmi')::DOUBLE END AS bmi
   FROM latest
 ),
-h AS (SELECT patient_id, arg_max(value, (test_date, result_id)) AS hba1c FROM lab_results
-      WHERE lower(trim(test_type)) = 'hba1c' AND value IS NOT NULL GROUP BY patient_id),
+h AS (SELECT patient_id, arg_max(struct_pack(v := value), (test_date, result_id)).v AS hba1c FROM lab_results
+      WHERE lower(trim(test_type)) = 'hba1c' GROUP BY patient_id),
 x AS (SELECT num.*, h.hba1c FROM num LEFT JOIN h USING (patient_id))
 SELECT patient_id, 'medical_1' AS action_id, 'Medical' AS category, 'High' AS priority FROM x WHERE p >= 0.7::DOUBLE
 UNION ALL SELECT patient_id, 'medical_2', 'Medical', 'High' FROM x WHERE p >= 0.7::DOUBLE

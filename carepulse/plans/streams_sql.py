@@ -187,7 +187,7 @@ fr AS (
 res AS (
   SELECT i."column", CASE WHEN i.k_ref = 2 THEN 'binary' WHEN i.k_ref <= 5 THEN 'categorical' ELSE 'numeric' END AS kind,
     i.n_ref, i.n_cur, num.dks, num.w1, sqrt(greatest(0, num.m2 - num.mu * num.mu)) AS sd, sqrt(greatest(fr.jsd, 0)) AS js
-  FROM info i JOIN fr USING ("column") LEFT JOIN num USING ("column") WHERE i.n_cur > 0
+  FROM info i JOIN fr USING ("column") LEFT JOIN num USING ("column")
 ),
 drift AS (
   SELECT "column", kind,
@@ -228,7 +228,8 @@ pz AS (
   SELECT "column",
     {_KS_P} AS ks_p,
     CASE WHEN se > 0 THEN 2 * (1 - {_phi("abs((x1 / n1 - x2 / n2) / se)")}) ELSE 1.0::DOUBLE END AS z_p,
-    CASE WHEN m_in <= 0 OR k_ref - 1 <= 0 THEN 1.0::DOUBLE
+    CASE WHEN n2 > m_in THEN 0.0::DOUBLE
+         WHEN m_in <= 0 OR k_ref - 1 <= 0 THEN 1.0::DOUBLE
          WHEN k_ref - 1 = 1 THEN 2 * (1 - {_phi("sqrt(chi2)")})
          WHEN k_ref - 1 = 2 THEN exp(-chi2 / 2)
          WHEN k_ref - 1 = 3 THEN 2 * (1 - {_phi("sqrt(chi2)")}) + sqrt(2 * chi2 / pi()) * exp(-chi2 / 2)

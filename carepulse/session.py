@@ -8,6 +8,7 @@ that setting exists.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -96,6 +97,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def files_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``: other data, other stamp."""
+    digest = hashlib.sha1()
+    for path in paths:
+        p, fs = _fs(spark, path)
+        found, files = [], fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
+        digest.update(repr(sorted(found)).encode())
+    return digest.hexdigest()
+
+
 def latest_run(spark: SparkSession, job: str, out_dir: str | None = None, marker: str = "_SUCCESS") -> str | None:
     """The newest run folder of ``job`` that finished writing (holds ``marker``), or None."""
     root = f"{output_root(spark, out_dir)}/{job}"

@@ -35,11 +35,14 @@ LINEAR_PAYLOAD = [("age", 0.01), ("cholesterol", 0.002), ("blood_pressure", 0.00
 
 def stream_source(spark: SparkSession, data_dir: str, table: str, files: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over ``data_dir``: the table's own file by default, or every file matching ``files``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", files or f"{table}.parquet")
+    """A file stream over the table, one file or a folder of part files; or over every file in ``data_dir`` matching ``files``."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files:
+        reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # as a pattern the path may name a single file, which a stream does not take otherwise
+    return reader.parquet(data_dir if files else f"{data_dir.rstrip('/')}/{table}[.]parquet")
 
 
 def stream_home(spark: SparkSession, name: str, data_dir: str, out_dir: str | None) -> str:
