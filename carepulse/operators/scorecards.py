@@ -135,27 +135,3 @@ def cardio_label(features: DataFrame) -> DataFrame:
     return features.withColumn("score", pts / F.lit(100.0)).withColumn(
         "label", (pts > 40).cast("int")
     )
-
-
-# Values assumed for a missing input when a request is scored outside the
-# pipeline: BMI 25, blood pressure 120/80, glucose 100, cholesterol 180,
-# exercise 3 sessions a week, non-smoker; adherence is taken as 0.8.
-DEFAULT_FEATURES = {
-    "bmi": 25.0, "systolic_bp": 120.0, "diastolic_bp": 80.0, "glucose": 100.0,
-    "cholesterol": 180.0, "exercise_frequency": 3.0, "smoking": 0.0,
-}
-DEFAULT_ADHERENCE = 0.8
-
-
-def default_features(df: DataFrame, defaults: dict[str, float] = DEFAULT_FEATURES) -> DataFrame:
-    """Fill NULL model inputs with their defaults and add the fixed adherence column."""
-    out = df
-    for c, v in defaults.items():
-        if c in df.columns:
-            out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(v)))
-    return out.withColumn("adherence", F.lit(DEFAULT_ADHERENCE))
-
-
-def explainer_confidence(probability):
-    """Classifier confidence used with explanations: 2|p - 0.5|, class p > 0.5."""
-    return F.lit(2.0) * F.abs(probability - F.lit(0.5))

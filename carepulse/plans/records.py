@@ -186,20 +186,3 @@ def derived_vitals(spark: SparkSession, root: str) -> DataFrame:
         flag(F.col("hba1c") > 6.5, F.col("hba1c")).alias("high_hba1c"),
         F.when(F.col("_cur"), 1).otherwise(0).cast("int").alias("current_smoker"),
     )
-
-
-def training_scan(spark: SparkSession, root: str, table: str, limit: int | None = None) -> DataFrame:
-    """A table without its surrogate id and audit columns, optionally capped for sampling."""
-    df = getattr(Tables(spark, root), table).drop("id", "created_at", "updated_at")
-    return df.limit(limit) if limit else df
-
-
-def training_extract(spark: SparkSession, root: str, days_back: int = 180, as_of: str = AS_OF):
-    """All patients plus lab results and lifestyle records of the last ``days_back`` days (three lazy scans)."""
-    from carepulse.functions.exprs import minus_days
-
-    t = Tables(spark, root)
-    lo, hi = minus_days(as_of, days_back), F.to_timestamp(F.lit(as_of))
-    labs = t.lab_results.filter((F.col("test_date") >= lo) & (F.col("test_date") <= hi))
-    life = t.lifestyle_data.filter((F.col("recorded_date") >= lo) & (F.col("recorded_date") <= hi))
-    return t.patients, labs, life

@@ -75,6 +75,10 @@ SCHEMAS: dict[str, str] = {
         "update_id BIGINT, alert_id BIGINT, new_status STRING, updated_at TIMESTAMP, "
         "updated_by STRING"
     ),
+    "recommendation_items": (
+        "recommendation_id BIGINT, patient_id BIGINT, rule_order INT, type STRING, priority STRING, "
+        "title STRING, timeline STRING, category STRING, confidence DOUBLE, created_at TIMESTAMP"
+    ),
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "patients", "patient_updates", "lab_results", "lifestyle_data", "wearable_readings",
     "demographics_features", "lab_features", "lifestyle_features", "prediction_log",
-    "model_performance", "alerts", "alert_updates",
+    "model_performance", "alerts", "alert_updates", "recommendation_items",
 ]
 
 
