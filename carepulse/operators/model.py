@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import norm
 from carepulse.functions.ranks import exact_medians_wide
+from carepulse.operators.records import global_rank
 
 MODEL_NAME = "cardio_gbt"
 NUMERIC = [
@@ -56,8 +57,11 @@ def assign_split(df: DataFrame, seed: int = 42, test_share: float = 0.2, key: st
     return df.withColumn("split", F.when(hash_unit(key, seed) < test_share, "test").otherwise("train"))
 
 
-def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "patient_id") -> DataFrame:
-    return df.withColumn("fold", F.floor(hash_unit(key, seed + 7) * k).cast("int"))
+def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "patient_id", label: str = "label") -> DataFrame:
+    """Folds stratified by label: patients with a positive row, and those without, are dealt out in turn, each with all its rows."""
+    people = df.groupBy(key).agg(F.max(label).alias("_positive"))
+    ranked = global_rank(people, [F.col("_positive"), hash_unit(key, seed + 7), F.col(key)], "_place")
+    return df.join(ranked.select(key, (F.col("_place") % k).cast("int").alias("fold")), key)
 
 
 def preprocessing_stage(train: DataFrame) -> SQLTransformer:

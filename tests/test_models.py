@@ -96,3 +96,11 @@ def test_linear_attributions_add_up(spark):
     last = explanations.waterfall(spark, root).filter("step = 6").join(raw, "patient_id") \
         .agg(F.max(F.abs(F.col("cumulative") - F.col("raw")))).first()[0]
     assert last < 1e-9
+
+
+def test_folds_are_stratified_and_keep_patients_whole(spark):
+    rows = [(p, float(p % 10 == 0 and i == 0)) for p in range(200) for i in range(3)]
+    got = M.assign_folds(spark.createDataFrame(rows, "patient_id bigint, label double"), 5).collect()
+    assert len(got) == 600 and len({(r.patient_id, r.fold) for r in got}) == 200
+    positive = [sum(r.label for r in got if r.fold == f) for f in range(5)]
+    assert sum(positive) == 20 and max(positive) - min(positive) <= 1
