@@ -9,11 +9,12 @@ row (a NULL field is never filled from an older row).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.session import AS_OF, checkpoint_root
+from carepulse.session import AS_OF
 
 
 @dataclass(frozen=True)
@@ -59,67 +60,55 @@ SERVICES = {
 }
 
 
-def asof_join(entities: DataFrame, view_df: DataFrame, view: FeatureView, fields: list[str],
-              partitions: int | None = None) -> DataFrame:
-    """Newest view row at or before each entity time, within the view's TTL.
-
-    Entity rows and view rows are unioned and range-partitioned on
-    (patient, time, kind, tie), so a patient with a long history is spread
-    over several partitions.  Inside each partition a running
-    ``last(struct, ignorenulls)`` finds the newest earlier view row; the newest
-    row of each earlier (patient, partition) slice is carried in from a table
-    with one row per slice.  View rows sort before entity rows at equal times,
-    so a row exactly at t counts.  The partitioned union is checkpointed so
-    the partition ids used twice below are fixed.
-    """
-    spark = entities.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.col(view.tie_col).cast("long") if view.tie_col else F.lit(0).cast("long")
-    feat = view_df.select(
-        "patient_id", F.col(view.time_col).alias("_t"), F.lit(0).alias("_kind"), tie.alias("_tie"),
-        F.struct(F.col(view.time_col).alias("_v"), *[F.col(f) for f in fields]).alias("_row"))
-    ents = entities.select(
-        "patient_id", F.col("event_timestamp").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(0).cast("long").alias("_tie"), F.lit(None).cast(feat.schema["_row"].dataType).alias("_row"))
-    order = [F.col("patient_id"), F.col("_t"), F.col("_kind"), F.col("_tie")]
-    parted = feat.unionByName(ents).repartitionByRange(n, *order) \
-        .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
-    w = Window.partitionBy("_pid", "patient_id").orderBy("_t", "_kind", "_tie").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = parted.withColumn("_local", F.last("_row", ignorenulls=True).over(w)).filter(F.col("_kind") == 1)
-    slices = parted.filter(F.col("_kind") == 0).groupBy("patient_id", "_pid").agg(
-        F.max_by("_row", F.struct("_t", "_tie")).alias("_slice_last"))
-    sw = Window.partitionBy("patient_id").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    # every (patient, partition) holding entity rows needs its carry, also partitions without view rows
-    ent_slices = local.select("patient_id", "_pid").distinct()
-    all_slices = slices.select("patient_id", "_pid", F.lit(True).alias("_has")).unionByName(
-        ent_slices.withColumn("_has", F.lit(False)))
-    all_slices = all_slices.groupBy("patient_id", "_pid").agg(F.max("_has").alias("_has"))
-    carry_all = all_slices.join(slices.select("patient_id", "_pid", "_slice_last"), ["patient_id", "_pid"], "left")
-    carry_all = carry_all.withColumn(
-        "_carry", F.last("_slice_last", ignorenulls=True).over(sw)).select("patient_id", "_pid", "_carry")
-    joined = local.join(carry_all, ["patient_id", "_pid"], "left")
-    best = F.coalesce(F.col("_local"), F.col("_carry"))
-    fresh = best["_v"] >= F.col("_t") - F.make_interval(days=F.lit(view.ttl_days))
-    picked = F.when(fresh, best)
-    return joined.select(
-        "patient_id", F.col("_t").alias("event_timestamp"),
-        *[picked[f].alias(f"{view.name}__{f}") for f in fields])
-
-
 def point_in_time(entities: DataFrame, tables: dict[str, DataFrame], selection: list[tuple[str, str]]) -> DataFrame:
-    """All selected view fields for each distinct (patient_id, event_timestamp) entity."""
-    ents = entities.select("patient_id", "event_timestamp").distinct()
-    out = ents
+    """All selected view fields for each distinct (patient_id, event_timestamp) entity.
+
+    Each view gives its newest row at or before the entity's time, within the
+    view's TTL; view rows that no entity can use never leave the scan.
+    Entities and the rows of all views are united and grouped by patient and
+    week, so a patient with a long history is spread over many tasks.  Inside
+    a week a running ``last`` per view finds the newest earlier row; the newest
+    rows of earlier weeks come from a table with one row per patient and week.
+    View rows sort before entities at equal times, so a row exactly at that
+    time counts.
+    """
     by_view: dict[str, list[str]] = {}
     for v, f in selection:
         by_view.setdefault(v, []).append(f)
-    for vname, fields in by_view.items():
-        view = VIEWS[vname]
-        part = asof_join(ents, tables[view.table], view, fields)
-        out = out.join(part, ["patient_id", "event_timestamp"], "left")
-    return out.select("patient_id", "event_timestamp", *[f"{v}__{f}" for v, f in selection])
+    ents = entities.select("patient_id", "event_timestamp").distinct()
+    span = entities.agg(F.min(F.unix_micros("event_timestamp")).alias("lo"),
+                        F.max(F.unix_micros("event_timestamp")).alias("hi")).first()
+    lo, hi = (F.timestamp_micros(F.lit(x).cast("long")) for x in (span["lo"], span["hi"]))
+
+    rows = ents.select("patient_id", F.col("event_timestamp").alias("_t"), F.lit(1).alias("_kind"),
+                       F.lit(0).cast("long").alias("_tie"))
+    for name, fields in by_view.items():
+        view = VIEWS[name]
+        t = F.col(view.time_col)
+        tie = F.col(view.tie_col) if view.tie_col else F.lit(0)
+        usable = tables[view.table].filter((t >= lo - F.make_interval(days=F.lit(view.ttl_days))) & (t <= hi))
+        rows = rows.unionByName(usable.select(
+            "patient_id", t.alias("_t"), F.lit(0).alias("_kind"), tie.cast("long").alias("_tie"),
+            F.struct(t.alias("_v"), *fields).alias(name)), allowMissingColumns=True)
+    rows = rows.withColumn("_week", F.date_trunc("week", "_t"))
+
+    place = F.struct("_t", "_tie")
+    weeks = rows.groupBy("patient_id", "_week").agg(
+        *[F.max_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in by_view])
+    earlier = Window.partitionBy("patient_id").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    carried = weeks.select("patient_id", "_week", *[F.last(v, ignorenulls=True).over(earlier).alias(f"_before_{v}") for v in by_view])
+    so_far = Window.partitionBy("patient_id", "_week").orderBy("_t", "_kind", "_tie").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = rows.select("patient_id", "_week", "_t", "_kind", *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in by_view]) \
+        .filter(F.col("_kind") == 1)
+
+    def picked(v: str, f: str):
+        best = F.coalesce(F.col(v), F.col(f"_before_{v}"))
+        fresh = best["_v"] >= F.col("_t") - F.make_interval(days=F.lit(VIEWS[v].ttl_days))
+        return F.when(fresh, best[f]).alias(f"{v}__{f}")
+
+    return local.join(carried, ["patient_id", "_week"]).select(
+        "patient_id", F.col("_t").alias("event_timestamp"), *[picked(v, f) for v, f in selection])
 
 
 def latest_in_range(view_df: DataFrame, view: FeatureView, start, end) -> DataFrame:
@@ -131,42 +120,47 @@ def latest_in_range(view_df: DataFrame, view: FeatureView, start, end) -> DataFr
     ).select("patient_id", "r.*")
 
 
-def online_lookup(tables: dict[str, DataFrame], service: str = "cardiovascular", as_of: str = AS_OF) -> DataFrame:
-    """Latest values of a service's fields within each view's TTL of as_of, per patient."""
+def latest_features(tables: dict[str, DataFrame], selection: list[tuple[str, str]], as_of: str = AS_OF) -> DataFrame:
+    """For every patient in a view of the selection, its newest fields within each view's TTL of as_of.
+
+    The same values as ``point_in_time`` at one fixed time, by plain aggregations.
+    """
     asof = F.to_timestamp(F.lit(as_of))
-    sel = SERVICES[service]
-    views = sorted({v for v, _ in sel})
-    ids = None
-    for v in views:
-        p = tables[VIEWS[v].table].select("patient_id").distinct()
-        ids = p if ids is None else ids.unionByName(p).distinct()
-    out = ids
+    views = sorted({v for v, _ in selection})
+    ids = reduce(DataFrame.unionByName, [tables[VIEWS[v].table].select("patient_id") for v in views]).distinct()
     for v in views:
         view = VIEWS[v]
         latest = latest_in_range(tables[view.table], view, asof - F.make_interval(days=F.lit(view.ttl_days)), asof)
-        out = out.join(latest.select("patient_id", *[f for vv, f in sel if vv == v]), "patient_id", "left")
-    return out.select("patient_id", *[f for _, f in sel])
-
-
-def materialize(tables: dict[str, DataFrame], start: str, end: str) -> DataFrame:
-    """Long snapshot (view, patient_id, field, value, event_timestamp) of the newest row per view and patient."""
-    s, e = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
-    out = None
-    for name, view in VIEWS.items():
-        latest = latest_in_range(tables[view.table], view, s, e)
-        part = latest.select(
-            F.lit(name).alias("view"), "patient_id", "event_timestamp",
-            F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value"))
-                                for f in view.fields])).alias("kv"),
-        ).select("view", "patient_id", "kv.field", "kv.value", "event_timestamp")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def merge_snapshot(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Keep, per (view, patient), the snapshot rows with the newest event time; a stored newer row wins."""
-    if existing is None:
+        ids = ids.join(latest.select("patient_id", *[F.col(f).alias(f"{v}__{f}") for vv, f in selection if vv == v]),
+                       "patient_id", "left")
+    return ids.select("patient_id", *[f"{v}__{f}" for v, f in selection])
+
+
+def online_lookup(tables: dict[str, DataFrame], service: str = "cardiovascular", as_of: str = AS_OF) -> DataFrame:
+    """Latest values of a service's fields within each view's TTL of as_of, per patient."""
+    chosen = SERVICES[service]
+    return latest_features(tables, chosen, as_of).select("patient_id", *[F.col(f"{v}__{f}").alias(f) for v, f in chosen])
+
+
+def materialize(tables: dict[str, DataFrame], ranges: dict[str, tuple[str, str]]) -> DataFrame:
+    """Long snapshot (view, patient_id, field, value, event_timestamp) of the newest row per patient in each view's time range."""
+    parts = []
+    for name, (start, end) in ranges.items():
+        view = VIEWS[name]
+        latest = latest_in_range(tables[view.table], view, F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end)))
+        cells = [F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in view.fields]
+        parts.append(latest.select(F.lit(name).alias("view"), "patient_id", F.inline(F.array(*cells)), "event_timestamp"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def merge_snapshot(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Per view and patient the newer of the stored and the new row; the stored one stays if they are equally old.
+
+    All fields of a row have the same time, so they are decided alike.
+    """
+    if stored is None:
         return new
-    both = existing.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
-    newest = both.groupBy("view", "patient_id").agg(F.max_by("_src", F.struct("event_timestamp", F.lit(0) - F.col("_src"))).alias("_keep"))
-    return both.join(newest, ["view", "patient_id"]).filter(F.col("_src") == F.col("_keep")).drop("_src", "_keep")
+    both = stored.withColumn("_stored", F.lit(1)).unionByName(new.withColumn("_stored", F.lit(0)))
+    rest = [c for c in new.columns if c not in ("view", "patient_id", "field")]
+    return both.groupBy("view", "patient_id", "field").agg(
+        F.max_by(F.struct(*rest), F.struct("event_timestamp", "_stored")).alias("r")).select("view", "patient_id", "field", "r.*")

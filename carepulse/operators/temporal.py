@@ -3,16 +3,17 @@
 The canonical observation shape is long: (patient_id, metric, ts, value).
 Nested look-back windows (7/30/90 days and the full look-back) are evaluated
 in a single grouped aggregation with conditional aggregates, so each source is
-shuffled by (patient, metric) once, with map-side partial aggregation.  The
-correlation trend needs each window's first timestamp, which comes from a
-first cheap aggregation joined back with ``attach_per_key``.
+shuffled by (patient, metric) once, with map-side partial aggregation.  Only the
+correlation trend needs each window's first timestamp, which comes from a first
+cheap aggregation joined back to the rows by key and week, so that the rows of a
+patient with very many of them are joined in many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import (
@@ -22,7 +23,6 @@ from carepulse.functions.exprs import (
     safe_corr,
     whole_days_between,
 )
-from carepulse.functions.skew import attach_per_key
 from carepulse.session import AS_OF
 
 WINDOWS: list[tuple[str, int]] = [
@@ -89,9 +89,9 @@ def window_stats(
     as_of: str = AS_OF,
     windows: Sequence[tuple[str, int]] = WINDOWS,
     keys: Sequence[str] = ("patient_id", "metric"),
-    hot_min_rows: int | None = None,
+    trend: bool = True,
 ) -> DataFrame:
-    """Per key and window: mean, sample std, min, max, count, correlation trend, cv.
+    """Per key and window: mean, sample std, min, max, count, cv and, unless turned off, the correlation trend.
 
     Rows are produced for every (key, window) whose key has any observation
     row; an empty window gives NULL for all statistics, count included.
@@ -104,26 +104,27 @@ def window_stats(
     def in_w(days: int) -> Column:
         return valued & (F.col("ts") >= asof - F.make_interval(days=F.lit(days)))
 
-    origins = obs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.min(F.when(in_w(d), F.col("ts"))).alias(f"_o_{n}") for n, d in windows],
-    )
-    extra = {} if hot_min_rows is None else {"hot_min_rows": hot_min_rows}
-    joined = attach_per_key(obs, origins, keys, "_rows", **extra)
+    if trend:
+        obs = obs.withColumn("_week", F.date_trunc("week", "ts"))
+        weeks = obs.groupBy(*keys, "_week").agg(*[F.min(F.when(in_w(d), F.col("ts"))).alias(f"_o_{n}") for n, d in windows])
+        all_weeks = Window.partitionBy(*keys)
+        origins = weeks.select(*keys, "_week", *[F.min(f"_o_{n}").over(all_weeks).alias(f"_o_{n}") for n, _ in windows])
+        obs = obs.join(origins, [*keys, "_week"])
 
     aggs = []
     for n, d in windows:
         v = F.when(in_w(d), F.col("value"))
-        x = F.when(in_w(d), whole_days_between(F.col(f"_o_{n}"), F.col("ts")))
         aggs += [
             F.avg(v).alias(f"{n}__mean"),
             F.stddev_samp(v).alias(f"{n}__std"),
             F.min(v).alias(f"{n}__min"),
             F.max(v).alias(f"{n}__max"),
             F.count(v).alias(f"{n}__count"),
-            safe_corr(x, v).alias(f"{n}__trend"),
         ]
-    wide = joined.groupBy(*keys).agg(*aggs)
+        if trend:
+            x = F.when(in_w(d), whole_days_between(F.col(f"_o_{n}"), F.col("ts")))
+            aggs.append(safe_corr(x, v).alias(f"{n}__trend"))
+    wide = obs.groupBy(*keys).agg(*aggs)
     parts = []
     for n, _ in windows:
         cnt = F.col(f"{n}__count")
@@ -135,7 +136,7 @@ def window_stats(
             mean.alias("mean"), std.alias("std"),
             F.col(f"{n}__min").alias("min"), F.col(f"{n}__max").alias("max"),
             F.when(present, cnt).alias("count"),
-            F.when(present, F.col(f"{n}__trend")).alias("trend"),
+            *([F.when(present, F.col(f"{n}__trend")).alias("trend")] if trend else []),
             F.when(std.isNull(), F.lit(None).cast("double"))
             .when(mean == 0, F.lit(0.0)).otherwise(std / mean).alias("cv"),
         ))
@@ -179,6 +180,32 @@ def cross_metric_corr(lifestyle: DataFrame, cohort: DataFrame | None, as_of: str
     )
 
 
+LAB_STATS = ["mean", "std", "min", "max", "count", "trend"]
+LIFESTYLE_STATS = ["mean", "std", "min", "max", "trend", "cv"]
+
+
+def feature_values(lab_stats: DataFrame, lab_changes: DataFrame, life_stats: DataFrame, correlations: DataFrame) -> DataFrame:
+    """All temporal features as rows (patient_id, feature, value), named {metric}_{window}_{stat}; nulls are left out."""
+
+    def named(rows: DataFrame, columns: Sequence[str], prefix: Sequence[Column] = ()) -> DataFrame:
+        cells = [F.struct(F.concat_ws("_", *prefix, F.lit(c)).alias("feature"), F.col(c).cast("double").alias("value"))
+                 for c in columns]
+        return rows.select("patient_id", F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
+
+    of_window = [F.col("metric"), F.col("window")]
+    return named(lab_stats, LAB_STATS, of_window).unionByName(named(lab_changes, ["change"], of_window)) \
+        .unionByName(named(life_stats, LIFESTYLE_STATS, of_window)) \
+        .unionByName(named(correlations.withColumnsRenamed({"steps_sleep_corr": "steps_sleep_correlation",
+                                                            "activity_stress_corr": "activity_stress_correlation"}),
+                           ["steps_sleep_correlation", "activity_stress_correlation"]))
+
+
+def feature_matrix(cohort: DataFrame, values: DataFrame) -> DataFrame:
+    """One row per cohort patient and one column per feature that occurs (their number grows with the kinds of test, not with rows)."""
+    wide = values.groupBy("patient_id").pivot("feature").agg(F.first("value"))
+    return cohort.select("patient_id").join(wide, "patient_id", "left")
+
+
 def lab_pivot(labs: DataFrame, patients: DataFrame, tests: Sequence[str] = LAB_TESTS) -> DataFrame:
     """All-time mean per test, one column per test, one row per patient."""
     t = norm("test_type")

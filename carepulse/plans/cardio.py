@@ -136,13 +136,7 @@ def split_importance(spark: SparkSession, root: str, out_dir: str | None = None)
 def batch_score(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
     """Score every patient present in any feature view with the saved model at as_of."""
     model, _, version = load_model(spark, root, out_dir)
-    tables = view_tables(spark, root)
-    ids = None
-    for v in FS.VIEWS.values():
-        p = tables[v.table].select("patient_id").distinct()
-        ids = p if ids is None else ids.unionByName(p).distinct()
-    ents = ids.withColumn("event_timestamp", F.to_timestamp(F.lit(as_of)))
-    feats = M.encode(FS.point_in_time(ents, tables, FS.SERVICES["training"]))
+    feats = M.encode(FS.latest_features(view_tables(spark, root), FS.SERVICES["training"], as_of))
     scored = M.score(model, feats)
     p = F.col("probability")
     return scored.select("patient_id", p.alias("probability"), (p > 0.5).cast("int").alias("predicted_class"),

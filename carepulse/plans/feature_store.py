@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import feature_store as FS
-from carepulse.session import AS_OF, run_dir
+from carepulse.session import AS_OF, latest_run, run_dir
 from carepulse.sources.tables import Tables
 
 
@@ -36,16 +38,48 @@ def feature_lookup(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFr
     return FS.online_lookup(view_tables(spark, root), "cardiovascular", as_of)
 
 
+SNAPSHOT_COLUMNS = ["view", "patient_id", "field", "value", "event_timestamp"]
+
+
+def _store(spark: SparkSession, snapshot: DataFrame, path: str) -> DataFrame:
+    snapshot.write.partitionBy("view").parquet(path)
+    return spark.read.parquet(path).select(snapshot.columns)
+
+
 def feature_materialize(spark: SparkSession, root: str, start: str = "2024-01-01 00:00:00",
                         end: str = "2025-01-01 00:00:00", existing: str | None = None,
                         out_dir: str | None = None) -> DataFrame:
-    """Newest row per patient and view in [start, end] as a long snapshot, merged into ``existing``.
+    """Newest row per patient and view in [start, end], merged into the online snapshot.
+
+    The snapshot merged into is ``existing``, or else the newest one made from
+    the tables under ``root``; it is only read, and the result goes to a new folder.
+    """
+    job = f"online_store/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:10]}"
+    stored = existing or latest_run(spark, job, out_dir)
+    new = FS.materialize(view_tables(spark, root), {v: (start, end) for v in FS.VIEWS})
+    old = spark.read.parquet(stored).select(SNAPSHOT_COLUMNS) if stored else None
+    return _store(spark, FS.merge_snapshot(old, new).select(SNAPSHOT_COLUMNS), run_dir(spark, job, out_dir))
+
+
+EARLY = ("2023-07-01 00:00:00", "2024-06-30 00:00:00")
+LATE = ("2024-06-01 00:00:00", "2025-01-01 00:00:00")
+BACKFILL_RUNS = [
+    {"demographics": LATE, "labs": LATE, "lifestyle": EARLY, "wearables": EARLY},
+    {"demographics": EARLY, "labs": EARLY, "lifestyle": LATE, "wearables": LATE},
+]
+
+
+def online_snapshot_merge(spark: SparkSession, root: str, runs: list[dict[str, tuple[str, str]]] = BACKFILL_RUNS,
+                          out_dir: str | None = None) -> DataFrame:
+    """One online snapshot from several runs over different time ranges, with the run that stored each row.
 
-    The merged snapshot is written to a new folder; the folder it was merged
-    from is only read.
+    A run replaces a patient's row of a view only by a later one, so a backfill
+    of old data after a current run does no harm.  Each run reads the snapshot
+    that the one before it wrote.
     """
-    new = FS.materialize(view_tables(spark, root), start, end)
-    old = spark.read.parquet(existing) if existing else None
-    path = run_dir(spark, "online_store", out_dir)
-    FS.merge_snapshot(old, new).write.partitionBy("view").parquet(path)
-    return spark.read.parquet(path).select("view", "patient_id", "field", "value", "event_timestamp")
+    path = run_dir(spark, "online_snapshot", out_dir)
+    snapshot = None
+    for number, ranges in enumerate(runs, 1):
+        new = FS.materialize(view_tables(spark, root), ranges).withColumn("run", F.lit(number))
+        snapshot = _store(spark, FS.merge_snapshot(snapshot, new), f"{path}/{number}")
+    return snapshot

@@ -15,7 +15,7 @@ from carepulse.functions.ranks import exact_medians_wide
 from carepulse.operators import canonical as C
 from carepulse.operators import scorecards as S
 from carepulse.operators import temporal as T
-from carepulse.session import AS_OF
+from carepulse.session import AS_OF, run_dir
 from carepulse.sources.tables import Tables
 
 
@@ -26,11 +26,11 @@ def eligible_cohort(spark: SparkSession, root: str, as_of: str = AS_OF,
 
 
 def _lab_stats(spark: SparkSession, root: str, as_of: str, lookback_days: int = 180,
-               min_history_days: int = 30) -> DataFrame:
+               min_history_days: int = 30, trend: bool = True) -> DataFrame:
     t = Tables(spark, root)
     cohort = T.eligible_cohort(t.patients, as_of, lookback_days, min_history_days)
     obs = T.lab_observations(t.lab_results, cohort, as_of, lookback_days)
-    return T.window_stats(obs, as_of, T.windows_for(lookback_days))
+    return T.window_stats(obs, as_of, T.windows_for(lookback_days), trend=trend)
 
 
 def _life_stats(spark: SparkSession, root: str, as_of: str, lookback_days: int = 180,
@@ -43,7 +43,7 @@ def _life_stats(spark: SparkSession, root: str, as_of: str, lookback_days: int =
 
 def lab_window_stats(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Mean, sample std, min, max and count per patient, lab test and nested window."""
-    s = _lab_stats(spark, root, as_of)
+    s = _lab_stats(spark, root, as_of, trend=False)
     return s.select("patient_id", F.col("metric").alias("test_type"), "window",
                     "mean", "std", "min", "max", "count")
 
@@ -56,7 +56,7 @@ def window_trend(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
 
 def recent_vs_historical(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Relative change of the 7-day mean against the 30/90/180-day means."""
-    ch = T.recent_vs_historical(_lab_stats(spark, root, as_of))
+    ch = T.recent_vs_historical(_lab_stats(spark, root, as_of, trend=False))
     return ch.select("patient_id", F.col("metric").alias("test_type"), "window", "change")
 
 
@@ -73,6 +73,22 @@ def cross_metric_corr(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return T.cross_metric_corr(t.lifestyle_data, cohort, as_of)
 
 
+def temporal_feature_matrix(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Every temporal lab and lifestyle feature of the cohort, as one value per patient and feature.
+
+    Writes the values, and the matrix made from them with one row per patient and one column per feature.
+    """
+    path = run_dir(spark, "temporal_features", out_dir)
+    labs = _lab_stats(spark, root, as_of)
+    labs.write.parquet(f"{path}/lab_stats")
+    labs = spark.read.parquet(f"{path}/lab_stats")
+    T.feature_values(labs, T.recent_vs_historical(labs), _life_stats(spark, root, as_of), cross_metric_corr(spark, root, as_of)) \
+        .write.parquet(f"{path}/values")
+    values = spark.read.parquet(f"{path}/values")
+    T.feature_matrix(eligible_cohort(spark, root, as_of), values).write.parquet(f"{path}/matrix")
+    return values
+
+
 def lab_pivot(spark: SparkSession, root: str) -> DataFrame:
     """All-time mean of each lab test per patient, one column per test."""
     t = Tables(spark, root)

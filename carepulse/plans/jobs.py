@@ -18,29 +18,10 @@ from carepulse.plans.features import prevalence
 from carepulse.session import AS_OF, run_dir
 from carepulse.sources.tables import Tables
 
-LAB_STATS = ["mean", "std", "min", "max", "count", "trend"]
-LIFE_STATS = ["mean", "std", "min", "max", "trend", "cv"]
-
-
 def _nonnull(cols: list[str]) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
-def wide_matrix(lab_stats: DataFrame, lab_changes: DataFrame, life_stats: DataFrame) -> DataFrame:
-    """One row per patient, columns {test}_{window}_{stat} (explicit value lists, no data-driven pivot)."""
-    windows = [n for n, _ in T.WINDOWS]
-    lab = lab_stats.groupBy("patient_id").agg(*[
-        F.max(F.when((F.col("metric") == t) & (F.col("window") == w), F.col(s))).alias(f"{t}_{w}_{s}")
-        for t in T.LAB_TESTS for w in windows for s in LAB_STATS])
-    ch = lab_changes.groupBy("patient_id").agg(*[
-        F.max(F.when((F.col("metric") == t) & (F.col("window") == w), F.col("change"))).alias(f"{t}_{w}_change")
-        for t in T.LAB_TESTS for w in windows[1:]])
-    life = life_stats.groupBy("patient_id").agg(*[
-        F.max(F.when((F.col("metric") == m) & (F.col("window") == w), F.col(s))).alias(f"{m}_{w}_{s}")
-        for m in T.LIFESTYLE_METRICS for w in windows for s in LIFE_STATS])
-    return lab.join(ch, "patient_id", "full").join(life, "patient_id", "full")
-
-
 def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_days: int = 180,
                            min_history_days: int = 30, out_dir: str | None = None) -> DataFrame:
     """Labelled temporal features for the eligible cohort as of a date.
@@ -66,10 +47,10 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
     det = S.deterioration_label(canon, cohort, lab_stats, changes, life_stats)
     cardio = S.cardio_score(canon)
     codes = C.encode_categories(t.patients)
-    n_lab = lab_stats.groupBy("patient_id").agg(F.sum(_nonnull(LAB_STATS)).alias("_a")).join(
+    n_lab = lab_stats.groupBy("patient_id").agg(F.sum(_nonnull(T.LAB_STATS)).alias("_a")).join(
         changes.groupBy("patient_id").agg(F.sum(_nonnull(["change"])).alias("_b")), "patient_id", "full") \
         .select("patient_id", (F.coalesce("_a", F.lit(0)) + F.coalesce("_b", F.lit(0))).cast("int").alias("n_lab_features"))
-    n_life = life_stats.groupBy("patient_id").agg(F.sum(_nonnull(LIFE_STATS)).cast("int").alias("n_lifestyle_features"))
+    n_life = life_stats.groupBy("patient_id").agg(F.sum(_nonnull(T.LIFESTYLE_STATS)).cast("int").alias("n_lifestyle_features"))
     out = det.select("patient_id", F.col("score").alias("deterioration_score"), F.col("label").alias("deterioration_label")) \
         .join(cardio.select("patient_id", F.col("score").alias("cardio_score"), F.col("label").alias("cardio_label")), "patient_id", "left") \
         .join(canon.select("patient_id", bmi_class(F.col("bmi")).alias("bmi_category")), "patient_id", "left") \
@@ -81,7 +62,9 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
     out.write.parquet(f"{path}/labels")
     result = spark.read.parquet(f"{path}/labels")
 
-    matrix = cohort.select("patient_id").join(wide_matrix(lab_stats, changes, life_stats), "patient_id", "left")
+    T.feature_values(lab_stats, changes, life_stats, T.cross_metric_corr(t.lifestyle_data, cohort, as_of)) \
+        .write.parquet(f"{path}/_values")
+    matrix = T.feature_matrix(cohort, spark.read.parquet(f"{path}/_values"))
     feat_cols = [c for c in matrix.columns if c != "patient_id"]
     med = exact_medians_wide(matrix, feat_cols).first()
     filled = matrix.select("patient_id", *[

@@ -8,8 +8,8 @@ that setting exists.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -82,7 +82,7 @@ def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
     Names sort by start time, so the newest completed run is the last one.
     """
-    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{output_root(spark, out_dir)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 

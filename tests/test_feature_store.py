@@ -1,9 +1,10 @@
-"""Point-in-time join against brute force, including a patient spread over many partitions."""
+"""Point-in-time join against brute force, including a patient with a long history."""
 
 import random
 
 from carepulse.operators import feature_store as FS
-from helpers import table, ts
+from carepulse.plans import feature_store as plans
+from helpers import rows_by, table, ts, write_tables
 
 
 def test_asof_join_matches_brute_force(spark):
@@ -22,9 +23,8 @@ def test_asof_join_matches_brute_force(spark):
                  for pid in (1, 1, 1, 2, 2, 3, 4) for _ in range(3)]
     ents_rows += [(1, readings[0]["event_timestamp"])]  # an entity exactly at a reading's time
     ents = spark.createDataFrame(ents_rows, "patient_id long, event_timestamp timestamp").distinct()
-    view = FS.VIEWS["wearables"]
     got = {(r["patient_id"], r["event_timestamp"]): (r["wearables__resting_heart_rate"], r["wearables__hrv_rmssd"])
-           for r in FS.asof_join(ents, w, view, ["resting_heart_rate", "hrv_rmssd"], partitions=9).collect()}
+           for r in FS.point_in_time(ents, {"wearable_readings": w}, [("wearables", "resting_heart_rate"), ("wearables", "hrv_rmssd")]).collect()}
     for pid, t in set(ents_rows):
         cands = [r for r in readings if r["patient_id"] == pid and r["event_timestamp"] <= t
                  and (t - r["event_timestamp"]).total_seconds() <= 7 * 86400]
@@ -40,6 +40,35 @@ def test_ttl_edge_counts(spark):
     ents = spark.createDataFrame([(1, ts("2024-03-31 00:00:00")), (1, ts("2024-03-31 00:00:01"))],
                                  "patient_id long, event_timestamp timestamp")
     got = {r["event_timestamp"]: r["labs__cholesterol_total"]
-           for r in FS.asof_join(ents, lab, FS.VIEWS["labs"], ["cholesterol_total"]).collect()}
+           for r in FS.point_in_time(ents, {"lab_features": lab}, [("labs", "cholesterol_total")]).collect()}
     assert got[ts("2024-03-31 00:00:00")] == 250.0  # exactly 90 days old still counts
     assert got[ts("2024-03-31 00:00:01")] is None
+
+
+def lab_root(spark, folder, rows):
+    return write_tables(spark, folder, {
+        "demographics_features": [], "lifestyle_features": [], "wearable_readings": [],
+        "lab_features": [{"patient_id": p, "event_timestamp": ts(t), "glucose_fasting": g, "hba1c": h} for p, t, g, h in rows]})
+
+
+def test_runs_merge_without_losing_newer_rows(spark, tmp_path, out_dir):
+    root = lab_root(spark, str(tmp_path / "in"), [
+        (1, "2024-02-01", 90.0, 5.0), (1, "2024-09-01", 95.0, None), (2, "2024-02-01", 80.0, 5.5)])
+    late = plans.feature_materialize(spark, root, "2024-06-01", "2025-01-01", out_dir=out_dir)
+    assert {r["patient_id"] for r in late.collect()} == {1}
+    merged = rows_by(plans.feature_materialize(spark, root, "2024-01-01", "2024-05-01", out_dir=out_dir), "patient_id", "field")
+    assert merged[(1, "glucose_fasting")]["value"] == "95.0"
+    assert merged[(1, "hba1c")]["value"] is None  # not filled from the older row
+    assert merged[(2, "hba1c")]["value"] == "5.5"
+
+
+def test_backfill_runs_in_any_order(spark, testdata, out_dir):
+    root = f"{testdata}/sf0.001"
+
+    def rows(runs):
+        return sorted(map(tuple, plans.online_snapshot_merge(spark, root, runs, out_dir).drop("run").fillna("-", ["value"]).collect()))
+
+    first, second = plans.BACKFILL_RUNS
+    both = rows([first, second])
+    assert both == rows([second, first]) == rows([first, second, second])
+    assert len(both) == len({r[:3] for r in both}) > 0

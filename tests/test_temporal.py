@@ -1,12 +1,15 @@
 """Hand-worked temporal feature cases (fixed as_of, tiny inputs)."""
 
+import datetime as dt
 import math
 
+import numpy as np
 import pytest
 
 from carepulse.operators import canonical as C
 from carepulse.operators import scorecards as S
 from carepulse.operators import temporal as T
+from carepulse.plans import features
 from helpers import rows_by, table, ts
 
 AS_OF = "2024-01-21 00:00:00"
@@ -82,19 +85,37 @@ def test_constant_series_over_many_partitions_has_zero_trend(spark, patients):
     assert stats[("glucose", "recent_90d")]["trend"] == 0.0
 
 
-def test_hot_key_path_matches_plain_join(spark, patients):
-    rows = [{"result_id": i, "patient_id": 1 + (i % 7 == 0), "test_type": "glucose", "value": float(i % 13),
-             "test_date": ts("2023-12-01 00:00:00").replace(day=1 + i % 28, hour=i % 24)} for i in range(300)]
-    labs = table(spark, "lab_results", rows)
-    cohort = T.eligible_cohort(patients, AS_OF)
-    obs = T.lab_observations(labs, cohort, AS_OF)
-    plain = rows_by(T.window_stats(obs, AS_OF), "patient_id", "metric", "window")
-    hot = rows_by(T.window_stats(obs, AS_OF, hot_min_rows=10), "patient_id", "metric", "window")
-    assert plain.keys() == hot.keys()
-    for k in plain:
-        for c in ("mean", "std", "count", "trend"):
-            a, b = plain[k][c], hot[k][c]
-            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+def test_trend_of_many_large_patients(spark):
+    first = ts("2023-12-05 06:00:00")
+    data = [(p, "glucose", first + dt.timedelta(hours=7 * i + p % 5), float((i * p) % 13), p * 1000 + i)
+            for p in range(1, 81) for i in range(60)]
+    obs = spark.createDataFrame(data, "patient_id long, metric string, ts timestamp, value double, obs_id long").repartition(8)
+    got = rows_by(T.window_stats(obs, AS_OF), "patient_id", "window")
+    for p in range(1, 81):
+        mine = [r for r in data if r[0] == p]
+        start = min(r[2] for r in mine)
+        expected = np.corrcoef([(r[2] - start).days for r in mine], [r[3] for r in mine])[0, 1] if len({r[3] for r in mine}) > 1 else 0.0
+        assert math.isclose(got[(p, "full_period")]["trend"], expected, abs_tol=1e-9)
+        assert got[(p, "full_period")]["count"] == 60
+
+
+def test_statistics_without_trend_read_the_rows_once(spark, testdata):
+    plan = features.lab_window_stats(spark, f"{testdata}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("test_date") and plan.count("lab_results.parquet") == 1
+
+
+def test_feature_matrix_has_every_feature(spark, testdata, out_dir):
+    root = f"{testdata}/sf0.01"
+    values = features.temporal_feature_matrix(spark, root, out_dir=out_dir)
+    got = {(r["patient_id"], r["feature"]): r["value"] for r in values.collect()}
+    assert len(got) == values.count()
+    trends = [r for r in features.window_trend(spark, root).collect() if r["trend"] is not None]
+    for r in trends:
+        assert got.pop((r["patient_id"], f"{r['test_type']}_{r['window']}_trend")) == pytest.approx(r["trend"], abs=1e-9)
+    pairs = [r for r in features.cross_metric_corr(spark, root).collect() if r["steps_sleep_corr"] is not None]
+    assert trends and pairs
+    for r in pairs:
+        assert got[(r["patient_id"], "steps_sleep_correlation")] == pytest.approx(r["steps_sleep_corr"], abs=1e-9)
 
 
 def test_deterioration_scores_of_the_five_patients(spark):
