@@ -97,6 +97,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def files_stamp(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and times of all files under ``paths``: other data, other stamp."""
     digest = hashlib.sha1()
