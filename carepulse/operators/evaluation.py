@@ -156,8 +156,11 @@ def calibration(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS, bins: int = 1
     )
 
 
-def evaluation_rows(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
-    """All evaluation metrics as long rows (metric_name, metric_value, sample_size)."""
+def evaluation_rows(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS, undefined: bool = False) -> DataFrame:
+    """All evaluation metrics as long rows (metric_name, metric_value, sample_size).
+
+    A metric without a value has no row, or with ``undefined`` a row with a null.
+    """
     cm = classification_metrics(rows, keys).withColumn("n", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))
     au = auroc(rows, keys).select(*keys, "auroc")
     ap = average_precision(rows, keys).select(*keys, F.col("ap").alias("auprc"))
@@ -173,7 +176,7 @@ def evaluation_rows(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFr
             for n, c in names
         ])).alias("m"),
     ).select(*keys, "m.metric_name", "m.metric_value", "sample_size")
-    return longf.filter(F.col("metric_value").isNotNull())
+    return longf if undefined else longf.filter(F.col("metric_value").isNotNull())
 
 
 # ------------------------------------------------------------ stored history

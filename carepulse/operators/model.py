@@ -64,9 +64,9 @@ def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, key: str = "patient_
     return df.join(ranked.select(key, (F.col("_place") % k).cast("int").alias("fold")), key)
 
 
-def preprocessing_stage(train: DataFrame) -> SQLTransformer:
+def preprocessing_stage(train: DataFrame, features: list[str] = FEATURES) -> SQLTransformer:
     """Impute with exact training medians, then scale with training mean and population std."""
-    xcols = [f"x_{c}" for c in FEATURES]
+    xcols = [f"x_{c}" for c in features]
     med = exact_medians_wide(train, xcols).first()
     medians = {c: (med[c] if med is not None and med[c] is not None else 0.0) for c in xcols}
     filled = train.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) for c in xcols])
@@ -74,9 +74,9 @@ def preprocessing_stage(train: DataFrame) -> SQLTransformer:
     exprs = []
     for c in xcols:
         m, s = st[f"m_{c}"] or 0.0, st[f"s_{c}"] or 0.0
-        filled_c = f"coalesce({c}, CAST({medians[c]!r} AS DOUBLE))"
+        filled_c = f"coalesce(`{c}`, CAST({medians[c]!r} AS DOUBLE))"
         scaled = f"({filled_c} - CAST({m!r} AS DOUBLE))" + (f" / CAST({s!r} AS DOUBLE)" if s > 0 else "")
-        exprs.append(f"{scaled} AS f_{c[2:]}")
+        exprs.append(f"{scaled} AS `f_{c[2:]}`")
     return SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__")
 
 
@@ -89,10 +89,11 @@ def class_weight_col(train: DataFrame, label: str = "label") -> F.Column:
     return F.when(F.col(label) == 1, F.lit(w1)).otherwise(F.lit(w0))
 
 
-def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: dict | None = None) -> PipelineModel:
-    """Fit the preprocessing + GBT pipeline with early stopping on held-out validation patients.
+def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: dict | None = None,
+            features: list[str] = FEATURES) -> PipelineModel:
+    """Fit the preprocessing + GBT pipeline on the ``x_`` columns, with early stopping on held-out validation patients.
 
-    A hash-chosen share of the training patients is kept out of the fit.  The
+    With a ``val_share`` of 0 the ensemble has exactly ``maxIter`` trees.  Otherwise a hash-chosen share of the training patients is kept out of the fit.  The
     ensemble is grown to ``maxIter`` trees, the validation log-loss after each
     tree is read with ``evaluateEachIteration``, and the pipeline is refitted
     with the best tree count (at least ``MIN_TREES``); the same seed reproduces
@@ -102,8 +103,8 @@ def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: di
     rows = train.withColumn("is_val", hash_unit("patient_id", seed + 1) < val_share) \
         .withColumn("weight", class_weight_col(train)).withColumn("label", F.col("label").cast("double"))
     fit_rows = rows.filter(~F.col("is_val"))
-    pre = preprocessing_stage(fit_rows)
-    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES], outputCol="features")
+    pre = preprocessing_stage(fit_rows, features)
+    assembler = VectorAssembler(inputCols=[f"f_{c}" for c in features], outputCol="features")
 
     def pipeline(n_trees: int) -> Pipeline:
         gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
@@ -111,6 +112,8 @@ def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: di
         return Pipeline(stages=[pre, assembler, gbt])
 
     model = pipeline(p["maxIter"]).fit(fit_rows)
+    if not val_share:
+        return model
     val = assembler.transform(pre.transform(rows.filter(F.col("is_val"))))
     if val.limit(1).count() == 0:
         return model

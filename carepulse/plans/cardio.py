@@ -60,11 +60,18 @@ def _model_job(spark: SparkSession, root: str) -> str:
     return f"models/{M.MODEL_NAME}/{data_version(spark, root)}"
 
 
-def evaluate(model: PipelineModel, test: DataFrame, version: str) -> DataFrame:
+def evaluate(model: PipelineModel, test: DataFrame, version: str, name: str = M.MODEL_NAME, undefined: bool = False) -> DataFrame:
     scored = M.score(model, test).select(
-        F.lit(M.MODEL_NAME).alias("model_name"), F.lit(version).alias("model_version"), "probability",
+        F.lit(name).alias("model_name"), F.lit(version).alias("model_version"), "probability",
         F.col("label").cast("int").alias("y"), (F.col("probability") > 0.5).cast("int").alias("yhat"))
-    return V.evaluation_rows(scored)
+    return V.evaluation_rows(scored, undefined=undefined)
+
+
+def record(spark: SparkSession, metrics: DataFrame, run_id: str, out_dir: str | None = None) -> None:
+    """Append test metrics to the model performance history."""
+    metrics.filter(F.col("metric_value").isNotNull()).withColumns({
+        "evaluation_date": F.current_timestamp(), "dataset_type": F.lit("test"), "run_id": F.lit(run_id)}) \
+        .write.mode("append").parquet(f"{output_root(spark, out_dir)}/model_performance_history")
 
 
 def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -81,9 +88,7 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
     version = data_version(spark, root)
     model.write().save(run_dir(spark, _model_job(spark, root), out_dir))
     metrics = evaluate(model, test, version)
-    hist = f"{output_root(spark, out_dir)}/model_performance_history"
-    metrics.withColumn("evaluation_date", F.current_timestamp()).withColumn("dataset_type", F.lit("test")) \
-        .withColumn("run_id", F.lit(version)).write.mode("append").parquet(hist)
+    record(spark, metrics, version, out_dir)
     return metrics.select("metric_name", "metric_value", "sample_size")
 
 
@@ -151,28 +156,25 @@ def tree_shap_values(spark: SparkSession, root: str, out_dir: str | None = None)
     vectorised batches.
     """
     model, path, _ = load_model(spark, root, out_dir)
+    rows = training_table(spark, root, out_dir).filter(F.col("split") == "train")
+    return tree_attributions(spark, model, path, rows, M.FEATURES, {"patient_id": "long", "event_timestamp": "timestamp"})
+
+
+def tree_attributions(spark: SparkSession, model: PipelineModel, path: str, rows: DataFrame, features: list[str],
+                      ids: dict[str, str]) -> DataFrame:
+    """Tree SHAP values of a saved pipeline for each row and feature, with the row's id columns (name to type)."""
     # ship the (dependency-free) Tree SHAP module with the task closure
     register_pickle_by_value(TS)
     ensemble = TS.build_ensemble(M.tree_nodes(spark, model, path).collect())
     base = 2.0 * TS.expected_value(ensemble)
-    rows = training_table(spark, root, out_dir).filter(F.col("split") == "train")
-    prepared = model.stages[0].transform(rows).select("patient_id", "event_timestamp",
-                                                      *[f"f_{c}" for c in M.FEATURES])
-    fcols = [f"f_{c}" for c in M.FEATURES]
-    names = list(M.FEATURES)
+    inputs, keys, names = [f"f_{c}" for c in features], list(ids), list(features)
 
     def explain(batches):
         for pdf in batches:
-            x = pdf[fcols].to_numpy(dtype=float)
-            phi = 2.0 * TS.shap_batch(x, ensemble)
-            n = len(pdf)
+            phi = 2.0 * TS.shap_batch(pdf[inputs].to_numpy(dtype=float), ensemble)
             yield pd.DataFrame({
-                "patient_id": pdf["patient_id"].repeat(len(names)).to_numpy(),
-                "event_timestamp": pdf["event_timestamp"].repeat(len(names)).to_numpy(),
-                "feature": names * n,
-                "phi": phi.reshape(-1),
-                "base_value": base,
-            })
-
-    schema = "patient_id long, event_timestamp timestamp, feature string, phi double, base_value double"
-    return prepared.mapInPandas(explain, schema)
+                **{k: pdf[k].repeat(len(names)).to_numpy() for k in keys},
+                "feature": names * len(pdf), "phi": phi.reshape(-1), "base_value": base})
+
+    schema = ", ".join(f"{k} {t}" for k, t in ids.items()) + ", feature string, phi double, base_value double"
+    return model.stages[0].transform(rows).select(*keys, *inputs).mapInPandas(explain, schema)

@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import bmi_class
+from carepulse.functions.exprs import bmi_class, code_map
 from carepulse.functions.ranks import exact_medians_wide
 from carepulse.operators import canonical as C
+from carepulse.operators import model as M
 from carepulse.operators import scorecards as S
 from carepulse.operators import temporal as T
-from carepulse.operators.model import class_weight_col
+from carepulse.plans.cardio import evaluate, record, tree_attributions
 from carepulse.plans.features import prevalence
 from carepulse.session import AS_OF, run_dir
 from carepulse.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 def _nonnull(cols: list[str]) -> Column:
     return sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
 
 
+def temporal_statistics(spark: SparkSession, root: str, path: str, as_of: str = AS_OF, lookback_days: int = 180,
+                        min_history_days: int = 30) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The cohort with its lab statistics, lab changes and lifestyle statistics, written under ``path`` and read back for several uses."""
+    t = Tables(spark, root)
+    cohort = T.eligible_cohort(t.patients, as_of, lookback_days, min_history_days)
+    windows = T.windows_for(lookback_days)
+    T.window_stats(T.lab_observations(t.lab_results, cohort, as_of, lookback_days), as_of, windows).write.parquet(f"{path}/_lab_stats")
+    T.window_stats(T.lifestyle_observations(t.lifestyle_data, cohort, as_of, lookback_days), as_of, windows) \
+        .write.parquet(f"{path}/_life_stats")
+    labs = spark.read.parquet(f"{path}/_lab_stats")
+    return cohort, labs, T.recent_vs_historical(labs), spark.read.parquet(f"{path}/_life_stats")
+
+
 def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, lookback_days: int = 180,
                            min_history_days: int = 30, out_dir: str | None = None) -> DataFrame:
     """Labelled temporal features for the eligible cohort as of a date.
@@ -31,17 +47,8 @@ def historical_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, l
     and the number of non-null lab and lifestyle feature values.
     """
     t = Tables(spark, root)
-    cohort = T.eligible_cohort(t.patients, as_of, lookback_days, min_history_days)
-    wins = T.windows_for(lookback_days)
-    lab_stats = T.window_stats(T.lab_observations(t.lab_results, cohort, as_of, lookback_days), as_of, wins)
-    life_stats = T.window_stats(T.lifestyle_observations(t.lifestyle_data, cohort, as_of, lookback_days), as_of, wins)
     path = run_dir(spark, "historical_features", out_dir)
-    # statistics are reused four times below: write once, read back
-    lab_stats.write.parquet(f"{path}/_lab_stats")
-    life_stats.write.parquet(f"{path}/_life_stats")
-    lab_stats = spark.read.parquet(f"{path}/_lab_stats")
-    life_stats = spark.read.parquet(f"{path}/_life_stats")
-    changes = T.recent_vs_historical(lab_stats)
+    cohort, lab_stats, changes, life_stats = temporal_statistics(spark, root, path, as_of, lookback_days, min_history_days)
 
     canon = C.conform_patients(t.patients)
     det = S.deterioration_label(canon, cohort, lab_stats, changes, life_stats)
@@ -95,7 +102,7 @@ def etl_matrix(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
 
 
 def etl_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
-    """Daily ETL: imputed feature matrix, three feature groups, and a model fitted on it."""
+    """Daily ETL: imputed feature matrix, three feature groups, and a boosted-tree model of the cardiovascular rule label on it."""
     m = etl_matrix(spark, root, as_of)
     med = exact_medians_wide(m, ETL_IMPUTED).first()
 
@@ -117,12 +124,58 @@ def etl_feature_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir:
     for name, cols in groups.items():
         result.select(F.col("patient_id").cast("string").alias("patient_id"), ts, *cols) \
             .write.parquet(f"{path}/feature_groups/{name}")
-    # a boosted-tree model of the cardiovascular rule label on the matrix
     feats = [c for c in ETL_COLUMNS if c not in ("patient_id", "cardio_score")]
-    train = result.withColumn("label", (F.col("cardio_score") > 0.5).cast("int")).fillna(-1, subset=feats)
-    if train.select("label").distinct().count() == 2:
-        train = train.withColumn("weight", class_weight_col(train)).withColumn("label", F.col("label").cast("double"))
-        Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
-                         GBTClassifier(maxDepth=6, stepSize=0.1, maxIter=30, weightCol="weight", seed=42)]) \
-            .fit(train).write().save(f"{path}/model")
+    rows = result.select("patient_id", (F.col("cardio_score") > 0.5).cast("int").alias("label"),
+                         *[F.col(c).cast("double").alias(f"x_{c}") for c in feats])
+    train_and_record(spark, M.assign_split(rows), feats, "etl_cardio_gbt", path, out_dir)
     return result
+
+
+def train_and_record(spark: SparkSession, rows: DataFrame, features: list[str], name: str, path: str, out_dir: str | None = None,
+                     **fit) -> tuple[PipelineModel | None, DataFrame | None]:
+    """Fit boosted trees on the rows whose split is train, save them as ``path``/model and record their metrics on the test rows.
+
+    The model's version is the name of the run's folder.  Without any training row there is no model, and a warning is logged.
+    """
+    train = rows.filter(F.col("split") == "train")
+    if train.isEmpty():
+        log.warning("%s: no training rows, so no model", name)
+        return None, None
+    model = M.fit_gbt(train, features=features, **fit)
+    model.write().save(f"{path}/model")
+    version = path.rsplit("/", 1)[-1]
+    evaluate(model, rows.filter(F.col("split") == "test"), version, name, undefined=True).write.parquet(f"{path}/metrics")
+    metrics = spark.read.parquet(f"{path}/metrics")
+    record(spark, metrics, version, out_dir)
+    return model, metrics
+
+
+PATIENT_INPUTS = ["age", "bp", "cholesterol", "gender", "smoking", "exercise", "diabetes"]
+DETERIORATION_TREES = dict(maxIter=100, maxDepth=6, stepSize=0.1)
+
+
+def deterioration_training_job(spark: SparkSession, root: str, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Train the deterioration model on the cohort's temporal features and patient attributes; metrics on held-out patients.
+
+    Writes the training matrix, the model with its medians, and the attributions of its predictions for every patient.
+    """
+    t = Tables(spark, root)
+    path = run_dir(spark, "deterioration_model", out_dir)
+    cohort, labs, changes, life = temporal_statistics(spark, root, path, as_of)
+    T.feature_values(labs, changes, life, T.cross_metric_corr(t.lifestyle_data, cohort, as_of)).write.parquet(f"{path}/_values")
+    temporal = T.feature_matrix(cohort, spark.read.parquet(f"{path}/_values"))
+    canon = C.conform_patients(t.patients)
+    people = canon.withColumn("gender", code_map(F.col("gender"), {"f": 0, "m": 1, "other": 2}))
+    labels = S.deterioration_label(canon, cohort, labs, changes, life).select("patient_id", "label")
+    features = [c for c in temporal.columns if c != "patient_id"] + PATIENT_INPUTS
+    matrix = temporal.join(people.select("patient_id", *PATIENT_INPUTS), "patient_id").join(labels, "patient_id")
+    M.assign_split(matrix.select("patient_id", "label", *[F.col(c).cast("double").alias(f"x_{c}") for c in features])) \
+        .write.parquet(f"{path}/matrix")
+    rows = spark.read.parquet(f"{path}/matrix")
+    model, metrics = train_and_record(spark, rows, features, "deterioration_gbt", path, out_dir, val_share=0, params=DETERIORATION_TREES)
+    if model is None:
+        return spark.createDataFrame([], "metric_name string, metric_value double, sample_size int")
+    tree_attributions(spark, model, f"{path}/model", rows, features, {"patient_id": "long"}).write.parquet(f"{path}/attributions")
+    one_label = F.max(F.when(F.col("metric_name") == "auroc", F.col("metric_value"))).over(Window.partitionBy("model_version")).isNull()
+    return metrics.select("metric_name", F.when(~((F.col("metric_name") == "auprc") & one_label), F.col("metric_value")).alias("metric_value"),
+                          "sample_size")
