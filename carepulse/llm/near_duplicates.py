@@ -4,8 +4,9 @@ Each text has a signature of min-hashes, cut into several rows of hashes.  Each
 prefixes in some of the trees.  The matched prefix is shortened from the whole row until the expected recall at the threshold is
 reached; texts under one node are candidates.
 
-A node can hold any number of texts, so they are not all paired.  The node's most central text, the one with most company over all trees, is compared with each of the
-others by their exact shingle sets.  The links found join the texts into classes.
+All texts that meet in a node are compared by their exact shingle sets.  A node can hold any number of texts, so they are not paired as rows:
+each text belongs to a block of bounded size around the most central text it meets, and two blocks that meet in a node are compared as
+a whole.  A comparison gives one row per text, with the number of its links and a text they connect it with.  The links join the texts into classes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from carepulse.session import run_dir
 
 SHINGLE, SIMILARITY = 5, 0.8
 TREES, DEPTH, RECALL = 16, 8, 0.99
+BLOCK = 512  # texts around the same central text that are compared at once
+GROUP_ROWS = 2000
+COLUMNS = 4096
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -72,16 +76,87 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """``id`` and the distinct ``shingles`` of every text."""
+    """The distinct ``shingles`` of every text whose key is ``words``, with its ``id``, ``block`` and ``meetings``."""
     def collect(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                hashes, first, _ = _shingles(batch["text"])
-                sets = [np.unique(hashes[s:e]).view(np.int64) for s, e in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
-    return docs.mapInArrow(collect, "id bigint, shingles array<bigint>")
+                hashes, first, keys = _shingles(batch["text"])
+                rows = np.flatnonzero(keys.view(np.int64) == batch["words"].to_numpy())  # rows of one id can have different texts
+                sets = [np.unique(hashes[first[i]:first[i + 1]]).view(np.int64) for i in rows]
+                kept = batch.select(["id", "words", "block", "meetings"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(sets, pa.list_(pa.int64()))], [*kept.schema.names, "shingles"])
+
+    return docs.select("id", "words", "block", "meetings", "text").mapInArrow(collect, "id bigint, words bigint, block bigint, meetings array<bigint>, shingles array<bigint>")
+
+
+def common_elements(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets have in common."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    some = shared[column]
+    owner, column = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[some], (np.cumsum(shared) - 1)[column[some]]
+    by = np.argsort(column, kind="stable")
+    owner, column = owner[by], column[by]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [low, low + COLUMNS]))
+        held = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - low)), np.float32)
+        held[owner[part], column[part] - low] = 1
+        common += held @ held.T
+    return common
+
+
+def _block_links(sets: list[np.ndarray], block: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The number of links of each text, and the first text that they connect it with; between two blocks only links from one to the other count."""
+    common, size = common_elements(sets), np.array([len(x) for x in sets])
+    linked = common >= similarity * (size[:, None] + size - common)
+    np.fill_diagonal(linked, False)
+    if (block != block[0]).any():
+        linked &= block[:, None] != block
+    root, old = np.arange(len(sets)), None
+    while old is None or (root != old).any():
+        old = root
+        root = np.minimum(root, np.where(linked, root, len(sets)).min(axis=1))
+        root = root[root]
+    return linked.sum(axis=1), root
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """``id``, ``words`` and ``block`` of every text in ``members``, and as ``meetings`` a key for each block that it shares a node with, its own included."""
+    company = members.groupBy("words").agg(F.sum("size").alias("company"))
+    centres = members.join(company, "words").groupBy("node").agg(F.max(F.struct("company", "words")).alias("centre"))
+    homes = _stored(members.join(centres, "node").groupBy("id", "words").agg(F.max("centre").alias("centre")).select("id", "words", F.col("centre.words").alias("home")), "text_centres")
+    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    blocks = homes.join(parts, "home").select("words", F.xxhash64("home", F.pmod("words", "parts")).alias("block"))
+    placed = _stored(members.join(blocks, "words").select("id", "words", "node", "block"), "node_blocks")
+    met = placed.groupBy("node").agg(F.collect_set("block").alias("blocks"))
+    near = placed.join(met, "node").groupBy("id", "words", "block").agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+    return near.select("id", "words", "block", F.transform("blocks", lambda x: F.xxhash64(F.least(x, "block"), F.greatest(x, "block"))).alias("meetings"))
+
+
+def _verified_links(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Per text and meeting of blocks ``id``, the number ``n`` of its links there and an id ``other`` that they connect it with."""
+    near = _stored(_meetings(members), "block_meetings")
+    groups = (near.agg(F.sum(F.size("meetings"))).first()[0] or 0) // GROUP_ROWS + 1
+
+    def link(table: pa.Table) -> pa.Table:
+        meeting, words, block, ids = (table[k].to_numpy() for k in ("meeting", "words", "block", "id"))
+        shingles = table["shingles"].combine_chunks()
+        bounds, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+        order = np.lexsort((words, meeting))
+        order = order[np.r_[True, (np.diff(meeting[order]) != 0) | (np.diff(words[order]) != 0)]]  # repeated rows count once
+        out = []
+        for rows in np.split(order, np.flatnonzero(np.diff(meeting[order])) + 1):
+            if len(rows) > 1:
+                n, root = _block_links([values[bounds[i]:bounds[i + 1]] for i in rows], block[rows], similarity)
+                out.append(np.stack([ids[rows], ids[rows][root], n])[:, n > 0])
+        found = np.concatenate(out, axis=1) if out else np.empty((3, 0), np.int64)
+        return pa.table(dict(zip(("id", "other", "n"), found)))
+
+    own = docs.select(F.col("doc_id").alias("id"), "text").join(near.hint("merge"), "id")  # the ids grow with the corpus, so no broadcast
+    sets = _shingle_sets(own).select("id", "words", "block", F.explode("meetings").alias("meeting"), "shingles")
+    return sets.groupBy(F.pmod("meeting", F.lit(groups))).applyInArrow(link, "id bigint, other bigint, n bigint")
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -111,30 +186,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """One row per row of ``docs``: ``doc_id``, ``class_id``, ``text_id`` and ``n_links``.
 
     ``text_id`` is the smallest id with exactly the same words, ``class_id`` the smallest of all texts that links connect with this one, and ``n_links`` counts
-    the verified links between the text and different texts of the class.  Texts without words are alike to nothing, and rows without an id
+    the different texts that are similar to this one.  Texts without words are alike to nothing, and rows without an id
     are not compared.
     """
     signed = _stored(_signatures(docs, prefix_length(similarity)), "signatures")
     texts = signed.filter("words is not null and doc_id is not null").groupBy("words").agg(F.min("doc_id").alias("id"), F.first("nodes").alias("nodes"))
-    members = texts.select("id", F.explode("nodes").alias("node"))
+    members = texts.select("id", "words", F.explode("nodes").alias("node"))
     crowded = members.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1")
     members = _stored(members.join(crowded, "node"), "node_members")
-    company = members.groupBy("id").agg(F.sum("size").alias("company"))
-    centres = members.join(company, "id").groupBy("node").agg(F.max_by("id", F.struct("company", -F.col("id"))).alias("centre"))
-    pairs = _stored(members.join(centres, "node").filter("id <> centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "candidate_pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    own = docs.select(F.col("doc_id").alias("id"), "text").join(wanted.hint("merge"), "id")  # the ids grow with the corpus, so no broadcast
-    sets = _stored(_shingle_sets(own).dropDuplicates(["id"]), "shingle_sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    links = _stored(both.filter(common >= similarity * (F.size("x") + F.size("y") - common)).select("a", "b"), "verified_links")
-    n_links = links.select(F.col("a").alias("text_id")).union(links.select("b")).groupBy("text_id").agg(F.count("*").alias("n_links"))
+    found = _stored(_verified_links(docs, members, similarity), "verified_links")
+    links = found.select(F.col("id").alias("a"), F.col("other").alias("b"))
+    n_links = found.groupBy(F.col("id").alias("text_id")).agg(F.sum("n").alias("n_links"))
     classes = connected(links).withColumnRenamed("id", "text_id").join(n_links, "text_id")
     copies = signed.filter("words is not null and doc_id is not null").groupBy("words").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n")).filter("n > 1").select("words", "text_id")
     same = F.when(F.col("doc_id").isNotNull(), F.coalesce("text_id", "doc_id"))
-    found = signed.select("doc_id", "words").join(copies, "words", "left").select("doc_id", same.alias("text_id")).join(classes, "text_id", "left")
-    return found.select("doc_id", F.coalesce("root", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
+    rows = signed.select("doc_id", "words").join(copies, "words", "left").select("doc_id", same.alias("text_id")).join(classes, "text_id", "left")
+    return rows.select("doc_id", F.coalesce("root", "text_id").alias("class_id"), "text_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -62,6 +62,24 @@ def test_a_large_group_around_one_text(spark):
     assert sum(got[i] == 0 for i in range(400)) >= 396 and all(got[k] == k for k in range(1000, 1100))
 
 
+def test_links_between_texts_far_from_the_centre(spark):
+    rnd = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    base, texts = rnd.choices(words, k=300), {}
+    for i in range(0, 700, 2):  # variants of a text (made up) that are mostly below the threshold to each other, each with a near copy of its own
+        own = list(base)
+        for at in rnd.sample(range(0, 300, 6), 4 + i % 5):
+            own[at] = rnd.choice(words)
+        texts[i] = " ".join(own)
+        own[rnd.randrange(300)] = "changed"
+        texts[i + 1] = " ".join(own)
+    want, links = brute_force(texts)
+    got = {r.doc_id: r for r in near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    assert all(got[i].class_id == got[i + 1].class_id for i in range(0, 700, 2))
+    assert sum(got[k].class_id != want[k] for k in want) <= 7
+    assert 0.98 * 2 * sum(map(len, links.values())) <= sum(r.n_links for r in got.values()) <= 2 * sum(map(len, links.values()))
+
+
 def test_odd_rows(spark):
     long = "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3000
     rows = [(1, None, 1), (2, "", 1), (3, " \n", 1), (4, "two words", 1), (5, "two\nwords", 1), (6, "Two words", 1), (None, "two words", 1), (7, long, 1), (8, long + "end", 1), (9, "x", 1), (9, "x", 1)]
