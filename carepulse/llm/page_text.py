@@ -28,14 +28,15 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose contents are not text of the page.
 UNREAD = frozenset("script style noscript template textarea iframe object svg math canvas audio video title select".split())
-#: Elements, and words in their classes, ids and roles, that hold something beside the main text.
+#: Elements, and whole class names and roles, that hold something beside the main text.
 BESIDE = frozenset("nav aside footer form menu dialog button head".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer menu modal nav navbar "
     "navigation newsletter notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z!/][^>]*\Z""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLOSED_BY_BLOCK = frozenset({"p"})
+BESIDE_TEXT, DOUBTFUL = 1, 2
 
 
 @dataclass
@@ -46,30 +47,36 @@ class Block:
     text: str
     main: bool  # within an article or main element
     linked: bool  # nothing but links
+    doubtful: bool = False  # within an article that stands in an element beside the main text
 
 
 def page_blocks(page: str) -> list[Block]:
-    """The blocks of text of a page in their order, without those that stand beside the main text."""
+    """The blocks of text of a page in their order, without those that stand beside the main text.
+
+    An article in a sidebar or the like may be a teaser, or the element may enclose the whole page.  Such articles count
+    as ordinary text, and only if no other text is marked as an article.
+    """
     out: list[Block] = []
-    open_tags: list[tuple[str, int, bool, bool]] = []  # name, fingerprint, in main text, beside it
+    open_tags: list[tuple[str, int, bool, int]] = []  # name, fingerprint, in main text, beside it (or DOUBTFUL)
     parts: list[str] = []
     loose = False
-    place = (0, False, False)
+    place = (0, False, 0)
 
     def flush() -> None:
         nonlocal loose
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
-            if text and not place[2]:
-                out.append(Block(place[0], text, place[1], not loose))
+            if text and place[2] != BESIDE_TEXT:
+                doubtful = place[2] == DOUBTFUL
+                out.append(Block(place[0], text, place[1] and not doubtful, not loose, doubtful))
         parts.clear()
         loose = False
 
     def add(text: str) -> None:
         nonlocal loose, place
         if not parts:
-            block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", 0, False, False))
-            place = (block[1], block[2], any(x[3] for x in open_tags[-1:]))
+            block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", 0, False, 0))
+            place = (block[1], block[2], open_tags[-1][3] if open_tags else 0)
         parts.append(text)
         loose |= bool(text.strip()) and not any(x[0] == "a" for x in open_tags)
 
@@ -100,15 +107,22 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if name not in INLINE and (found := next((i for i, x in enumerate(open_tags) if x[0] in _CLOSED_BY_BLOCK), None)) is not None:
             del open_tags[found:]
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[3])).lower()
-        _, outer, main, beside = open_tags[-1] if open_tags else ("", 0, False, False)
-        main = main or name in ("article", "main")
-        beside = beside or name in BESIDE or (name == "header" and not main) or (name not in ("html", "body") and not BESIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)))
+        named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(tag[3])]
+        names = " ".join(x for _, x in named)
+        _, outer, inside, beside = open_tags[-1] if open_tags else ("", 0, False, 0)
+        main = inside or name in ("article", "main")
+        if name == "main":
+            beside = 0
+        elif name == "article" and not inside:
+            beside = beside and DOUBTFUL
+        elif name in BESIDE or (name == "header" and not main) or (
+                name not in ("html", "body", "article") and not BESIDE_WORDS.isdisjoint(x for kind, value in named if kind != "id" for x in value.split())):
+            beside = BESIDE_TEXT
         open_tags.append((name, xxhash.xxh64_intdigest(f"{outer} {name} {names}") >> 1, main, beside))
     if at < len(page):
         add(page[at:])
     flush()
-    return out
+    return [x for x in out if not x.doubtful] if any(x.main for x in out) else out
 
 
 def _text_key(block: Block) -> int:

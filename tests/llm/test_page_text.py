@@ -45,6 +45,14 @@ def test_markup():
     assert main_text(None) == main_text("") == main_text("<p></p><!-- open") == ""
 
 
+def test_names_do_not_hide_the_article():
+    for page in ('<article class="post has-sidebar"><p>Text</p></article>', '<main class="search"><p>Text</p></main>', '<div class="content no-sidebar"><p>Text</p></div>',
+                 '<main><section id="search"><p>Text</p></section></main>', '<section id=search><p>Text</p></section>', '<div class="widget"><article><p>Text</p></article></div>',
+                 '<div class="sidebar"><main><p>Text</p></main></div>', '<article><p>Text</p></article><div class="related"><article><p>Teaser</p></article></div>',
+                 '<article><p>Text</p><div class="comments"><article><p>First!</p></article></div></article>', '<p>Text</p><div class="post sidebar"><p>More</p></div>'):
+        assert main_text(f"<html><body>{page}</body></html>") == "Text", page
+
+
 def test_texts_of_the_template_go(spark):
     def page(i, extra=""):
         return f"<body><div class=x>Welcome to our site</div><div class=y><p>Story {i % 25}</p><p>Told by many</p>{extra}</div><div class=z>Legal text</div></body>"
