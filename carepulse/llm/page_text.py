@@ -2,8 +2,8 @@
 
 Pages of one host come from a template.  What belongs to it shows in the occurrence vectors, that is, how often each page has an element or a
 text: a text that every page has exactly as often as the element around it was not written for any of those pages.  Such texts share the element's equivalence class
-and are part of the template; the other texts fill its slots.  The vectors are compared by fingerprints that
-add up over pages, so a host may have any number of them.
+and are part of the template; the other texts fill its slots.  Pages with the same article count once, since copies of an article repeat its texts as a
+template would.  The vectors are compared by fingerprints that add up over pages, so a host may have any number of them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carepulse.session import run_dir
 
-TEMPLATE_PAGES = 10  # fewest pages that show what a template repeats
+TEMPLATE_PAGES = 10  # fewest different articles that show what a template repeats
 
 #: Elements that do not interrupt a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -35,6 +36,7 @@ BESIDE_WORDS = frozenset(
     "navigation newsletter notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z!/][^>]*\Z""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_DIGIT = re.compile(r"\d")
 _CLOSED_BY_BLOCK = frozenset({"p"})
 BESIDE_TEXT, DOUBTFUL = 1, 2
 
@@ -108,7 +110,6 @@ def page_blocks(page: str) -> list[Block]:
         if name not in INLINE and (found := next((i for i, x in enumerate(open_tags) if x[0] in _CLOSED_BY_BLOCK), None)) is not None:
             del open_tags[found:]
         named = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(tag[3])]
-        names = " ".join(x for _, x in named)
         _, outer, inside, beside = open_tags[-1] if open_tags else ("", 0, False, 0)
         main = inside or name in ("article", "main")
         if name == "main":
@@ -118,7 +119,9 @@ def page_blocks(page: str) -> list[Block]:
         elif name in BESIDE or (name == "header" and not main) or (
                 name not in ("html", "body", "article") and not BESIDE_WORDS.isdisjoint(x for kind, value in named if kind != "id" for x in value.split())):
             beside = BESIDE_TEXT
-        open_tags.append((name, xxhash.xxh64_intdigest(f"{outer} {name} {names}") >> 1, main, beside))
+        # numbers, and ids within an article, name the one page or heading and not its place in the template
+        kinds = " ".join(x for kind, value in named if not (main and kind == "id") for x in value.split() if not _DIGIT.search(x))
+        open_tags.append((name, xxhash.xxh64_intdigest(f"{outer} {name} {kinds}") >> 1, main, beside))
     if at < len(page):
         add(page[at:])
     flush()
@@ -129,14 +132,17 @@ def _text_key(block: Block) -> int:
     return xxhash.xxh64_intdigest(block.text, block.element) >> 1
 
 
-def main_text(page: str | None, template: set[int] = frozenset()) -> str:
+def _article(blocks: list[Block], template: Collection[int] = frozenset()) -> str:
+    marked = any(x.main for x in blocks)
+    return "\n".join(x.text for x in blocks if (x.main if marked else not x.linked) and _text_key(x) not in template)
+
+
+def main_text(page: str | None, template: Collection[int] = frozenset()) -> str:
     """The slots of a page that hold its main text, one block per line.
 
     If the page marks its article, that is all of it; else any block counts but mere links.  Texts in ``template`` are left out.
     """
-    blocks = page_blocks(page or "")
-    marked = any(x.main for x in blocks)
-    return "\n".join(x.text for x in blocks if (x.main if marked else not x.linked) and _text_key(x) not in template)
+    return _article(page_blocks(page or ""), template)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -146,21 +152,25 @@ def host_templates(pages: DataFrame) -> DataFrame:
     """
     def count(batches):
         for batch in batches:
-            rows: dict[tuple[str, int, int], list[int]] = {}
-            for page_id, host, page in zip(batch["page"].to_pylist(), batch["host"].to_pylist(), batch["html"].to_pylist()):
-                blocks = page_blocks(page or "")
-                seen = Counter((x.element, 0) for x in blocks) + Counter((x.element, _text_key(x)) for x in blocks)
-                for (element, text), n in seen.items():
-                    entry = rows.setdefault((host, element, text), [0, 0])
-                    entry[0] ^= xxhash.xxh64_intdigest(f"{page_id} {n}") >> 1
-                    entry[1] += 1
-            keys = list(rows)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([k[0] for k in keys], pa.string()), *[pa.array([k[i] for k in keys], pa.int64()) for i in (1, 2)], *[pa.array([rows[k][i] for k in keys], pa.int64()) for i in (0, 1)]],
-                ["host", "element", "text", "vector", "pages"])
-
-    tokens = pages.select("page", "host", "html").mapInArrow(count, "host string, element bigint, text bigint, vector bigint, pages bigint")
-    classes = tokens.groupBy("host", "element", "text").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                hosts, rows = [], []
+                for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist()):
+                    blocks = page_blocks(page or "")
+                    article = xxhash.xxh64_intdigest(_article(blocks)) >> 1
+                    keys = [(x.element, _text_key(x)) for x in blocks]
+                    whole = xxhash.xxh64_intdigest(repr(keys)) >> 1
+                    seen = Counter((element, 0) for element, _ in keys) + Counter(keys)
+                    rows += [(element, text, article, whole, n) for (element, text), n in seen.items()]
+                    hosts += [host] * len(seen)
+                columns = zip(*rows) if rows else [()] * 5
+                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in columns)], ["host", "element", "text", "article", "page", "n"])
+
+    tokens = pages.select("host", "html").mapInArrow(count, "host string, element bigint, text bigint, article bigint, page bigint, n bigint")
+    # of the pages with one article, one stands for all
+    once = tokens.groupBy("host", "element", "text", "article").agg(F.max(F.struct("page", "n")).alias("seen"))
+    part = F.xxhash64("article", "seen").cast("decimal(20,0)")  # a sum, unlike an exclusive or, does not cancel out
+    classes = once.groupBy("host", "element", "text").agg(F.sum(part).alias("vector"), F.count("*").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
     # within an element, texts of its own equivalence class
     same = F.max(F.when(F.col("text") == 0, F.col("vector")))
     elements = classes.groupBy("host", "element").agg(same.alias("vector"), F.collect_list(F.struct("text", "vector")).alias("texts"))
@@ -176,7 +186,7 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     path = run_dir(pages.sparkSession, "page_templates")
-    host_templates(pages.withColumn("page", F.xxhash64("page_id", "url", "html"))).write.parquet(path)
+    host_templates(pages).write.parquet(path)
     templates = pages.sparkSession.read.parquet(path)  # as a table its size is known, which decides on the join
 
     def extract(batches):

@@ -64,3 +64,19 @@ def test_texts_of_the_template_go(spark):
     assert got[51].text == "Welcome to our site\nStory 1\nTold by many\nLegal text"
     assert got[90].text == got[91].text == "" and got[None].text.startswith("Story 7\nTold by many\nx\nx") and got[None].n_chars == len(got[None].text)
     assert extract_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
+
+
+def test_copies_of_an_article_are_no_template(spark):
+    def page(story):
+        rows = "".join(f"<tr><td>Row {story} {k}</td></tr>" for k in range(3))
+        return (f'<body class="postid-{story}"><div class=x>Welcome to our site</div><div id="post-{story}"><h1>Title {story}</h1><h2 id="setup">Part {story}</h2><p>Story {story}</p>'
+                f"<table>{rows}</table></div></body>")
+
+    pages = [(i, f"http://a.example/{i}", page(7)) for i in range(12)] + [(100 + i, f"http://a.example/s{i}", page(20 + i)) for i in range(15)]
+    pages += [(200 + i, f"http://b.example/{i}", f'<article id="post-7"><h1>Title</h1><p>Views: {i}</p><section><h2>Part</h2></section></article>' if i < 12 else
+               f'<article id="post-{i}"><h1>Title {i}</h1><p>Views: {i}</p><section><h2>Part {i}</h2></section></article>') for i in range(30)]
+    pages = spark.createDataFrame(pages * 2, "page_id bigint, url string, html string")  # loaded twice
+    got = {r.page_id: r.text for r in extract_texts(pages).collect()}
+    assert got[3] == "Title 7\nPart 7\nStory 7\nRow 7 0\nRow 7 1\nRow 7 2"
+    assert got[104].startswith("Title 24\nPart 24\nStory 24")
+    assert got[203] == "Title\nViews: 3\nPart"
