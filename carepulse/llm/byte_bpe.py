@@ -79,6 +79,10 @@ class Codec:
         """Token ids of a text; special tokens are ordinary text."""
         return [x for piece in self._pieces(text) for x in self.known[piece]]
 
+    def count(self, text: str) -> int:
+        """How many tokens a text has."""
+        return sum(map(len, map(self.known.__getitem__, self._pieces(text))))
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
 
@@ -120,6 +124,19 @@ def encode_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id bigint, ids array<int>")
 
 
+def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every whole text; null counts as empty and has none."""
+    ranks = _codec(docs.sparkSession, folder)
+
+    def count(batches):
+        codec = Codec(ranks.value)
+        for batch in batches:
+            n = pa.array([codec.count(x.as_py() or "") for x in batch["text"]], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], n], ["doc_id", "n_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(count, "doc_id bigint, n_tokens bigint")
+
+
 def decode_ids(encoded: DataFrame, folder: str | None = None) -> DataFrame:
     """``doc_id`` and the ``text`` of every row of :func:`encode_texts`, as bytes; null ids give empty bytes."""
     ranks = _codec(encoded.sparkSession, folder)

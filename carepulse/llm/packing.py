@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.llm.words import split_words
+from carepulse.llm.byte_bpe import count_tokens
 from carepulse.session import run_dir
 
 CAPACITIES = (512, 1024, 2048, 4096)
@@ -20,14 +20,9 @@ SEQUENCE_COST = 16  # fixed cost of a sequence, in tokens
 GROUP_ROWS = 100_000
 
 
-def token_lengths(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row: its words and one end token; null and empty texts have the end alone."""
-    def lengths(batches):
-        for batch in batches:
-            n = np.diff(split_words(batch["text"]).first) + 1
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64())], ["doc_id", "n_tokens"])
-
-    return docs.select("doc_id", "text").mapInArrow(lengths, "doc_id bigint, n_tokens bigint")
+def token_lengths(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``doc_id`` and ``n_tokens`` of every row: the tokens of its text by the vocabulary in ``folder`` and one end token; null and empty texts have the end alone."""
+    return count_tokens(docs, folder).withColumn("n_tokens", F.col("n_tokens") + 1)
 
 
 def best_fit(lengths: np.ndarray, capacities: tuple[int, ...] = CAPACITIES) -> tuple[np.ndarray, np.ndarray]:

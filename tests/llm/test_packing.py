@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+import tiktoken
 
+from carepulse.llm.byte_bpe import PATTERN, read_ranks, vocabulary_path
 from carepulse.llm.packing import CAPACITIES, best_fit, pack_sequences, token_lengths
 
 
@@ -15,10 +17,12 @@ def test_best_fit_wastes_little():
 
 
 def test_every_token_has_one_place(spark):
-    texts = [None, "", "one", "a b c " * 5000] + ["x y " * n for n in range(0, 900, 7)] * 3
+    texts = [None, "", "one", "漢字かな交じり文" * 900, "a b c " * 5000] + ["x y " * n for n in range(0, 900, 7)] * 3
     docs = spark.createDataFrame([(i if i else None, t, "p") for i, t in enumerate(texts)], "doc_id bigint, text string, part string")
     lengths = {r.doc_id: r.n_tokens for r in token_lengths(docs).collect()}
-    assert lengths == {i if i else None: len((t or "").split()) + 1 for i, t in enumerate(texts)}
+    with open(vocabulary_path(), "rb") as file:
+        library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(file.readlines()), special_tokens={})
+    assert lengths == {i if i else None: len(library.encode_ordinary(t or "")) + 1 for i, t in enumerate(texts)}
     rows = pack_sequences(token_lengths(docs)).collect()
     for doc_id, n in lengths.items():
         pieces = sorted((r.start, r.n_tokens) for r in rows if r.doc_id == doc_id)
