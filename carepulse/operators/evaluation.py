@@ -159,13 +159,14 @@ def calibration(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS, bins: int = 1
 def evaluation_rows(rows: DataFrame, keys: Sequence[str] = MODEL_KEYS, undefined: bool = False) -> DataFrame:
     """All evaluation metrics as long rows (metric_name, metric_value, sample_size).
 
-    A metric without a value has no row, or with ``undefined`` a row with a null.
+    A metric without a value has no row, or with ``undefined`` a row with a null; where all labels are the same, ``auroc`` and ``auprc`` have none.
     """
     cm = classification_metrics(rows, keys).withColumn("n", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))
     au = auroc(rows, keys).select(*keys, "auroc")
     ap = average_precision(rows, keys).select(*keys, F.col("ap").alias("auprc"))
     cal = calibration(rows, keys).groupBy(*keys).agg(F.first("error").alias("calibration_error"))
     wide = cm.join(au, list(keys), "left").join(ap, list(keys), "left").join(cal, list(keys), "left")
+    wide = wide.withColumn("auprc", F.when(F.col("auroc").isNotNull(), F.col("auprc")))
     names = [("accuracy", "accuracy"), ("precision", "precision"), ("recall", "recall"),
              ("specificity", "specificity"), ("f1_score", "f1"), ("auroc", "auroc"),
              ("auprc", "auprc"), ("calibration_error", "calibration_error")]

@@ -31,7 +31,7 @@ NUMERIC = [
 FEATURES = NUMERIC + ["sex_code", "smoking_code"]
 # Depth 6, learning rate 0.1; the minimum weight per node keeps the heavily
 # up-weighted rare positives from being fitted one by one.
-GBT_PARAMS = dict(maxDepth=6, stepSize=0.1, maxIter=40, subsamplingRate=0.8, minWeightFractionPerNode=0.06,
+GBT_PARAMS = dict(maxDepth=6, stepSize=0.1, maxIter=40, subsamplingRate=0.8, featureSubsetStrategy="0.8", minWeightFractionPerNode=0.06,
                   seed=42, maxBins=32)
 MIN_TREES = 10
 

@@ -127,6 +127,33 @@ def fill_daily(rows: DataFrame, ts: str, value: str) -> DataFrame:
                        (F.col("observed").isNull() & filled.isNotNull()).alias("filled"))
 
 
+def interpolate_daily(rows: DataFrame, ts: str, values: Sequence[str]) -> DataFrame:
+    """Daily series per patient from the first to the last day with a row, each value on a straight line between its known neighbours.
+
+    A day's known value is the mean of its values; null and NaN don't count.  Days before a value's first known day or after its last
+    have none.  ``interpolated`` counts the day's values that come from a line.  Rows are first reduced to one per (patient, day), so
+    a window holds at most one row per calendar day whatever the raw volume.
+    """
+    known = {c: F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c) for c in values}
+    daily = rows.groupBy("patient_id", F.to_date(ts).alias("day")).agg(*known.values())
+    following = F.lead("day").over(Window.partitionBy("patient_id").orderBy("day"))
+    until = F.greatest("day", F.date_sub(F.coalesce(following, "day"), 1))
+    dates = daily.withColumn("_until", until).withColumn("_date", F.explode(F.sequence("day", "_until")))
+    full = dates.select("patient_id", F.col("_date").alias("day"), *(F.when(F.col("_date") == F.col("day"), F.col(c)).alias(c) for c in values))
+    point = {c: F.when(F.col(c).isNotNull(), F.struct("day", F.col(c).alias("v"))) for c in values}
+    # both directions look back in their own order: a frame that looks ahead is worked out anew for every row
+    for name, order in (("_a", F.col("day").asc()), ("_b", F.col("day").desc())):
+        seen = Window.partitionBy("patient_id").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        full = full.withColumns({f"{name}_{c}": F.last(point[c], ignorenulls=True).over(seen) for c in values})
+
+    def line(c: str) -> Column:
+        a, b = F.col(f"_a_{c}"), F.col(f"_b_{c}")
+        return F.coalesce(F.col(c), a["v"] + (b["v"] - a["v"]) * F.datediff("day", a["day"]) / F.datediff(b["day"], a["day"]))
+
+    made = sum((F.when(F.col(c).isNull() & line(c).isNotNull(), 1).otherwise(0) for c in values), F.lit(0))
+    return full.select("patient_id", "day", *(line(c).alias(c) for c in values), made.cast("int").alias("interpolated"))
+
+
 def day_gaps(rows: DataFrame, ts: str) -> DataFrame:
     days = rows.select("patient_id", F.to_date(ts).alias("day")).distinct()
     w = Window.partitionBy("patient_id").orderBy("day")

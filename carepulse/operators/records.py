@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import band3, minus_days, norm
-from carepulse.operators.scorecards import linear_risk
+from carepulse.operators.scorecards import linear_score
 from carepulse.session import AS_OF, checkpoint_root
 
 LAB_DEFAULTS = [
@@ -183,9 +183,8 @@ def cohort_scores(canon: DataFrame, pred: DataFrame) -> DataFrame:
     """
     stored = pred.filter(F.col("probability").isNotNull()).groupBy("patient_id").agg(
         F.max_by("probability", F.struct("prediction_date", "prediction_id")).alias("stored"))
-    lin = linear_risk(canon.withColumn("family", F.lit(0))).select("patient_id", "risk_score")
-    base = canon.select("patient_id", "age", "cholesterol", "bp").join(stored, "patient_id", "left") \
-        .join(lin, "patient_id", "left")
+    scored = canon.withColumn("family", F.lit(0)).withColumn("risk_score", linear_score())
+    base = scored.select("patient_id", "age", "cholesterol", "bp", "risk_score").join(stored, "patient_id", "left")
     unscorable = F.col("age").isNull() & F.col("cholesterol").isNull() & F.col("bp").isNull()
     source = F.when(F.col("stored").isNotNull(), "stored").when(unscorable, "fallback").otherwise("scored")
     score = F.when(F.col("stored").isNotNull(), F.col("stored")).when(unscorable, F.lit(0.3)) \

@@ -48,6 +48,12 @@ LINEAR_WEIGHTS = [
 ]
 
 
+def linear_score() -> Column:
+    """The linear risk of a canonical patient row, clamped to [0, 1]; a missing value adds nothing."""
+    raw = sum((F.coalesce(F.col(col).cast("double") * F.lit(w), F.lit(0.0)) for _, col, w in LINEAR_WEIGHTS), F.lit(0.0))
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw))
+
+
 def linear_risk(canon: DataFrame) -> DataFrame:
     """Linear risk: per-term contributions, raw sum, clamp to [0,1], band, confidence."""
     terms = {

@@ -193,7 +193,7 @@ def feature_values(lab_stats: DataFrame, lab_changes: DataFrame, life_stats: Dat
         return rows.select("patient_id", F.inline(F.array(*cells))).filter(F.col("value").isNotNull())
 
     of_window = [F.col("metric"), F.col("window")]
-    return named(lab_stats, LAB_STATS, of_window).unionByName(named(lab_changes, ["change"], of_window)) \
+    return named(lab_stats, LAB_STATS, of_window).unionByName(named(lab_changes.withColumnRenamed("change", "recent_vs_historical"), ["recent_vs_historical"], of_window)) \
         .unionByName(named(life_stats, LIFESTYLE_STATS, of_window)) \
         .unionByName(named(correlations.withColumnsRenamed({"steps_sleep_corr": "steps_sleep_correlation",
                                                             "activity_stress_corr": "activity_stress_correlation"}),

@@ -15,7 +15,7 @@ from carepulse.operators import model as M
 from carepulse.operators import scorecards as S
 from carepulse.operators import treeshap as TS
 from carepulse.plans.feature_store import prediction_entities, training_features, view_tables
-from carepulse.session import AS_OF, files_stamp, latest_run, output_root, run_dir
+from carepulse.session import AS_OF, append_run, files_stamp, latest_run, output_root, run_dir
 from carepulse.sources.tables import table_path
 
 
@@ -69,9 +69,8 @@ def evaluate(model: PipelineModel, test: DataFrame, version: str, name: str = M.
 
 def record(spark: SparkSession, metrics: DataFrame, run_id: str, out_dir: str | None = None) -> None:
     """Append test metrics to the model performance history."""
-    metrics.filter(F.col("metric_value").isNotNull()).withColumns({
-        "evaluation_date": F.current_timestamp(), "dataset_type": F.lit("test"), "run_id": F.lit(run_id)}) \
-        .write.mode("append").parquet(f"{output_root(spark, out_dir)}/model_performance_history")
+    stamped = metrics.filter(F.col("metric_value").isNotNull()).withColumns({"evaluation_date": F.current_timestamp(), "dataset_type": F.lit("test")})
+    append_run(stamped, f"{output_root(spark, out_dir)}/model_performance_history", run_id)
 
 
 def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -86,9 +85,12 @@ def cardio_training_job(spark: SparkSession, root: str, out_dir: str | None = No
     test = rows.filter(F.col("split") == "test")
     model = M.fit_gbt(train)
     version = data_version(spark, root)
-    model.write().save(run_dir(spark, _model_job(spark, root), out_dir))
-    metrics = evaluate(model, test, version)
-    record(spark, metrics, version, out_dir)
+    path = run_dir(spark, f"models/{M.MODEL_NAME}/{version}", out_dir)
+    model.write().save(path)
+    run = path.rsplit("/", 1)[-1]
+    evaluate(model, test, version, undefined=True).write.parquet(f"{output_root(spark, out_dir)}/model_metrics/{run}")
+    metrics = spark.read.parquet(f"{output_root(spark, out_dir)}/model_metrics/{run}")
+    record(spark, metrics, run, out_dir)
     return metrics.select("metric_name", "metric_value", "sample_size")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import minus_days, safe_corr
 from carepulse.functions.ranks import exact_quantiles
 from carepulse.operators import evaluation as V
-from carepulse.session import AS_OF, output_root
+from carepulse.session import AS_OF, append_run, output_root
 from carepulse.sources.tables import Tables
 
 
@@ -64,23 +64,19 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return V.class_weights(Tables(spark, root).prediction_log)
 
 
-def model_evaluation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def model_evaluation_job(spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Evaluate every model version on its labelled predictions; append to the history.
 
-    Rows are appended to ``<output>/model_performance_history`` with the
-    evaluation time and dataset type 'test'; the returned frame reads back
+    Rows are added to ``<output>/model_performance_history`` with the
+    evaluation time and dataset type 'test', once for each ``run_id``; the returned frame reads back
     this run's rows.
     """
     rows = V.labelled(Tables(spark, root).prediction_log, prob_in_unit=True)
     result = V.evaluation_rows(rows)
-    run_id = F.expr("uuid()")
     stamped = result.withColumn("evaluation_date", F.current_timestamp()).withColumn(
         "dataset_type", F.lit("test"))
-    path = f"{output_root(spark, out_dir)}/model_performance_history"
-    tag = spark.range(1).select(run_id.alias("r")).first()["r"]
-    stamped.withColumn("run_id", F.lit(tag)).write.mode("append").parquet(path)
-    back = spark.read.parquet(path).filter(F.col("run_id") == tag)
-    return back.select("model_name", "model_version", "metric_name", "metric_value", "sample_size")
+    history = f"{output_root(spark, out_dir)}/model_performance_history"
+    return append_run(stamped, history, run_id).select("model_name", "model_version", "metric_name", "metric_value", "sample_size")
 
 
 def prediction_stats(spark: SparkSession, root: str, as_of: str = AS_OF, days_back: int = 7) -> DataFrame:

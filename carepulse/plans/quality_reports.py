@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import norm
 from carepulse.operators import quality as Q
-from carepulse.session import AS_OF, output_root, run_dir
+from carepulse.plans.monitoring import LIFESTYLE_NUMERIC
+from carepulse.session import AS_OF, append_run, output_root
 from carepulse.sources.tables import Tables
 
 QUALITY_TABLES = ["patients", "lab_results", "lifestyle_data", "prediction_log"]
@@ -93,7 +94,7 @@ def duplicate_constant_share(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-LIFESTYLE_MEASURES = ["steps_daily", "sleep_hours", "heart_rate_avg", "activity_level", "stress_level",
+LIFESTYLE_NUMERIC = ["steps_daily", "sleep_hours", "heart_rate_avg", "activity_level", "stress_level",
                       "exercise_minutes", "calories_burned", "weight", "bp_systolic", "bp_diastolic", "mood_score"]
 
 
@@ -102,7 +103,7 @@ def completeness(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
     t = Tables(spark, root)
     labs = Q.completeness(t.lab_results.dropDuplicates(["result_id"]), "lab_results", "test_date", ["value"], as_of)
     life = Q.completeness(t.lifestyle_data.dropDuplicates(["record_id"]), "lifestyle_data", "recorded_date",
-                          LIFESTYLE_MEASURES, as_of)
+                          LIFESTYLE_NUMERIC, as_of)
     return labs.unionByName(life)
 
 
@@ -120,6 +121,12 @@ def fill_series(spark: SparkSession, root: str) -> DataFrame:
     return Q.fill_daily(rows, "recorded_date", "steps_daily")
 
 
+def interpolate_series(spark: SparkSession, root: str) -> DataFrame:
+    """Complete daily series of all lifestyle measures per patient, with gaps interpolated between known days."""
+    rows = Tables(spark, root).lifestyle_data.dropDuplicates(["record_id"])
+    return Q.interpolate_daily(rows, "recorded_date", LIFESTYLE_NUMERIC)
+
+
 def temporal_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Coverage gaps and out-of-order arrivals of daily lifestyle records per patient."""
     rows = Tables(spark, root).lifestyle_data.dropDuplicates(["record_id"])
@@ -157,8 +164,8 @@ def approx_daily_patients(spark: SparkSession, root: str) -> DataFrame:
                                     F.sum("_n").cast("long").alias("readings"))
 
 
-def data_quality_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Completeness, duplicate and violation shares per table, graded; appended to the history."""
+def data_quality_job(spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Completeness, duplicate and violation shares per table, graded; added to the history once for each ``run_id``."""
     t = Tables(spark, root)
     rules = table_rules(spark, root)
     parts = []
@@ -182,9 +189,6 @@ def data_quality_job(spark: SparkSession, root: str, out_dir: str | None = None)
     res = out.select("table_name", "metric_name", F.col("v").cast("double").alias("metric_value"),
                      F.when(is_comp, F.lit(0.95)).otherwise(F.lit(0.01)).alias("threshold_value"),
                      status.alias("status"))
-    hist = f"{output_root(spark, out_dir)}/data_quality_history"
-    tag = spark.range(1).select(F.expr("uuid()").alias("r")).first()["r"]
-    res.withColumn("check_date", F.current_timestamp()).withColumn("run_id", F.lit(tag)) \
-        .write.mode("append").parquet(hist)
-    return spark.read.parquet(hist).filter(F.col("run_id") == tag).select(
+    history = f"{output_root(spark, out_dir)}/data_quality_history"
+    return append_run(res.withColumn("check_date", F.current_timestamp()), history, run_id).select(
         "table_name", "metric_name", "metric_value", "threshold_value", "status")

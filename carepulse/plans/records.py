@@ -10,8 +10,8 @@ from carepulse.operators import canonical as C
 from carepulse.operators import evaluation as V
 from carepulse.operators import records as R
 from carepulse.operators import rules as RU
-from carepulse.operators.scorecards import linear_risk
-from carepulse.session import AS_OF, output_root, run_dir
+from carepulse.operators.scorecards import linear_score
+from carepulse.session import AS_OF, append_run, output_root, run_dir
 from carepulse.sources.tables import Tables
 
 
@@ -79,11 +79,12 @@ def cohort_scores(spark: SparkSession, root: str) -> DataFrame:
     return R.cohort_scores(C.conform_patients(t.patients), t.prediction_log)
 
 
-def cohort_scoring_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+def cohort_scoring_job(spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Score every patient (stored prediction, else linear rule, else fallback).
 
     Newly scored rows are appended as predictions to a scored-predictions log
-    in the output folder; the input prediction log is never written.
+    in the output folder; the input prediction log is never written.  A job that is repeated
+    under the same ``run_id`` adds them once.
     """
     scores = cohort_scores(spark, root)
     path = run_dir(spark, "cohort_scoring", out_dir)
@@ -94,7 +95,7 @@ def cohort_scoring_job(spark: SparkSession, root: str, out_dir: str | None = Non
         F.concat(F.lower("band"), F.lit("_risk")).alias("prediction_value"),
         F.col("risk_score").alias("probability"), F.current_timestamp().alias("prediction_date"),
         F.lit("linear-1").alias("model_version"), "source")
-    new.write.mode("append").partitionBy("source").parquet(f"{output_root(spark, out_dir)}/scored_predictions")
+    append_run(new, f"{output_root(spark, out_dir)}/scored_predictions", run_id or path.rsplit("/", 1)[-1])
     return written.orderBy(F.col("risk_score").desc(), F.col("patient_id"))
 
 
@@ -123,9 +124,7 @@ def score_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame
 
 def recommendation_inputs(spark: SparkSession, root: str) -> DataFrame:
     canon = C.conform_patients(Tables(spark, root).patients)
-    score = linear_risk(canon).select("patient_id", "risk_score")
-    return canon.select("patient_id", "cholesterol", "bp", "bmi", "exercise", "diabetes", "smoking") \
-        .join(score, "patient_id", "left")
+    return canon.select("patient_id", "cholesterol", "bp", "bmi", "exercise", "diabetes", "smoking", linear_score().alias("risk_score"))
 
 
 def recommendations(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import minus_days, norm
 from carepulse.operators import evaluation as V
 from carepulse.operators.records import global_rank
-from carepulse.session import AS_OF, output_root, run_dir
+from carepulse.session import AS_OF, append_run, output_root, run_dir
 from carepulse.sources.tables import Tables, table_path
 
 QUALITY = ["accuracy", "precision", "recall", "specificity", "f1", "auroc"]
@@ -46,11 +46,9 @@ def recent_evaluation_job(spark: SparkSession, root: str, as_of: str = AS_OF, da
     recent_quality(Tables(spark, root).prediction_log, as_of, days_back).write.parquet(f"{path}/quality")
     result = spark.read.parquet(f"{path}/quality")
     cells = [F.struct(F.lit("f1_score" if m == "f1" else m).alias("metric_name"), F.col(m).alias("metric_value")) for m in QUALITY]
-    result.select(*V.MODEL_KEYS, F.inline(F.array(*cells)), F.col("sample_count").cast("int").alias("sample_size"),
-                  F.current_timestamp().alias("evaluation_date"), F.lit("recent").alias("dataset_type"),
-                  F.lit(path.rsplit("/", 1)[-1]).alias("run_id")) \
-        .filter(F.col("metric_value").isNotNull()) \
-        .write.mode("append").parquet(f"{output_root(spark, out_dir)}/model_performance_history")
+    measured = result.select(*V.MODEL_KEYS, F.inline(F.array(*cells)), F.col("sample_count").cast("int").alias("sample_size"),
+                             F.current_timestamp().alias("evaluation_date"), F.lit("recent").alias("dataset_type"))
+    append_run(measured.filter(F.col("metric_value").isNotNull()), f"{output_root(spark, out_dir)}/model_performance_history", path.rsplit("/", 1)[-1])
     drops = [F.when(F.col(f"{m}_drop"), F.struct(
         F.lit(f"{m}_drop").alias("alert_type"), F.col(f"previous_{m}").alias("previous"), F.col(m).alias("value")))
         for m in ("accuracy", "auroc")]

@@ -12,7 +12,7 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 AS_OF = "2025-01-01 00:00:00"
 
@@ -103,17 +103,40 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
+def move_folder(spark: SparkSession, path: str, to: str) -> None:
+    """Move a folder that the caller has written itself in this run."""
+    p, fs = _fs(spark, path)
+    target, _ = _fs(spark, to)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(p, target):
+        raise OSError(f"cannot move {path} to {to}")
+
+
 def files_stamp(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the names, sizes and times of all files under ``paths``: other data, other stamp."""
-    digest = hashlib.sha1()
+    """A digest of each table's size, number of files and time of change, which storage tells in two calls: other data, other stamp."""
+    found = []
     for path in paths:
         p, fs = _fs(spark, path)
-        found, files = [], fs.listFiles(p, True)
-        while files.hasNext():
-            f = files.next()
-            found.append((f.getPath().getName(), f.getLen(), f.getModificationTime()))
-        digest.update(repr(sorted(found)).encode())
-    return digest.hexdigest()
+        all_files = fs.getContentSummary(p)
+        found.append((all_files.getLength(), all_files.getFileCount(), fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha1(repr(found).encode()).hexdigest()
+
+
+def append_run(rows: DataFrame, table: str, run_id: str | None = None) -> DataFrame:
+    """Add the rows of one run to a shared table, as its partition ``run_id`` (by default a new one), and read them back from there.
+
+    A run that is repeated under the same id finds its partition complete and leaves it as it is, so the table holds one copy.
+    """
+    spark, path = rows.sparkSession, f"{table}/run_id={run_id or f'run-{uuid.uuid4().hex}'}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def latest_run(spark: SparkSession, job: str, out_dir: str | None = None, marker: str = "_SUCCESS") -> str | None:

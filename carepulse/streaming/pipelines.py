@@ -7,18 +7,20 @@ batch neither loses nor repeats rows:
 * prediction log: rows are keyed by prediction_id; a batch appends only ids
   not yet in the log (looked up in the prediction-day partitions the batch
   touches), so re-delivered copies and replays are dropped;
-* feature push: each batch folds its newest reading per patient into the
-  current rows of the hash buckets it touches and writes those buckets as a
-  new version (versions are never overwritten); an older reading never wins;
+* feature push: each batch merges its newest reading per patient into the
+  newest snapshot and writes the next one; an older reading never wins;
 * monitoring: de-duplicated rows go to a log partitioned by window day, then
   only the windows touched by the batch are recounted from the log, so late
-  rows land in their own window.
+  rows land in their own window.  The counts are a snapshot as well.
+
+A snapshot is a plain table in a folder of its own, and the newest completed one counts.  A stream removes the snapshots that it has written
+and replaced since its start, so the storage in use does not grow with the number of batches.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.exprs import band3
 from carepulse.operators import evaluation as V
 from carepulse.operators import feature_store as FS
-from carepulse.session import output_root, run_dir
+from carepulse.session import folder_names, latest_run, output_root, path_exists, remove_own, run_dir
 from carepulse.sources.tables import SCHEMAS
 
 LINEAR_PAYLOAD = [("age", 0.01), ("cholesterol", 0.002), ("blood_pressure", 0.003), ("diabetes", 0.3),
@@ -50,21 +52,54 @@ def stream_home(spark: SparkSession, name: str, data_dir: str, out_dir: str | No
     return f"{output_root(spark, out_dir)}/streams/{name}/{key}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_partitions(rows: DataFrame, path: str, column: str) -> DataFrame | None:
+    """What a log holds in the partitions that ``rows`` touch, with their columns; other partitions are not even listed.  None if it has none of them."""
+    spark, there = rows.sparkSession, set(folder_names(rows.sparkSession, path))
+    touched = [name for r in rows.select(column).distinct().collect() if (name := f"{column}={r[0]}") in there]
+    return spark.read.schema(rows.schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in touched)) if touched else None
 
 
 def append_new(batch: DataFrame, key: str, log_path: str, part_col: str) -> None:
     """Append rows whose key is not in the log yet (only partitions the batch touches are read)."""
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
-    if _exists(spark, log_path):
-        parts = [r[0] for r in fresh.select(part_col).distinct().collect()]
-        seen = spark.read.schema(fresh.schema).parquet(log_path).filter(F.col(part_col).isin(parts)).select(key)
-        fresh = fresh.join(seen, key, "left_anti")
-    fresh.write.mode("append").partitionBy(part_col).parquet(log_path)
+    fresh, before = batch.dropDuplicates([key]), read_partitions(batch, log_path, part_col)
+    if before is not None:
+        fresh = fresh.join(before.select(key), key, "left_anti")
+    fresh.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(log_path)
+
+
+class Snapshots:
+    """The states of a table that a stream rewrites as a whole, each in a folder of its own."""
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.spark, self.home, self.own = spark, home, []
+
+    def newest(self, nothing: DataFrame | None = None) -> DataFrame | None:
+        """The newest completed snapshot, or ``nothing`` if there is none."""
+        path = latest_run(self.spark, "snapshots", self.home)
+        return self.spark.read.parquet(path) if path else nothing
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write the next snapshot, then remove all but the latest two that this object wrote: a reader may still use the last."""
+        path = run_dir(self.spark, "snapshots", self.home)
+        rows.write.parquet(path)
+        self.own.append(path)
+        while len(self.own) > 2:
+            remove_own(self.spark, self.own.pop(0))
+
+
+def run_stream(rows: DataFrame, home: str, handle: Callable[[DataFrame, int], None], once: bool, after_batch: Callable[[int], None] | None) -> None:
+    """Work through a stream's batches with a checkpoint in ``home``.
+
+    ``after_batch`` is called when a batch's results are written but the batch is not yet noted as done; if it fails, the stream stops there, and
+    gets the batch again when it is started anew.
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
+
+    query = rows.writeStream.foreachBatch(each).option("checkpointLocation", f"{home}/checkpoint")
+    (query.trigger(availableNow=True) if once else query).start().awaitTermination()
 
 
 def score_requests(rows: DataFrame) -> DataFrame:
@@ -79,132 +114,79 @@ def score_requests(rows: DataFrame) -> DataFrame:
                        F.to_date("prediction_date").alias("prediction_day"))
 
 
+SCORED = ["prediction_id", "patient_id", "prediction_date", "risk_score", "band", "model_version"]
+
+
+def scored_requests(rows: DataFrame) -> DataFrame:
+    """What the prediction log holds once ``rows`` have arrived."""
+    return score_requests(rows.dropDuplicates(["prediction_id"])).filter("_parsed").select(*SCORED)
+
+
 def stream_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           files: str | None = None, max_files_per_trigger: int | None = None,
-                          once: bool = True) -> DataFrame:
+                          once: bool = True, after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Score arriving prediction requests and append them exactly once to the log sink."""
     home = stream_home(spark, "prediction_log", data_dir, out_dir)
     log_path, rejected_path = f"{home}/log", f"{home}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(batch)
+        scored = score_requests(batch).persist()
         append_new(scored.filter("_parsed").drop("_parsed"), "prediction_id", log_path, "prediction_day")
         append_new(scored.filter(~F.col("_parsed")).select("prediction_id", "patient_id", "prediction_date",
                                                            "prediction_day"),
                    "prediction_id", rejected_path, "prediction_day")
+        scored.unpersist()
 
-    q = stream_source(spark, data_dir, "prediction_log", files, max_files_per_trigger).writeStream \
-        .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")
-    q = q.trigger(availableNow=True) if once else q
-    q.start().awaitTermination()
-    return spark.read.parquet(log_path).select("prediction_id", "patient_id", "prediction_date", "risk_score",
-                                               "band", "model_version")
+    run_stream(stream_source(spark, data_dir, "prediction_log", files, max_files_per_trigger), home, handle, once, after_batch)
+    rows = score_requests(spark.createDataFrame([], SCHEMAS["prediction_log"]))
+    if path_exists(spark, log_path):
+        rows = spark.read.schema(rows.schema).parquet(log_path)
+    return rows.select(*SCORED)
 
 
 WEARABLE_FIELDS = list(FS.VIEWS["wearables"].fields)
 
 
-SNAPSHOT_BUCKETS = 64
-COMPACT_EVERY = 32  # partial versions after which a micro-batch writes a full version
-
-
-def _versions_since_full(spark: SparkSession, snap_root: str, before: int) -> int:
-    """Completed versions written after the newest full version (and before ``before``)."""
-    if not _exists(spark, snap_root):
-        return 0
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(snap_root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:].split("-")[0])
-            if v < before:
-                done.append((v, "-full-" in name))
-    last_full = max((v for v, full in done if full), default=-1)
-    return sum(1 for v, _ in done if v > last_full)
-
-
-def _bucket_versions(spark: SparkSession, snap_root: str, before: int | None = None) -> dict[int, str]:
-    """Per snapshot bucket, the folder of its newest completed version (older than ``before``)."""
-    if not _exists(spark, snap_root):
-        return {}
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(snap_root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            v = int(name[2:].split("-")[0])
-            if before is None or v < before:
-                versions.append((v, name))
-    latest: dict[int, str] = {}
-    for _, name in sorted(versions, reverse=True):
-        for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{snap_root}/{name}")):
-            sub = st.getPath().getName()
-            if sub.startswith("bucket="):
-                latest.setdefault(int(sub.split("=")[1]), f"{snap_root}/{name}/{sub}")
-        if len(latest) == SNAPSHOT_BUCKETS:
-            break
-    return latest
+def newest_readings(rows: DataFrame) -> DataFrame:
+    """All fields of each patient's newest reading; ties go to the larger reading_id."""
+    cols = ["event_timestamp", "reading_id", *WEARABLE_FIELDS]
+    return rows.groupBy("patient_id").agg(
+        F.max_by(F.struct(*cols), F.struct("event_timestamp", "reading_id")).alias("r")).select("patient_id", "r.*")
 
 
 def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         files: str | None = None, max_files_per_trigger: int | None = None,
-                        once: bool = True) -> DataFrame:
+                        once: bool = True, after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Keep the newest wearable reading per patient current in the online snapshot.
 
-    The snapshot is split into hash buckets of patients.  A micro-batch reads
-    only the current rows of the buckets it touches, folds its newest reading
-    per patient into them, and writes those buckets as a new version folder;
-    the snapshot is, per bucket, the newest version holding it.  Nothing is
-    overwritten, and a replayed batch writes the same rows again.
+    A replayed batch merges the same rows again, which changes nothing.
     """
-    home = stream_home(spark, "feature_push_bucketed", data_dir, out_dir)
-    snap_root = f"{home}/snapshot"
-    cols = ["event_timestamp", "reading_id", *WEARABLE_FIELDS]
-    bucket = F.pmod(F.xxhash64("patient_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in
-                       spark.createDataFrame([], SCHEMAS["wearable_readings"]).select("patient_id", *cols).schema.fields)
-
-    def newest(df: DataFrame) -> DataFrame:
-        return df.groupBy("patient_id").agg(
-            F.max_by(F.struct(*cols), F.struct("event_timestamp", "reading_id")).alias("r")).select("patient_id", "r.*")
+    home = stream_home(spark, "feature_push", data_dir, out_dir)
+    snapshots = Snapshots(spark, home)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = newest(batch.select("patient_id", *cols)).withColumn("bucket", bucket)
-        prev = _bucket_versions(spark, snap_root, before=batch_id)
-        # after COMPACT_EVERY partial versions, this batch writes every bucket (a full version),
-        # so readers find the whole snapshot in one folder again
-        full = _versions_since_full(spark, snap_root, batch_id) >= COMPACT_EVERY
-        touched = list(prev) if full else [r[0] for r in fresh.select("bucket").distinct().collect()]
-        paths = [prev[b] for b in touched if b in prev]
-        merged = fresh.drop("bucket")
-        if paths:
-            merged = merged.unionByName(spark.read.schema(schema).parquet(*paths))
-        tag = "full-" if full else ""
-        newest(merged).withColumn("bucket", bucket).write.partitionBy("bucket") \
-            .parquet(f"{snap_root}/v={batch_id}-{tag}{uuid.uuid4().hex[:8]}")
-
-    q = stream_source(spark, data_dir, "wearable_readings", files, max_files_per_trigger).writeStream \
-        .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")
-    q = q.trigger(availableNow=True) if once else q
-    q.start().awaitTermination()
-    current = list(_bucket_versions(spark, snap_root).values())
-    return spark.read.schema(schema).parquet(*current).select(
-        "patient_id", "event_timestamp", "reading_id", *WEARABLE_FIELDS)
+        fresh, before = newest_readings(batch), snapshots.newest()
+        snapshots.replace(newest_readings(fresh.unionByName(before)) if before is not None else fresh)
+
+    run_stream(stream_source(spark, data_dir, "wearable_readings", files, max_files_per_trigger), home, handle, once, after_batch)
+    return snapshots.newest(newest_readings(spark.createDataFrame([], SCHEMAS["wearable_readings"])))
 
 
 WINDOW_HOURS = 4
+WINDOW = ["model_name", "window_start"]
+
+
+def with_window(rows: DataFrame) -> DataFrame:
+    """The monitored columns, with the start of the window and the day that each prediction falls in."""
+    return rows.select("prediction_id", "model_name", "prediction_date", "probability", "ground_truth",
+                       F.window("prediction_date", f"{WINDOW_HOURS} hours").start.alias("window_start"), F.to_date("prediction_date").alias("day"))
 
 
 def window_counts(rows: DataFrame) -> DataFrame:
     lab = F.col("ground_truth").isNotNull() & F.col("probability").isNotNull()
     y = F.col("ground_truth") == 1
     yh = F.col("probability") > 0.5
-    return rows.groupBy("model_name", "window_start").agg(
+    return rows.groupBy(*WINDOW).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(lab, 1)).alias("n_labelled"),
         F.count(F.when(lab & y & yh, 1)).alias("tp"), F.count(F.when(lab & ~y & yh, 1)).alias("fp"),
         F.count(F.when(lab & ~y & ~yh, 1)).alias("tn"), F.count(F.when(lab & y & ~yh, 1)).alias("fn"))
@@ -218,36 +200,31 @@ def flag_degraded(windows: DataFrame, drop: float = 0.05) -> DataFrame:
     return out.withColumn("degraded", F.coalesce(F.col("accuracy") < prev - F.lit(drop), F.lit(False)))
 
 
+def monitored_windows(rows: DataFrame) -> DataFrame:
+    """What monitoring tells once ``rows`` have arrived."""
+    return flag_degraded(window_counts(with_window(rows.dropDuplicates(["prediction_id"]))))
+
+
 def stream_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       files: str | None = None, max_files_per_trigger: int | None = None,
-                      once: bool = True) -> DataFrame:
+                      once: bool = True, after_batch: Callable[[int], None] | None = None) -> DataFrame:
     """Four-hour confusion counts per model from the arriving log, with degraded windows flagged."""
     home = stream_home(spark, "monitoring", data_dir, out_dir)
-    log_path, counts_path = f"{home}/log", f"{home}/window_counts"
+    log_path, snapshots = f"{home}/log", Snapshots(spark, home)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("prediction_id", "model_name", "prediction_date", "probability", "ground_truth") \
-            .withColumn("window_start", F.window("prediction_date", f"{WINDOW_HOURS} hours").start) \
-            .withColumn("day", F.to_date("prediction_date"))
+        rows = with_window(batch)
         append_new(rows, "prediction_id", log_path, "day")
-        days = [r[0] for r in rows.select("day").distinct().collect()]
-        touched = rows.select("model_name", "window_start").distinct()
-        recount = window_counts(spark.read.schema(rows.schema).parquet(log_path).filter(F.col("day").isin(days))) \
-            .join(touched, ["model_name", "window_start"], "left_semi")
-        recount.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(counts_path)
-
-    q = stream_source(spark, data_dir, "prediction_log", files, max_files_per_trigger).writeStream \
-        .foreachBatch(handle).option("checkpointLocation", f"{home}/checkpoint")
-    q = q.trigger(availableNow=True) if once else q
-    q.start().awaitTermination()
-    counts = spark.read.parquet(counts_path)
-    latest = counts.groupBy("model_name", "window_start").agg(
-        F.max_by(F.struct("n", "n_labelled", "tp", "fp", "tn", "fn"), "batch_id").alias("c")).select(
-        "model_name", "window_start", "c.*")
-    result = flag_degraded(latest)
+        touched, before, logged = rows.select(*WINDOW).distinct(), snapshots.newest(), read_partitions(rows, log_path, "day")
+        if logged is None:
+            return
+        counts = window_counts(logged).join(touched, WINDOW, "left_semi")
+        snapshots.replace(before.join(touched, WINDOW, "left_anti").unionByName(counts) if before is not None else counts)
+
+    run_stream(stream_source(spark, data_dir, "prediction_log", files, max_files_per_trigger), home, handle, once, after_batch)
+    result = flag_degraded(snapshots.newest(window_counts(with_window(spark.createDataFrame([], SCHEMAS["prediction_log"])))))
     result.filter("degraded").select("model_name", "window_start", "accuracy",
                                      F.lit("performance_degradation").alias("alert_type"),
                                      F.lit("high").alias("severity")) \
         .write.parquet(run_dir(spark, "streams/monitoring_alerts", out_dir))
-    return result.select("model_name", "window_start", "n", "n_labelled", "tp", "fp", "tn", "fn", "accuracy",
-                         "degraded")
+    return result

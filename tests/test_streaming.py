@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from carepulse.sources.tables import read_table
 from carepulse.streaming import pipelines as P
+from carepulse.streaming.replay import differences, replay
+from helpers import write_tables
 from oracle_util import data_dir
 
 
@@ -68,15 +70,28 @@ def test_monitoring_stream_counts_equal_batch(spark, tmp_path):
     assert got == expect
 
 
-def test_feature_push_compaction_keeps_the_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(P, "COMPACT_EVERY", 2)
+def test_snapshots_in_use_do_not_grow_with_batches(spark, tmp_path):
     src, inbox, out = str(tmp_path / "src"), str(tmp_path / "inbox"), str(tmp_path / "out")
-    rows = _chunks(spark, "wearable_readings", src, 5)
-    _feed(src, inbox, ["chunk0", "chunk1", "chunk2", "chunk3", "chunk4", "chunk5"])
-    got = {r["patient_id"]: r["reading_id"]
-           for r in P.stream_feature_push(spark, inbox, out, files="*.parquet", max_files_per_trigger=1).collect()}
-    expect = {r["patient_id"]: r["r"]["reading_id"] for r in rows.groupBy("patient_id").agg(
-        F.max_by(F.struct("reading_id"), F.struct("event_timestamp", "reading_id")).alias("r")).collect()}
-    assert got == expect
-    versions = os.listdir(f"{P.stream_home(spark, 'feature_push_bucketed', inbox, out)}/snapshot")
-    assert any("-full-" in v for v in versions)
+    _chunks(spark, "wearable_readings", src, 5)
+    _feed(src, inbox, [f"chunk{i}" for i in range(6)])
+    P.stream_feature_push(spark, inbox, out, files="*.parquet", max_files_per_trigger=1)
+    assert len(os.listdir(f"{P.stream_home(spark, 'feature_push', inbox, out)}/snapshots")) == 2
+
+
+def test_streams_over_an_empty_table(spark, tmp_path):
+    root = write_tables(spark, str(tmp_path / "in"), {"prediction_log": [], "wearable_readings": []})
+    for run in (P.stream_prediction_log, P.stream_feature_push, P.stream_monitoring):
+        assert run(spark, root, str(tmp_path / "out")).count() == 0
+
+
+def test_replayed_streams_equal_the_batch_job(spark, tmp_path):
+    rows = read_table(spark, data_dir("sf0.001"), "prediction_log").filter("logged_at >= '2024-09-01'")
+    for name in ("stream_prediction_log", "stream_monitoring"):
+        found = replay(spark, name, rows, ("2024-10-01", "2024-12-01"), str(tmp_path / "out"))
+        assert sum(r[2] for r in found) == rows.count() and len(found) >= 4
+        assert [r[4] for r in found] == [0] * len(found) and all(r[3] > 0 for r in found)
+
+
+def test_differences_count_repeats(spark):
+    a, b = (spark.createDataFrame([(x,) for x in xs], "x int") for xs in ([1, 1, 2, None], [1, 3, None]))
+    assert differences(a, b) == (4, 3)
