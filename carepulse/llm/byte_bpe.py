@@ -14,11 +14,13 @@ import os
 
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 #: How the vocabulary's texts are split before merging: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 300_000
+LIBRARY_CHARS = 100_000  # the tokenizer library fails on white space of some hundred thousand characters in a row
 _NO_RANK = 1 << 60
 
 
@@ -81,7 +83,7 @@ class Codec:
 
     def count(self, text: str) -> int:
         """How many tokens a text has."""
-        return sum(map(len, map(self.known.__getitem__, self._pieces(text))))
+        return sum(len(self.known[piece]) for piece in self._pieces(text))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.bytes.__getitem__, ids))
@@ -125,13 +127,18 @@ def encode_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every whole text; null counts as empty and has none."""
+    """``doc_id`` and ``n_tokens`` of every whole text; null counts as empty and has none.
+
+    Counts need no ids, so the tokenizer library makes them; texts beyond LIBRARY_CHARS are counted by :class:`Codec`.
+    """
     ranks = _codec(docs.sparkSession, folder)
 
     def count(batches):
         codec = Codec(ranks.value)
+        encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={}).encode_ordinary
         for batch in batches:
-            n = pa.array([codec.count(x.as_py() or "") for x in batch["text"]], pa.int64())
+            texts = (x.as_py() or "" for x in batch["text"])
+            n = pa.array([len(encode(x)) if len(x) <= LIBRARY_CHARS else codec.count(x) for x in texts], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], n], ["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id bigint, n_tokens bigint")

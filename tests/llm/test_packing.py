@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from carepulse.llm.byte_bpe import PATTERN, read_ranks, vocabulary_path
+from carepulse.llm.byte_bpe import PATTERN, merge, read_ranks, vocabulary_path
 from carepulse.llm.packing import CAPACITIES, best_fit, pack_sequences, token_lengths
 
 
@@ -17,7 +17,7 @@ def test_best_fit_wastes_little():
 
 
 def test_every_token_has_one_place(spark):
-    texts = [None, "", "one", "漢字かな交じり文" * 900, "a b c " * 5000] + ["x y " * n for n in range(0, 900, 7)] * 3
+    texts = [None, "", "one", "漢字かな交じり文" * 900, "a b c " * 5000, " " * 99_999 + "x", "a b\n" * 26_000] + ["x y " * n for n in range(0, 900, 7)] * 3
     docs = spark.createDataFrame([(i if i else None, t, "p") for i, t in enumerate(texts)], "doc_id bigint, text string, part string")
     lengths = {r.doc_id: r.n_tokens for r in token_lengths(docs).collect()}
     with open(vocabulary_path(), "rb") as file:
@@ -37,5 +37,11 @@ def test_every_token_has_one_place(spark):
         assert [a for a, _ in parts] == [0, *ends[:-1]] and ends[-1] <= capacity
 
 
+def test_very_long_white_space(spark):
+    docs = spark.createDataFrame([(1, "\n" * 1_500_000 + "x")], "doc_id bigint, text string")
+    ranks = read_ranks(open(vocabulary_path(), "rb").readlines())
+    assert token_lengths(docs).first().n_tokens == len(merge(b"\n" * 1_499_999, ranks)) + 3
+
+
 def test_empty_table(spark):
     assert pack_sequences(token_lengths(spark.createDataFrame([], "doc_id bigint, text string"))).count() == 0
