@@ -1,9 +1,10 @@
 """Main text of web pages, with the help of what the pages of a host have in common.
 
-Pages of one host come from a template.  What belongs to it shows in the occurrence vectors, that is, how often each page has an element or a
-text: a text that every page has exactly as often as the element around it was not written for any of those pages.  Such texts share the element's equivalence class
-and are part of the template; the other texts fill its slots.  Pages with the same article count once, since copies of an article repeat its texts as a
-template would.  The vectors are compared by fingerprints that add up over pages, so a host may have any number of them.
+Pages of one host come from a template.  What belongs to it shows in the occurrence vectors of a host's tokens, that is, of its elements, its texts and the
+page itself: how often each page has the token.  Tokens with the same vector form an equivalence class.  A text in the class of the page, which is on every page,
+or in that of an element was not written for any one page.  The classes nest as their elements do, and together they are the template; all other texts
+fill its slots.  Pages with the same article count once, since copies of an article repeat its texts as a template would.  Vectors are
+compared by fingerprints that add up over pages, so a host may have any number of them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from carepulse.session import run_dir
 
-TEMPLATE_PAGES = 10  # fewest different articles that show what a template repeats
+SHARED_PAGES = 2  # fewest different articles that show what all pages of a host repeat
+TEMPLATE_PAGES = 10  # the same for what only some pages repeat, and for texts within an article: few articles may share a heading by chance
 
 #: Elements that do not interrupt a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,6 +36,14 @@ BESIDE = frozenset("nav aside footer form menu dialog button head".split())
 BESIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies consent disqus footer menu modal nav navbar "
     "navigation newsletter notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that say the same as part of a longer class name, such as site-footer or comment-list, and in the id of a container.
+BESIDE_PARTS = frozenset("ads advert advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus footer menu navbar newsletter sidebar".split())
+#: What may follow such a word in a name that means the thing itself, and words that make a name tell of something else.
+BESIDE_ENDS = frozenset("area banner bar block box container content form inner links list notice popup section thread widget widgets wrap wrapper".split())
+ABOUT = frozenset("has have is no not with without".split())
+CONTAINERS = frozenset("div section ol ul dl table td".split())
+#: Elements that hold a line of an article even if all of it is a link.
+LINES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote dd figcaption".split())
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z!/][^>]*\Z""", re.S)
 _NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _DIGIT = re.compile(r"\d")
@@ -41,6 +51,19 @@ _CLOSED_BY_BLOCK = frozenset({"p"})
 BESIDE_TEXT, DOUBTFUL = 1, 2
 
 
+def _beside(name: str, named: list[tuple[str, str]]) -> bool:
+    """Whether the class names, role or id of an element say that it stands beside the main text."""
+    for kind, value in named:
+        for whole in value.split():
+            parts = re.split("[-_]+", whole)
+            if kind != "id" and whole in BESIDE_WORDS:
+                return True
+            if (kind != "id" or name in CONTAINERS) and ABOUT.isdisjoint(parts) and (
+                    parts[-1] in BESIDE_PARTS or parts[0] in BESIDE_PARTS and BESIDE_ENDS.issuperset(parts[1:])):
+                return True
+    return False
+
+
 @dataclass
 class Block:
     """A run of text within one block element."""
@@ -48,7 +71,7 @@ class Block:
     element: int  # fingerprint of the elements around it, outermost first
     text: str
     main: bool  # within an article or main element
-    linked: bool  # nothing but links
+    linked: bool  # nothing but links, and no line of an article
     doubtful: bool = False  # within an article that stands in an element beside the main text
 
 
@@ -62,7 +85,7 @@ def page_blocks(page: str) -> list[Block]:
     open_tags: list[tuple[str, int, bool, int]] = []  # name, fingerprint, in main text, beside it (or DOUBTFUL)
     parts: list[str] = []
     loose = False
-    place = (0, False, 0)
+    place = (0, False, 0, "")
 
     def flush() -> None:
         nonlocal loose
@@ -70,7 +93,7 @@ def page_blocks(page: str) -> list[Block]:
             text = " ".join(html.unescape("".join(parts)).split())
             if text and place[2] != BESIDE_TEXT:
                 doubtful = place[2] == DOUBTFUL
-                out.append(Block(place[0], text, place[1] and not doubtful, not loose, doubtful))
+                out.append(Block(place[0], text, place[1] and not doubtful, not loose and place[3] not in LINES, doubtful))
         parts.clear()
         loose = False
 
@@ -78,7 +101,7 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal loose, place
         if not parts:
             block = next((x for x in reversed(open_tags) if x[0] not in INLINE), ("", 0, False, 0))
-            place = (block[1], block[2], open_tags[-1][3] if open_tags else 0)
+            place = (block[1], block[2], open_tags[-1][3] if open_tags else 0, block[0])
         parts.append(text)
         loose |= bool(text.strip()) and not any(x[0] == "a" for x in open_tags)
 
@@ -117,7 +140,7 @@ def page_blocks(page: str) -> list[Block]:
         elif name == "article" and not inside:
             beside = beside and DOUBTFUL
         elif name in BESIDE or (name == "header" and not main) or (
-                name not in ("html", "body", "article") and not BESIDE_WORDS.isdisjoint(x for kind, value in named if kind != "id" for x in value.split())):
+                name not in ("html", "body", "article") and _beside(name, named)):
             beside = BESIDE_TEXT
         # numbers, and ids within an article, name the one page or heading and not its place in the template
         kinds = " ".join(x for kind, value in named if not (main and kind == "id") for x in value.split() if not _DIGIT.search(x))
@@ -146,10 +169,7 @@ def main_text(page: str | None, template: Collection[int] = frozenset()) -> str:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per ``host`` the keys of the texts that are part of its ``template``.
-
-    A template holds at most the texts of one page.
-    """
+    """Per ``host`` the keys of the texts that are part of its ``template``."""
     def count(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -158,24 +178,26 @@ def host_templates(pages: DataFrame) -> DataFrame:
                 for host, page in zip(part["host"].to_pylist(), part["html"].to_pylist()):
                     blocks = page_blocks(page or "")
                     article = xxhash.xxh64_intdigest(_article(blocks)) >> 1
-                    keys = [(x.element, _text_key(x)) for x in blocks]
+                    keys = [(x.element, _text_key(x), int(x.main)) for x in blocks]
                     whole = xxhash.xxh64_intdigest(repr(keys)) >> 1
-                    seen = Counter((element, 0) for element, _ in keys) + Counter(keys)
-                    rows += [(element, text, article, whole, n) for (element, text), n in seen.items()]
+                    # the page itself is a token too, element 0
+                    seen = Counter([(0, 0, 0), *((element, 0, 0) for element, _, _ in keys), *keys])
+                    rows += [(element, text, main, article, whole, n) for (element, text, main), n in seen.items()]
                     hosts += [host] * len(seen)
-                columns = zip(*rows) if rows else [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in columns)], ["host", "element", "text", "article", "page", "n"])
+                columns = zip(*rows) if rows else [()] * 6
+                yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), *(pa.array(x, pa.int64()) for x in columns)], ["host", "element", "text", "main", "article", "page", "n"])
 
-    tokens = pages.select("host", "html").mapInArrow(count, "host string, element bigint, text bigint, article bigint, page bigint, n bigint")
+    tokens = pages.select("host", "html").mapInArrow(count, "host string, element bigint, text bigint, main bigint, article bigint, page bigint, n bigint")
     # of the pages with one article, one stands for all
-    once = tokens.groupBy("host", "element", "text", "article").agg(F.max(F.struct("page", "n")).alias("seen"))
+    once = tokens.groupBy("host", "element", "text", "main", "article").agg(F.max(F.struct("page", "n")).alias("seen"))
     part = F.xxhash64("article", "seen").cast("decimal(20,0)")  # a sum, unlike an exclusive or, does not cancel out
-    classes = once.groupBy("host", "element", "text").agg(F.sum(part).alias("vector"), F.count("*").alias("pages")).filter(F.col("pages") >= TEMPLATE_PAGES)
-    # within an element, texts of its own equivalence class
-    same = F.max(F.when(F.col("text") == 0, F.col("vector")))
-    elements = classes.groupBy("host", "element").agg(same.alias("vector"), F.collect_list(F.struct("text", "vector")).alias("texts"))
-    constant = elements.select("host", F.explode(F.expr("filter(texts, x -> x.text <> 0 and x.vector = vector)")).alias("found"))
-    return constant.groupBy("host").agg(F.collect_list("found.text").alias("template"))
+    vectors = once.groupBy("host", "element", "text", "main").agg(F.sum(part).alias("vector"), F.count("*").alias("pages")).filter(F.col("pages") >= SHARED_PAGES)
+    path = run_dir(pages.sparkSession, "page_tokens")
+    vectors.write.parquet(path)
+    vectors = pages.sparkSession.read.parquet(path)
+    structure = vectors.filter("text = 0").groupBy("host", "vector").agg(F.some(F.col("element") == 0).alias("everywhere"))
+    enough = (F.col("pages") >= TEMPLATE_PAGES) | (F.col("everywhere") & (F.col("main") == 0))
+    return vectors.filter("text <> 0").join(structure, ["host", "vector"]).filter(enough).groupBy("host").agg(F.collect_set("text").alias("template"))
 
 
 def extract_texts(pages: DataFrame) -> DataFrame:
