@@ -65,20 +65,24 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that :func:`copy_groups` drops; rows without an id always stay."""
+    """``docs`` without the rows that :func:`copy_groups` drops; rows without an id always stay.
+
+    Null and empty texts count as copies of each other.  Of rows that agree in id and text, one stays.
+    """
     spark = docs.sparkSession
     path = run_dir(spark, "copy_groups")
     copy_groups(docs).filter("doc_id is not null").write.parquet(path)
     groups = spark.read.parquet(path)
     changed = groups.groupBy("doc_id").agg(F.every("kept").alias("all"), F.some("kept").alias("some")).filter("not all")
-    out = docs.join(changed.select(F.col("doc_id").alias("_id")), F.col("_id") == docs["doc_id"], "left_anti")
+    whole = docs.select("doc_id", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))  # the columns of docs may have any name
+    out = whole.join(changed, "doc_id", "left_anti")
     repeated = changed.filter("some").select("doc_id")
-    if repeated.isEmpty():
-        return out
-    # ids that several rows have: of these one row for each kept text
-    keys = groups.filter("kept").join(repeated, "doc_id").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    again = docs.withColumn("_text", F.sha2(normalised(docs["text"]), 256)).join(keys, (F.col("_id") == F.col("doc_id")) & (F.col("_digest") == F.col("_text")), "left_semi")
-    return out.unionByName(again.dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    if not repeated.isEmpty():
+        # ids that several rows have: of these one row for each kept text
+        keys = groups.filter("kept").join(repeated, "doc_id").select("doc_id", "text_sha256")
+        again = whole.withColumn("text_sha256", F.sha2(normalised(F.col("row.text")), 256)).join(keys, ["doc_id", "text_sha256"], "left_semi")
+        out = out.unionByName(again.dropDuplicates(["doc_id", "text_sha256"]).drop("text_sha256"))
+    return out.select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ DIMENSIONS = 1024
 LETTERS = 64  # letter vectors; 0 stands between words
 SLICE_BYTES = 1 << 20
 UNKNOWN = "und"
+LEAST_LIKENESS = 0.25  # labelled texts of a language reach 0.5 and more, random letters stay near 0
 HELD_OUT = "crc32(coalesce(cast(doc_id as string), '')) % 3 = 1"
 
 _vectors = np.random.default_rng(7).integers(0, 2, (LETTERS, DIMENSIONS)).astype(np.int8) * 2 - 1
@@ -78,7 +79,7 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 
 def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Unit prototypes of all languages in ``lang``, learnt from ``text``; each text counts alike, whatever its length.
+    """Prototypes of all languages in ``lang``: the mean profiles of their texts, each taken for one sequence of letters, so that all texts count alike.
 
     The driver gets one vector per language.
     """
@@ -90,35 +91,44 @@ def language_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
                 rows, counts, vectors = _profiles(codes, text)
                 share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
                 for lang in set(langs[rows]):
-                    sums[lang] = sums.get(lang, 0) + (share[langs[rows] == lang].sum(0) @ vectors).astype(np.float64)
+                    own = share[langs[rows] == lang]
+                    sums[lang] = sums.get(lang, 0) + np.append((own.sum(0) @ vectors).astype(np.float64), own.any(1).sum())
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array([x.tolist() for x in sums.values()], pa.list_(pa.float64()))], ["lang", "vector"])
 
     sums: dict[str, np.ndarray] = {}
     parts = labelled.filter("lang is not null").select("lang", "text").mapInArrow(bundle, "lang string, vector array<double>")
     merged = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     for r in merged.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).alias("vector")).collect():
-        vector = np.array([x.value for x in r.vector])
-        if vector.any():
-            sums[r.lang] = vector / np.linalg.norm(vector)
+        *vector, texts = [x.value for x in r.vector]
+        if any(vector):
+            sums[r.lang] = np.array(vector) / texts
     return dict(sorted(sums.items()))
 
 
-def _predict(texts: pa.Array, names: list[str], prototypes: np.ndarray) -> tuple[list[str], np.ndarray]:
-    profile = np.zeros((len(texts), DIMENSIONS), np.float32)
+def _predict(texts: pa.Array, names: list[str], prototypes: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language of each text, the cosine with its prototype, and how like that language's texts it is at most."""
+    profile, size = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts))
     for codes, text in _slices(texts):
         rows, counts, vectors = _profiles(codes, text)
         profile[rows] += counts @ vectors
-    cosine = profile @ prototypes.T / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
+        size[rows] += counts.sum(1)
+    usual = np.linalg.norm(prototypes, axis=1)  # how far the texts of a language reach along its prototype, on average
+    along = profile @ (prototypes / usual[:, None]).T
+    cosine = along / np.maximum(np.linalg.norm(profile, axis=1, keepdims=True), 1e-9)
     best = cosine.argmax(1) if len(names) else np.zeros(len(texts), int)
     known = _has_letter(texts) & bool(names)
     score = np.where(known, np.clip(cosine[np.arange(len(texts)), best], 0, 1), 0.0) if len(names) else np.zeros(len(texts))
-    return [names[b] if k else UNKNOWN for b, k in zip(best, known)], score.astype(np.float64)
+    size = np.maximum(size, 1)
+    # a random sequence of letters reaches 0, give or take 1; three such deviations of the mean are granted
+    likeness = np.where(known, (along[np.arange(len(texts)), best] / size + 3 / np.sqrt(size)) / usual[best], 0.0) if len(names) else np.zeros(len(texts))
+    return [names[b] if k else UNKNOWN for b, k in zip(best, known)], score.astype(np.float64), likeness.astype(np.float64)
 
 
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` as a struct ``row`` with ``lang_pred`` and ``score``, the cosine with that language's prototype, 0 to 1.
+    """``docs`` as a struct ``row`` with ``lang_pred``, ``score``, the cosine with that language's prototype, 0 to 1, and ``likeness``.
 
-    A null text or one without any letter is ``und`` with score 0, and so is everything if no language was learnt.
+    A null text or one without any letter is ``und`` with score 0, and so is everything if no language was learnt.  Of equally near languages the first by
+    name is taken; repeated rows each have their result.  ``likeness`` is 1 for the usual text of the language and near 0 for random letters; a short text gets the benefit of the doubt.
     """
     names, matrix = list(prototypes), np.array(list(prototypes.values()), np.float32).reshape(-1, DIMENSIONS)
     packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
@@ -127,14 +137,14 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                langs, score = _predict(batch["text"], names, matrix)
-                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(langs, pa.string()), pa.array(score)], ["row", "lang_pred", "score"])
+                langs, score, likeness = _predict(batch["text"], names, matrix)
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(langs, pa.string()), pa.array(score), pa.array(likeness)], ["row", "lang_pred", "score", "likeness"])
 
-    return packed.mapInArrow(identify, packed.drop("text").schema.add("lang_pred", "string").add("score", "double"))
+    return packed.mapInArrow(identify, packed.drop("text").schema.add("lang_pred", "string").add("score", "double").add("likeness", "double"))
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; the rest has no text or not a single letter.
+    """The rows of ``docs`` whose text is in one of the languages that ``lang`` names; the rest has no letter, or letters as in none of them, such as keys or encoded data.
 
     Without a single label in ``lang`` there is no language to tell, and all rows stay.
     """
@@ -142,7 +152,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     if not prototypes:
         return docs
     found = identify_languages(docs, prototypes)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= LEAST_LIKENESS)).select("row.*")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -205,9 +205,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class, that with the smallest id; rows without an id stay, rows with equal ids stay or go together."""
-    gone = _stored(near_duplicate_classes(docs, similarity).filter("doc_id <> class_id").select(F.col("doc_id").alias("_gone")).distinct(), "near_duplicates")
-    return docs.join(gone, F.col("_gone") == docs["doc_id"], "left_anti")
+    """``docs`` with one document of each class, that with the smallest id; rows without an id stay, rows with equal ids stay or go together.
+
+    Texts without words are alike to nothing, so they stay.
+    """
+    gone = _stored(near_duplicate_classes(docs, similarity).filter("doc_id <> class_id").select("doc_id").distinct(), "near_duplicates")
+    return docs.join(gone, "doc_id", "left_anti").select(*(f"`{c}`" for c in docs.columns))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

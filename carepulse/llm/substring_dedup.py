@@ -145,8 +145,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Only texts that lose words change: their remaining words are joined by one space.  A text that loses all its
     words becomes empty.  All rows and all other columns stay as they are.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]  # numbered, since they may have any name
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("first"), *others).alias("others"))
 
     def cut(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
         words, kept = _kept(table, elsewhere, window)
@@ -156,7 +156,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     blocks, elsewhere = repeated_words(packed, window)
     out = blocks.cogroup(elsewhere).applyInArrow(cut, packed.schema)
-    return out.select([F.col(c) if c in ("doc_id", "text") else F.col(f"others.`{c}`").alias(c) for c in docs.columns])
+    return out.select([F.col(c) if c in ("doc_id", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def document_removals(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from carepulse.session import run_dir
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text is in some language; texts that are empty or have no letter go."""
+    """Documents whose text is in a language of the corpus; texts without a letter, and letters without a language, go."""
     return language_id.with_known_language(docs)
 
 

@@ -1,4 +1,6 @@
+import random
 import re
+import string
 
 from carepulse.llm.language_id import document_languages, identify_languages, language_prototypes, with_known_language
 
@@ -25,6 +27,17 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 2, 2, 7, 8, 9]
 
 
+def test_letters_without_a_language_go(spark, documents):
+    docs = spark.read.parquet(f"{documents}/documents.parquet").select("doc_id", "text", "lang")
+    rnd = random.Random(3)
+    # made-up keys and encoded data
+    junk = [(-i, "".join(rnd.choices(string.ascii_letters + "0123456789+/", k=300 + 60 * i)) if i % 2 else " ".join("".join(rnd.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(60)), "en" if i % 3 else None)
+            for i in range(1, 21)]
+    kept = {r.doc_id for r in with_known_language(docs.unionByName(spark.createDataFrame(junk, docs.schema))).select("doc_id").collect()}
+    lost = [r.text for r in docs.filter("text is not null").collect() if r.doc_id not in kept and len(re.findall(r"[^\W\d_]", r.text)) > 0]
+    assert not any(i < 0 for i in kept) and len(lost) == 0
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, None, None)], SCHEMA)
     assert identify_languages(docs, language_prototypes(docs)).first().lang_pred == "und"
