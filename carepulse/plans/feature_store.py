@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import feature_store as FS
+from carepulse.operators.wearables import daily_view, refreshed_view
 from carepulse.session import AS_OF, latest_run, run_dir
 from carepulse.sources.tables import Tables
 
@@ -83,3 +84,15 @@ def online_snapshot_merge(spark: SparkSession, root: str, runs: list[dict[str, t
         new = FS.materialize(view_tables(spark, root), ranges).withColumn("run", F.lit(number))
         snapshot = _store(spark, FS.merge_snapshot(snapshot, new), f"{path}/{number}")
     return snapshot
+
+
+def wearable_feature_job(spark: SparkSession, root: str, out_dir: str | None = None, arrived_after: str | None = None) -> DataFrame:
+    """Write the wearables feature view: seven-day means of every signal per patient and day.
+
+    With ``arrived_after`` only the days that later arrivals touch are worked out anew, and the rest is taken from the newest view.
+    """
+    readings, path = Tables(spark, root).wearable_readings, run_dir(spark, "wearable_features", out_dir)
+    before = latest_run(spark, "wearable_features", out_dir) if arrived_after else None
+    late = readings.filter(F.col("created_timestamp") > F.to_timestamp(F.lit(arrived_after)))
+    (refreshed_view(spark.read.parquet(before), readings, late) if before else daily_view(readings)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -117,6 +117,28 @@ def cohort_summary(spark: SparkSession, root: str, out_dir: str | None = None) -
     return summary
 
 
+def condition_register(patients: DataFrame) -> DataFrame:
+    """One row per patient and medical condition or medication: its details as the patient's record has them.
+
+    Names are trimmed and in lower case.  Text that is not a JSON object has no entries.
+    """
+    def entries(column: str, kind: str) -> DataFrame:
+        rows = patients.select("patient_id", F.explode(F.from_json(column, "map<string,string>")).alias("key", "value"))
+        return rows.groupBy("patient_id", F.lit(kind).alias("kind"), norm("key").alias("name")).agg(F.max("value").alias("value"))
+
+    both = entries("medical_conditions", "condition").unionByName(entries("medications", "medication"))
+    return both.select("patient_id", "kind", "name", *(F.get_json_object("value", f"$.{x}").alias(x) for x in ("diagnosed", "severity", "dosage", "frequency")))
+
+
+def condition_risk_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """How many patients have each medical condition and medication, and how high their risk is; the register behind it is written."""
+    path = run_dir(spark, "condition_register", out_dir)
+    condition_register(Tables(spark, root).patients).write.parquet(path)
+    scored = spark.read.parquet(path).join(cohort_scores(spark, root), "patient_id")
+    return scored.groupBy("kind", "name").agg(
+        F.count("*").alias("patients"), F.count_if(F.col("band") == "High").alias("n_high"), F.avg("risk_score").alias("mean_risk"))
+
+
 def score_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     """Logged probabilities in equal-width bins over [0, 1]."""
     return R.score_histogram(Tables(spark, root).prediction_log, bins)

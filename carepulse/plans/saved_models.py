@@ -1,4 +1,4 @@
-"""A risk model on logged prediction inputs, and explanations of saved models by their scores."""
+"""Risk models on logged prediction inputs: training, quarterly retraining, and explanations by their scores."""
 
 from __future__ import annotations
 
@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.functions.ranks import exact_medians_wide
+from carepulse.operators import model as M
 from carepulse.operators.any_model import local_surrogates, scorer, shapley_values
-from carepulse.operators.evaluation import PAYLOAD_FEATURES, payload_wide
-from carepulse.session import files_stamp, latest_run, run_dir
+from carepulse.operators.evaluation import PAYLOAD_FEATURES, auroc, payload_wide
+from carepulse.session import append_run, files_stamp, latest_run, output_root, run_dir
 from carepulse.sources.tables import Tables, table_path
 
 
-def labelled_inputs(log: DataFrame) -> DataFrame:
-    """The inputs of each prediction whose outcome is known, once, with its ``label``."""
+def labelled_inputs(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The inputs of each prediction whose outcome is known, once, with its ``label`` and the columns ``keep``."""
     rows = log.filter(F.col("ground_truth").isin(0.0, 1.0)).dropDuplicates(["prediction_id"])
-    return payload_wide(rows, keep=("prediction_id", "ground_truth")).filter("_parsed").drop("_parsed").withColumnRenamed("ground_truth", "label")
+    return payload_wide(rows, keep=("prediction_id", "ground_truth", *keep)).filter("_parsed").drop("_parsed").withColumnRenamed("ground_truth", "label")
 
 
 def newest_inputs(log: DataFrame) -> DataFrame:
@@ -83,3 +84,55 @@ def saved_model_explanation_job(spark: SparkSession, root: str, out_dir: str | N
     shapley_values(scorer(model), rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id") \
         .withColumnRenamed("score", "probability").write.parquet(f"{path}/attributions")
     return spark.read.parquet(f"{path}/attributions").select("patient_id", "feature", "value", "probability", "phi", "base_value")
+
+
+CUTOFFS = ("2024-04-01", "2024-07-01", "2024-10-01", "2025-01-01")
+RETRAINED = "risk_gbt"
+RETRAINING_TREES = dict(maxIter=20, maxDepth=6, stepSize=0.1, minWeightFractionPerNode=0.02)
+
+
+def model_retraining_job(spark: SparkSession, root: str, cutoffs: tuple[str, ...] = CUTOFFS, out_dir: str | None = None) -> DataFrame:
+    """Train a candidate at every cut-off and promote it if it ranks the last three months' predictions better than the model in production.
+
+    A candidate sees only what was logged before its cut-off.  All candidates are saved, with a registry of their stages (``production``, ``retired`` or
+    ``rejected``), under ``<output>/model_registry``; their validation metrics enter the performance history.
+    """
+    path = run_dir(spark, "model_registry", out_dir)
+    keep = ("patient_id", "prediction_date", "logged_at")
+    inputs = labelled_inputs(Tables(spark, root).prediction_log, keep)
+    inputs.select("label", *keep, *(F.col(x).alias(f"x_{x}") for x in PAYLOAD_FEATURES)).write.parquet(f"{path}/inputs")
+    rows = spark.read.parquet(f"{path}/inputs")
+
+    def quality(model: PipelineModel | None, held: DataFrame) -> float | None:
+        """AUROC on ``held``; None without a model or with one label only."""
+        if model is None:
+            return None
+        scored = M.score(model, held).select("probability", F.col("label").cast("int").alias("y"), F.lit(1).alias("all"))
+        found = auroc(scored, ["all"]).first()
+        return found and found["auroc"]
+
+    production, stages, report = None, {}, []
+    for cutoff in cutoffs:
+        end = F.to_timestamp(F.lit(cutoff))
+        usable = rows.filter((F.col("logged_at") < end) & (F.col("prediction_date") < end)).withColumn("held", F.col("prediction_date") >= F.add_months(end, -3))
+        train, held = usable.filter("not held"), usable.filter("held")
+        n_train, n_held = train.count(), held.count()
+        candidate = M.fit_gbt(train, val_share=0, params=RETRAINING_TREES, features=PAYLOAD_FEATURES) if n_train else None
+        if candidate:
+            candidate.write().save(f"{path}/models/{cutoff}")
+        new, old = quality(candidate, held), quality(production and production[1], held)
+        promoted = new is not None and (old is None or old < new)
+        if candidate:
+            stages[cutoff] = "production" if promoted else "rejected"
+        if promoted:
+            if production:
+                stages[production[0]] = "retired"
+            production = (cutoff, candidate)
+        report.append((cutoff, n_train, n_held, new, old, promoted))
+    spark.createDataFrame(list(stages.items()), "version string, stage string").write.parquet(f"{path}/registry")
+    result = spark.createDataFrame(report, "cutoff string, train_rows bigint, validation_rows bigint, candidate_auroc double, production_auroc double, promoted boolean")
+    measured = result.filter("candidate_auroc is not null").select(
+        F.lit(RETRAINED).alias("model_name"), F.col("cutoff").alias("model_version"), F.lit("auroc").alias("metric_name"), F.col("candidate_auroc").alias("metric_value"),
+        F.col("validation_rows").cast("int").alias("sample_size"), F.current_timestamp().alias("evaluation_date"), F.lit("validation").alias("dataset_type"))
+    append_run(measured, f"{output_root(spark, out_dir)}/model_performance_history", path.rsplit("/", 1)[-1])
+    return result.withColumn("cutoff", F.to_date("cutoff"))

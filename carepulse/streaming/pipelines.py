@@ -52,19 +52,27 @@ def stream_home(spark: SparkSession, name: str, data_dir: str, out_dir: str | No
     return f"{output_root(spark, out_dir)}/streams/{name}/{key}"
 
 
-def read_partitions(rows: DataFrame, path: str, column: str) -> DataFrame | None:
-    """What a log holds in the partitions that ``rows`` touch, with their columns; other partitions are not even listed.  None if it has none of them."""
-    spark, there = rows.sparkSession, set(folder_names(rows.sparkSession, path))
-    touched = [name for r in rows.select(column).distinct().collect() if (name := f"{column}={r[0]}") in there]
-    return spark.read.schema(rows.schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in touched)) if touched else None
+def partitions_of(rows: DataFrame, column: str) -> list[str]:
+    """The partitions of a log that ``rows`` belong to."""
+    return [f"{column}={r[0]}" for r in rows.select(column).distinct().collect()]
 
 
-def append_new(batch: DataFrame, key: str, log_path: str, part_col: str) -> None:
-    """Append rows whose key is not in the log yet (only partitions the batch touches are read)."""
-    fresh, before = batch.dropDuplicates([key]), read_partitions(batch, log_path, part_col)
-    if before is not None:
-        fresh = fresh.join(before.select(key), key, "left_anti")
-    fresh.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(log_path)
+def read_partitions(rows: DataFrame, path: str, partitions: list[str]) -> DataFrame | None:
+    """What a log holds in some partitions, with the columns of ``rows``; others are not even listed.  None if it has none of them."""
+    there = set(folder_names(rows.sparkSession, path))
+    found = [f"{path}/{name}" for name in partitions if name in there]
+    return rows.sparkSession.read.schema(rows.schema).option("basePath", path).parquet(*found) if found else None
+
+
+def append_new(batch: DataFrame, key: str, log_path: str, part_col: str) -> list[str]:
+    """Append rows whose key is not in the log yet (only partitions the batch touches are read); returns these partitions."""
+    touched = partitions_of(batch, part_col)
+    if touched:
+        fresh, before = batch.dropDuplicates([key]), read_partitions(batch, log_path, touched)
+        if before is not None:
+            fresh = fresh.join(before.select(key), key, "left_anti")
+        fresh.hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(log_path)
+    return touched
 
 
 class Snapshots:
@@ -214,10 +222,10 @@ def stream_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = with_window(batch)
-        append_new(rows, "prediction_id", log_path, "day")
-        touched, before, logged = rows.select(*WINDOW).distinct(), snapshots.newest(), read_partitions(rows, log_path, "day")
-        if logged is None:
+        days = append_new(rows, "prediction_id", log_path, "day")
+        if not days:
             return
+        touched, before, logged = rows.select(*WINDOW).distinct(), snapshots.newest(), read_partitions(rows, log_path, days)
         counts = window_counts(logged).join(touched, WINDOW, "left_semi")
         snapshots.replace(before.join(touched, WINDOW, "left_anti").unionByName(counts) if before is not None else counts)
 

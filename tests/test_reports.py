@@ -190,3 +190,15 @@ def test_monitoring_files_hold_the_data_set(spark, root, out_dir):
     assert {k: (v["side"], v["target"], v["score"]) for k, v in got.items()} == {k: (v["side"], v["target"], v["score"]) for k, v in want.items()}
     names = {r.patient_id: r.name for r in Tables(spark, root).patients.collect()}
     assert all(v["name"] == names[k] for k, v in got.items())
+
+
+def test_conditions_with_their_risk(spark, tmp_path):
+    # made-up patients; two spellings of one condition count once
+    people = [(1, '{"Asthma ": {"severity": "mild"}, "asthma": null, "gout": 3}', '{"aspirin": {"dosage": "10 mg", "frequency": "daily"}}'), (2, '{"ASTHMA": {}}', "{}"), (3, "not json", None), (4, "[1]", '{"aspirin": "x"}')]
+    base = write_tables(spark, str(tmp_path / "in"), {
+        "patients": [{"patient_id": i, "medical_conditions": c, "medications": m, "age": 50} for i, c, m in people],
+        "prediction_log": [{"prediction_id": 1, "patient_id": 1, "probability": 0.9, "prediction_date": ts("2024-01-01")}, {"prediction_id": 2, "patient_id": 2, "probability": 0.5, "prediction_date": ts("2024-01-01")}]})
+    got = {(r.kind, r.name): (r.patients, r.n_high, r.mean_risk) for r in records.condition_risk_report(spark, base, str(tmp_path / "out")).collect()}
+    assert got == {("condition", "asthma"): (2, 1, pytest.approx(0.7)), ("condition", "gout"): (1, 1, 0.9), ("medication", "aspirin"): (2, 1, pytest.approx((0.9 + 0.5) / 2))}
+    register = rows_by(spark.read.parquet(latest_run(spark, "condition_register", str(tmp_path / "out"))), "patient_id", "name")
+    assert register[1, "asthma"]["severity"] == "mild" and register[1, "aspirin"]["dosage"] == "10 mg" and register[4, "aspirin"]["frequency"] is None

@@ -4,14 +4,18 @@ from itertools import combinations
 from math import factorial
 
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from carepulse.operators.any_model import local_surrogates, scorer, shapley_values
+from carepulse.plans import saved_models
 from carepulse.plans.saved_models import risk_model, saved_model_explanation_job, saved_model_surrogate
+from carepulse.session import latest_run
+from carepulse.sources.tables import Tables
 
 NAMES = ["a", "b", "c", "d"]
 
@@ -98,3 +102,27 @@ def test_risk_model_is_saved_and_explained(spark, testdata, out_dir):
     np.testing.assert_allclose(means["probability"], want, atol=1e-9)
     near = saved_model_surrogate(spark, root, out_dir).toPandas()
     assert len(near) == len(got) and near["r2"].between(0, 1).all()
+
+
+def test_retraining_promotes_better_models_only(spark, testdata, out_dir, monkeypatch):
+    monkeypatch.setattr(saved_models, "RETRAINING_TREES", dict(maxIter=3, maxDepth=3))
+    root, cutoffs = f"{testdata}/sf0.01", ("2023-01-01", "2024-07-01", "2024-10-01", "2025-01-01")
+    got = saved_models.model_retraining_job(spark, root, cutoffs, out_dir).collect()
+    log = Tables(spark, root).prediction_log.filter("ground_truth in (0, 1)").dropDuplicates(["prediction_id"]).filter(F.col("input_features").startswith("{")).toPandas()
+    present, stages = None, {}
+    for r in got:
+        end = pd.Timestamp(r.cutoff)
+        usable = log[(log.logged_at < end) & (log.prediction_date < end)]
+        held = usable.prediction_date >= end - pd.DateOffset(months=3)
+        assert abs(r.train_rows - (~held).sum()) <= 5 and abs(r.validation_rows - held.sum()) <= 5  # a few payloads are cut off
+        assert r.promoted == (r.candidate_auroc is not None and (r.production_auroc is None or r.production_auroc < r.candidate_auroc))
+        assert (r.production_auroc is None) == (present is None)
+        if r.train_rows:
+            stages[str(r.cutoff)] = "production" if r.promoted else "rejected"
+        if r.promoted:
+            stages |= {present: "retired"} if present else {}
+            present = str(r.cutoff)
+    assert got[0].train_rows == 0 and got[0].candidate_auroc is None and present
+    run = latest_run(spark, "model_registry", out_dir, marker="registry/_SUCCESS")
+    assert {r.version: r.stage for r in spark.read.parquet(f"{run}/registry").collect()} == stages
+    assert scorer(PipelineModel.load(f"{run}/models/{present}"))(spark.read.parquet(f"{run}/inputs")).filter("score between 0 and 1").count() > 0
