@@ -10,8 +10,6 @@ document costs one entry per block, so no key makes a bucket large.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,9 +57,3 @@ def key_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     new = np.ones(len(keys), bool)
     new[1:] = keys[order[1:]] != keys[order[:-1]]
     return order, np.flatnonzero(new), np.cumsum(new) - 1
-
-
-def in_turn(table: pa.Table, size: int = 1 << 15) -> Iterator[pa.Table]:
-    """The rows of ``table`` in pieces."""
-    for at in range(0, table.num_rows, size):
-        yield table.slice(at, size)

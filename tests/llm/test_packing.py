@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 import tiktoken
 
 from carepulse.llm.byte_bpe import PATTERN, merge, read_ranks, vocabulary_path
