@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carepulse.functions.exprs import norm
 
 PRIORITY_ORDER = {"urgent": 1, "high": 2, "medium": 3, "low": 4}
 

@@ -14,7 +14,7 @@ from carepulse.operators import feature_store as FS
 from carepulse.operators import model as M
 from carepulse.operators import scorecards as S
 from carepulse.operators import treeshap as TS
-from carepulse.plans.feature_store import prediction_entities, training_features, view_tables
+from carepulse.plans.feature_store import training_features, view_tables
 from carepulse.session import AS_OF, append_run, files_stamp, latest_run, output_root, run_dir
 from carepulse.sources.tables import table_path
 
