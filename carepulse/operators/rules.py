@@ -117,4 +117,4 @@ def care_actions(latest: DataFrame) -> DataFrame:
     return latest.select("patient_id", F.explode(arr).alias("a")).select("patient_id", "a.*")
 
 
-__all__ = ["recommendations", "care_actions", "norm"]
+__all__ = ["recommendations", "care_actions"]
