@@ -12,7 +12,7 @@ Shapley value for i in P is
 where c_m is the t^m coefficient of prod_{j in P, j != i} (z_j + o_j t) and
 k = |P| (Lundberg, Erion and Lee, 2018).  Summed over leaves and trees this is
 exactly Tree SHAP; base value is the cover-weighted mean leaf value.  The
-polynomial products are evaluated for a whole batch of rows at once.
+polynomial products are evaluated at once for all patterns of o that a batch of rows can have.
 """
 
 from __future__ import annotations
@@ -72,35 +72,47 @@ def expected_value(ensemble: list[dict]) -> float:
     return float(sum(t["weight"] * sum(l["value"] * l["weight"] for l in t["leaves"]) for t in ensemble))
 
 
+def _path_values(o: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Shapley values (rows x path features) of a leaf with value 1, for rows ``o`` of fulfilled path features."""
+    n, k = o.shape
+    w = np.array([factorial(m) * factorial(k - 1 - m) / factorial(k) for m in range(k)])
+    out = np.empty((n, k))
+    for i in range(k):
+        # coefficients of prod_{j != i} (z_j + o_j t), degree up to k-1
+        poly = np.zeros((n, k))
+        poly[:, 0] = 1.0
+        for j in range(k):
+            if j == i:
+                continue
+            shifted = np.zeros_like(poly)
+            shifted[:, 1:] = poly[:, :-1] * o[:, [j]]
+            poly = poly * z[j] + shifted
+        out[:, i] = (o[:, i] - z[i]) * (poly @ w)
+    return out
+
+
 def shap_batch(x: np.ndarray, ensemble: list[dict]) -> np.ndarray:
-    """Shapley values (rows x features) of the ensemble's raw margin for a batch of rows."""
+    """Shapley values (rows x features) of the ensemble's raw margin for a batch of rows.
+
+    Rows that fulfil the same path features of a leaf have the same values there, so these are worked out once for each such pattern.
+    """
     n, p = x.shape
-    phi = np.zeros((n, p))
+    columns, phi = np.ascontiguousarray(x.T), np.zeros((p, n))
     for tree in ensemble:
-        tw = tree["weight"]
         for leaf in tree["leaves"]:
             feats = list(leaf["feats"].items())
             k = len(feats)
             if k == 0:
                 continue
-            z = np.array([e["z"] for _, e in feats])
-            o = np.ones((n, k))
+            pattern = np.zeros(n, dtype=np.int64)  # bit j: the row satisfies every split on path feature j
             for j, (f, e) in enumerate(feats):
                 ok = np.ones(n, dtype=bool)
                 for thr, go_left in e["conds"]:
-                    ok &= (x[:, f] <= thr) if go_left else (x[:, f] > thr)
-                o[:, j] = ok
-            w = np.array([factorial(m) * factorial(k - 1 - m) / factorial(k) for m in range(k)])
-            for i in range(k):
-                # coefficients of prod_{j != i} (z_j + o_j t), degree up to k-1
-                poly = np.zeros((n, k))
-                poly[:, 0] = 1.0
-                for j in range(k):
-                    if j == i:
-                        continue
-                    shifted = np.zeros_like(poly)
-                    shifted[:, 1:] = poly[:, :-1] * o[:, [j]]
-                    poly = poly * z[j] + shifted
-                contrib = tw * leaf["value"] * (o[:, i] - z[i]) * (poly @ w)
-                phi[:, feats[i][0]] += contrib
-    return phi
+                    ok &= (columns[f] <= thr) if go_left else (columns[f] > thr)
+                pattern |= ok.astype(np.int64) << j
+            found, place = (np.arange(2**k), pattern) if 2**k <= n else np.unique(pattern, return_inverse=True)
+            o = (found[:, None] >> np.arange(k) & 1).astype(float)
+            values = tree["weight"] * leaf["value"] * _path_values(o, np.array([e["z"] for _, e in feats]))
+            for j, (f, _) in enumerate(feats):
+                phi[f] += values[place, j]
+    return phi.T

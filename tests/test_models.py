@@ -104,3 +104,16 @@ def test_folds_are_stratified_and_keep_patients_whole(spark):
     assert len(got) == 600 and len({(r.patient_id, r.fold) for r in got}) == 200
     positive = [sum(r.label for r in got if r.fold == f) for f in range(5)]
     assert sum(positive) == 20 and max(positive) - min(positive) <= 1
+
+
+STUMP = [{"treeID": 0, "tree_weight": 1.0, "id": i, "prediction": v, "impurityStats": [c], "leftChild": l, "rightChild": r,
+          "split": {"featureIndex": 0, "leftCategoriesOrThreshold": [0.5]} if l > 0 else None}
+         for i, v, c, l, r in ((0, 0.0, 10.0, 1, 2), (1, 1.0, 6.0, -1, -1), (2, 3.0, 4.0, -1, -1))]
+
+
+def test_treeshap_works_out_each_pattern_once(monkeypatch):
+    seen, values = [], TS._path_values
+    monkeypatch.setattr(TS, "_path_values", lambda o, z: seen.append(len(o)) or values(o, z))
+    phi = TS.shap_batch(np.tile([[0.0], [1.0]], (5000, 1)), TS.build_ensemble(STUMP))
+    assert seen == [2, 2]  # two leaves with one feature each, for 10,000 rows
+    assert phi[:2, 0] == pytest.approx([-0.8, 1.2]) and np.array_equal(phi, np.tile(phi[:2], (5000, 1)))
