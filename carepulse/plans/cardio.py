@@ -162,6 +162,9 @@ def tree_shap_values(spark: SparkSession, root: str, out_dir: str | None = None)
     return tree_attributions(spark, model, path, rows, M.FEATURES, {"patient_id": "long", "event_timestamp": "timestamp"})
 
 
+ATTRIBUTIONS_AT_ONCE = 100_000  # rows that a task hands back together, so that its memory does not grow with the number of features
+
+
 def tree_attributions(spark: SparkSession, model: PipelineModel, path: str, rows: DataFrame, features: list[str],
                       ids: dict[str, str]) -> DataFrame:
     """Tree SHAP values of a saved pipeline for each row and feature, with the row's id columns (name to type)."""
@@ -170,13 +173,16 @@ def tree_attributions(spark: SparkSession, model: PipelineModel, path: str, rows
     ensemble = TS.build_ensemble(M.tree_nodes(spark, model, path).collect())
     base = 2.0 * TS.expected_value(ensemble)
     inputs, keys, names = [f"f_{c}" for c in features], list(ids), list(features)
+    step = max(1, ATTRIBUTIONS_AT_ONCE // len(names))
 
     def explain(batches):
         for pdf in batches:
             phi = 2.0 * TS.shap_batch(pdf[inputs].to_numpy(dtype=float), ensemble)
-            yield pd.DataFrame({
-                **{k: pdf[k].repeat(len(names)).to_numpy() for k in keys},
-                "feature": names * len(pdf), "phi": phi.reshape(-1), "base_value": base})
+            for start in range(0, len(pdf), step):
+                part = pdf.iloc[start:start + step]
+                yield pd.DataFrame({
+                    **{k: part[k].repeat(len(names)).to_numpy() for k in keys},
+                    "feature": names * len(part), "phi": phi[start:start + step].reshape(-1), "base_value": base})
 
     schema = ", ".join(f"{k} {t}" for k, t in ids.items()) + ", feature string, phi double, base_value double"
     return model.stages[0].transform(rows).select(*keys, *inputs).mapInPandas(explain, schema)

@@ -1,6 +1,9 @@
 """Model, explanation and evaluation laws."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +120,19 @@ def test_treeshap_works_out_each_pattern_once(monkeypatch):
     phi = TS.shap_batch(np.tile([[0.0], [1.0]], (5000, 1)), TS.build_ensemble(STUMP))
     assert seen == [2, 2]  # two leaves with one feature each, for 10,000 rows
     assert phi[:2, 0] == pytest.approx([-0.8, 1.2]) and np.array_equal(phi, np.tile(phi[:2], (5000, 1)))
+
+
+def test_attributions_of_many_features_leave_in_small_parts(monkeypatch):
+    class Rows:  # in place of Spark's: hands back the function that tasks run
+        collect = lambda self: STUMP
+        transform = select = lambda self, *columns: self
+        mapInPandas = lambda self, function, schema: function
+
+    monkeypatch.setattr(M, "tree_nodes", lambda *args: Rows())
+    names = [f"x{i}" for i in range(300)]
+    explain = cardio.tree_attributions(None, SimpleNamespace(stages=[Rows()]), "", None, names, {"patient_id": "long"})
+    batch = pd.DataFrame(0.0, index=range(1000), columns=[f"f_{x}" for x in names]).assign(patient_id=range(1000))
+    parts = list(explain([batch]))
+    assert max(map(len, parts)) <= 100_000
+    got = pd.concat(parts)
+    assert got["patient_id"].tolist() == np.repeat(range(1000), 300).tolist() and got["feature"].tolist() == names * 1000
