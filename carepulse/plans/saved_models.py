@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carepulse.functions.ranks import exact_medians_wide
 from carepulse.operators import model as M
-from carepulse.operators.any_model import local_surrogates, scorer, shapley_values
+from carepulse.operators.any_model import PipelineScores, local_surrogates, scorer, shapley_values
 from carepulse.operators.evaluation import PAYLOAD_FEATURES, auroc, payload_wide
 from carepulse.session import append_run, files_stamp, latest_run, output_root, run_dir
 from carepulse.sources.tables import Tables, table_path
@@ -51,14 +51,14 @@ def risk_model(spark: SparkSession, root: str, out_dir: str | None = None) -> Pi
     return PipelineModel.load(path)
 
 
-def _inputs(spark: SparkSession, root: str, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
-    """The rows to explain and the training rows, with unknown values filled, from the shared folder."""
+def _inputs(spark: SparkSession, root: str, model: PipelineModel) -> tuple[PipelineScores, DataFrame, DataFrame]:
+    """The model's scores of filled rows, then the rows to explain and the training rows, both filled, from the shared folder."""
     log, found = Tables(spark, root).prediction_log, []
     for name, rows in (("explained", newest_inputs(log)), ("background", labelled_inputs(log))):
         path = run_dir(spark, f"model_inputs_{name}")
         model.stages[0].transform(rows).write.parquet(path)
         found.append(spark.read.parquet(path))
-    return found[0], found[1]
+    return scorer(PipelineModel(model.stages[1:])), found[0], found[1]
 
 
 def saved_model_surrogate(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -66,8 +66,8 @@ def saved_model_surrogate(spark: SparkSession, root: str, out_dir: str | None =
     model = risk_model(spark, root, out_dir)
     if model is None:
         return spark.createDataFrame([], "patient_id bigint, feature string, coefficient double, intercept double, r2 double")
-    rows, background = _inputs(spark, root, model)
-    return local_surrogates(scorer(model), rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id")
+    score, rows, background = _inputs(spark, root, model)
+    return local_surrogates(score, rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id")
 
 
 def saved_model_explanation_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -78,10 +78,10 @@ def saved_model_explanation_job(spark: SparkSession, root: str, out_dir: str | N
     model = risk_model(spark, root, out_dir)
     if model is None:
         return spark.createDataFrame([], "patient_id bigint, feature string, value double, probability double, phi double, base_value double")
-    rows, background = _inputs(spark, root, model)
+    score, rows, background = _inputs(spark, root, model)
     path = run_dir(spark, "saved_model_explanations", out_dir)
-    local_surrogates(scorer(model), rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id").write.parquet(f"{path}/surrogates")
-    shapley_values(scorer(model), rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id") \
+    local_surrogates(score, rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id").write.parquet(f"{path}/surrogates")
+    shapley_values(score, rows, background, PAYLOAD_FEATURES, "patient_id", "prediction_id") \
         .withColumnRenamed("score", "probability").write.parquet(f"{path}/attributions")
     return spark.read.parquet(f"{path}/attributions").select("patient_id", "feature", "value", "probability", "phi", "base_value")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -90,6 +90,29 @@ def test_any_saved_pipeline_can_be_explained(rows):
     assert got.groupby("feature")["phi"].apply(lambda p: p.abs().mean()).nlargest(2).index.tolist() in (["a", "d"], ["d", "a"])
 
 
+def test_tasks_score_the_mixtures_of_a_logistic_regression_by_themselves(rows):
+    x, df = rows
+    train = df.withColumn("label", ((F.col("a") + F.col("d") - F.col("b")) > F.rand(3)).cast("double"))
+    score = scorer(Pipeline(stages=[VectorAssembler(inputCols=["d", "a", "b"], outputCol="features"), LogisticRegression()]).fit(train))
+    few = df.filter("id < 20")
+    np.testing.assert_allclose(score.of_arrays(NAMES)(x[:20]), score(few).orderBy("id").toPandas()["score"], atol=1e-12)
+    assert score.of_arrays(["a", "b"]) is None
+    quick = shapley_values(score, few, df, NAMES, "id", "id", pairs=256)
+    assert "Generate" not in quick._jdf.queryExecution().optimizedPlan().toString()  # no Spark row for each mixture
+    one_by_one = shapley_values(lambda d: score(d), few, df, NAMES, "id", "id", pairs=256)
+    by = ["id", "feature"]
+    pd.testing.assert_frame_equal(quick.toPandas().sort_values(by, ignore_index=True), one_by_one.toPandas().sort_values(by, ignore_index=True), atol=1e-9)
+
+
+def test_surrogates_of_many_features(rows):
+    _, df = rows
+    wide = df.select("id", *(F.col(NAMES[j % 3]).alias(f"x{j}") for j in range(14)))
+    names = wide.columns[1:]
+    low = wide.approxQuantile("x0", [0.25], 0)[0] - 0.05
+    near = local_surrogates(lambda d: d.withColumn("score", F.when(F.col("x0") <= low, 5.0).otherwise(2.0)), wide.filter(F.col("x0") <= low).limit(2), wide, names, "id", "id").toPandas()
+    assert len(near) == 28 and (near[near.feature == "x0"]["coefficient"] > 2).all() and (near[near.feature != "x0"]["coefficient"].abs() < 0.2).all()
+
+
 def test_risk_model_is_saved_and_explained(spark, testdata, out_dir):
     root = f"{testdata}/sf0.001"
     got = saved_model_explanation_job(spark, root, out_dir).toPandas()
