@@ -10,8 +10,8 @@ a weighted ridge regression of score on z is fitted per patient.
 
 Random draws are hashes of (patient, sample, feature, seed), so results do
 not depend on partitioning.  The regression needs only per-patient weighted
-sums (one aggregation); the small (p+1)x(p+1) solve runs in a vectorised
-pandas UDF.
+sums: tasks add up the samples where they are made, so only a patient's sums
+are shuffled.  The small (p+1)x(p+1) solve runs in a vectorised pandas UDF.
 """
 
 from __future__ import annotations
@@ -61,6 +61,28 @@ def _solve(gram: pd.Series, rhs: pd.Series, dim: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+def _partial_sums(p: int, width: float) -> Callable:
+    """Weighted sums over each run of one patient's samples: the upper half of the Gram matrix of (1, z), its products with y, and that of y with itself."""
+    upper = np.triu_indices(p + 1)
+
+    def sums(batches):
+        for part in batches:
+            ids = part["patient_id"]
+            starts = np.flatnonzero((ids != ids.shift()).to_numpy())
+            z = np.column_stack([np.ones(len(part)), part[[f"_z{j}" for j in range(p)]].to_numpy(float)])
+            y, own = part["_y"].to_numpy(float), part["_own"].to_numpy(bool)
+            zw = z * np.exp((z.sum(1) - p - 1) / width**2)[:, None]
+            found, scores = [], []
+            for a, b in zip(starts, [*starts[1:], len(part)]):
+                gram, rhs = zw[a:b].T @ z[a:b], zw[a:b].T @ y[a:b]
+                found.append(np.concatenate([gram[upper], rhs, [zw[a:b, 0] @ y[a:b] ** 2]]))
+                scores.append(y[a:b][own[a:b]].max(initial=-np.inf))
+            scores = pd.Series(scores, dtype=float)
+            yield pd.DataFrame({"patient_id": ids.iloc[starts].to_numpy(), "_sums": found, "model_score": scores.where(scores > -np.inf)})
+
+    return sums
+
+
 def local_surrogate(inputs: DataFrame, features: Sequence[str], score: Callable[[dict[str, Column]], Column],
                     n_samples: int = 200, seed: int = 42, kernel_width: float | None = None) -> DataFrame:
     """Per patient and feature: ridge weight, plus intercept, weighted R^2 and the model score."""
@@ -68,33 +90,35 @@ def local_surrogate(inputs: DataFrame, features: Sequence[str], score: Callable[
     p = len(feats)
     width = kernel_width or 0.75 * np.sqrt(p)
     edges = quartile_edges(inputs, feats)
-    base = inputs.select("patient_id", *[F.col(f).cast("double").alias(f) for f in feats])
+    # few bytes a patient, but much work; what a patient's samples share is worked out before they are made
+    base = inputs.select("patient_id", *[F.col(f).cast("double").alias(f) for f in feats]) \
+        .repartition(4 * inputs.sparkSession.sparkContext.defaultParallelism) \
+        .select("*", *[_bin_of(F.col(f), edges[f]).alias(f"_own{j}") for j, f in enumerate(feats)])
     s = base.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1))).alias("_s"))
+    # the drawn bins are columns of their own: written out at each use, they make the generated code too long to be compiled
+    s = s.select("*", *[F.least(F.floor(_u(F.col("patient_id"), F.col("_s"), F.lit(j), F.lit(seed)) * 4), F.lit(3)).cast("int").alias(f"_b{j}") for j in range(p)])
     cols: dict[str, Column] = {}
     zs = []
     for j, f in enumerate(feats):
-        e = edges[f]
-        own = _bin_of(F.col(f), e)
-        b = F.least(F.floor(_u(F.col("patient_id"), F.col("_s"), F.lit(j), F.lit(seed)) * 4), F.lit(3)).cast("int")
+        e, b = edges[f], F.col(f"_b{j}")
         lo = F.element_at(F.array(*[F.lit(v) for v in e[:4]]), b + 1)
-        hi = F.element_at(F.array(*[F.lit(v) for v in e[1:]]), b + 1)
-        val = lo + (hi - lo) * _u(F.col("patient_id"), F.col("_s"), F.lit(j), F.lit(seed + 1))
+        width_of = F.element_at(F.array(*[F.lit(hi - low) for low, hi in zip(e, e[1:])]), b + 1)
+        val = lo + width_of * _u(F.col("patient_id"), F.col("_s"), F.lit(j), F.lit(seed + 1))
         # sample 0 is the patient itself
         cols[f] = F.when(F.col("_s") == 0, F.col(f)).otherwise(val)
-        zs.append(F.when(F.col("_s") == 0, F.lit(1.0)).otherwise((b == own).cast("double")).alias(f"_z{j}"))
+        zs.append(((F.col("_s") == 0) | (b == F.col(f"_own{j}"))).alias(f"_z{j}"))
     sampled = s.select("patient_id", "_s", *[c.alias(f"_x_{f}") for f, c in cols.items()], *zs)
     y = score({f: F.coalesce(F.col(f"_x_{f}"), F.lit(0.0)) for f in feats})
-    dist2 = sum(((F.lit(1.0) - F.col(f"_z{j}")) ** 2 for j in range(p)), F.lit(0.0))
-    weighted = sampled.select("patient_id", "_s", y.alias("_y"), F.exp(-dist2 / F.lit(width ** 2)).alias("_w"),
-                              F.array(F.lit(1.0), *[F.col(f"_z{j}") for j in range(p)]).alias("_z"))
     d = p + 1
-    gram = [F.sum(F.col("_w") * F.col("_z")[i] * F.col("_z")[k]) for i in range(d) for k in range(d)]
-    rhs = [F.sum(F.col("_w") * F.col("_z")[i] * F.col("_y")) for i in range(d)]
-    sums = weighted.groupBy("patient_id").agg(
-        F.array(*gram).alias("gram"), F.array(*rhs).alias("rhs"),
-        F.sum("_w").alias("sw"), F.sum(F.col("_w") * F.col("_y")).alias("swy"),
-        F.sum(F.col("_w") * F.col("_y") * F.col("_y")).alias("swyy"),
-        F.max(F.when(F.col("_s") == 0, F.col("_y"))).alias("model_score"))
+    pairs = [(i, k) for i in range(d) for k in range(i, d)]
+    rows = sampled.select("patient_id", (F.col("_s") == 0).alias("_own"), y.cast("double").alias("_y"), *[F.col(f"_z{j}") for j in range(p)])
+    parts = rows.mapInPandas(_partial_sums(p, float(width)), f"patient_id {inputs.schema['patient_id'].dataType.simpleString()}, _sums array<double>, model_score double")
+    total = [F.sum(F.col("_sums")[i]) for i in range(len(pairs) + d + 1)]
+    at = {pair: i for i, pair in enumerate(pairs)}
+    sums = parts.groupBy("patient_id").agg(F.array(*total).alias("_t"), F.max("model_score").alias("model_score")).select(
+        "patient_id", F.array(*[F.col("_t")[at[min(i, k), max(i, k)]] for i in range(d) for k in range(d)]).alias("gram"),
+        F.slice("_t", len(pairs) + 1, d).alias("rhs"), F.col("_t")[0].alias("sw"), F.col("_t")[len(pairs)].alias("swy"),
+        F.col("_t")[len(pairs) + d].alias("swyy"), "model_score")
     solved = sums.withColumn("beta", _solve("gram", "rhs", F.lit(d)))
     # weighted R^2 = 1 - SSE/SST with SSE = sum w(y - z.beta)^2 expanded through the sums
     bz = F.aggregate(F.sequence(F.lit(0), F.lit(d - 1)), F.lit(0.0),

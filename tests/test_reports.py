@@ -202,3 +202,15 @@ def test_conditions_with_their_risk(spark, tmp_path):
     assert got == {("condition", "asthma"): (2, 1, pytest.approx(0.7)), ("condition", "gout"): (1, 1, 0.9), ("medication", "aspirin"): (2, 1, pytest.approx((0.9 + 0.5) / 2))}
     register = rows_by(spark.read.parquet(latest_run(spark, "condition_register", str(tmp_path / "out"))), "patient_id", "name")
     assert register[1, "asthma"]["severity"] == "mild" and register[1, "aspirin"]["dosage"] == "10 mg" and register[4, "aspirin"]["frequency"] is None
+
+
+def test_samples_of_local_surrogates_are_drawn_by_compiled_code(spark, testdata, capsys):
+    from carepulse.plans import explanations
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the code is not known before the run
+    try:
+        explanations.local_surrogate(spark, f"{testdata}/sf0.001").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(x.split(";")[0]) for x in capsys.readouterr().out.split("maxMethodCodeSize:")[1:]]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
