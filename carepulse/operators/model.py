@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -89,15 +90,27 @@ def class_weight_col(train: DataFrame, label: str = "label") -> F.Column:
     return F.when(F.col(label) == 1, F.lit(w1)).otherwise(F.lit(w0))
 
 
+def leading_trees(model: GBTClassificationModel, n: int) -> GBTClassificationModel:
+    """The ensemble of the first ``n`` trees, which is what a fit with ``maxIter`` of ``n`` and the same seed gives."""
+    sc = SparkContext._active_spark_context
+    trees = sc._gateway.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    weights = sc._gateway.new_array(sc._jvm.double, n)
+    for i, (tree, weight) in enumerate(zip(model.trees[:n], model.treeWeights)):
+        trees[i], weights[i] = tree._java_obj, float(weight)
+    cut = GBTClassificationModel(sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, model.numClasses))
+    cut._resetUid(model.uid)
+    model._copyValues(cut)
+    return cut._set(maxIter=n)
+
+
 def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: dict | None = None,
             features: list[str] = FEATURES) -> PipelineModel:
     """Fit the preprocessing + GBT pipeline on the ``x_`` columns, with early stopping on held-out validation patients.
 
     With a ``val_share`` of 0 the ensemble has exactly ``maxIter`` trees.  Otherwise a hash-chosen share of the training patients is kept out of the fit.  The
     ensemble is grown to ``maxIter`` trees, the validation log-loss after each
-    tree is read with ``evaluateEachIteration``, and the pipeline is refitted
-    with the best tree count (at least ``MIN_TREES``); the same seed reproduces
-    the same leading trees.
+    tree is read with ``evaluateEachIteration``, and the pipeline keeps its
+    leading trees up to the best count (at least ``MIN_TREES``).
     """
     p = dict(GBT_PARAMS, **(params or {}))
     rows = train.withColumn("is_val", hash_unit("patient_id", seed + 1) < val_share) \
@@ -105,13 +118,8 @@ def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: di
     fit_rows = rows.filter(~F.col("is_val"))
     pre = preprocessing_stage(fit_rows, features)
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in features], outputCol="features")
-
-    def pipeline(n_trees: int) -> Pipeline:
-        gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight",
-                            **dict(p, maxIter=n_trees))
-        return Pipeline(stages=[pre, assembler, gbt])
-
-    model = pipeline(p["maxIter"]).fit(fit_rows)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **p)
+    model = Pipeline(stages=[pre, assembler, gbt]).fit(fit_rows)
     if not val_share:
         return model
     val = assembler.transform(pre.transform(rows.filter(F.col("is_val"))))
@@ -120,7 +128,7 @@ def fit_gbt(train: DataFrame, seed: int = 42, val_share: float = 0.1, params: di
     losses = model.stages[-1].evaluateEachIteration(val)
     start = min(MIN_TREES, len(losses)) - 1
     best = start + min(range(len(losses) - start), key=lambda i: losses[start + i]) + 1
-    return model if best >= p["maxIter"] else pipeline(best).fit(fit_rows)
+    return model if best >= p["maxIter"] else PipelineModel([*model.stages[:-1], leading_trees(model.stages[-1], best)])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

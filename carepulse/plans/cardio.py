@@ -112,7 +112,11 @@ def cross_validate(spark: SparkSession, root: str, k: int = 5, out_dir: str | No
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    rows = M.assign_folds(training_table(spark, root, out_dir).filter(F.col("split") == "train"), k)
+    # written once: every fit reads its rows many times, and would deal out the folds anew each time
+    path = run_dir(spark, "folds", out_dir)
+    M.assign_folds(training_table(spark, root, out_dir).filter(F.col("split") == "train"), k) \
+        .select("patient_id", "label", "fold", *(f"x_{c}" for c in M.FEATURES)).write.parquet(path)
+    rows = spark.read.parquet(path)
 
     def fold_accuracy(fold: int) -> tuple[int, float]:
         model = M.fit_gbt(rows.filter(F.col("fold") != fold))

@@ -136,3 +136,23 @@ def test_attributions_of_many_features_leave_in_small_parts(monkeypatch):
     assert max(map(len, parts)) <= 100_000
     got = pd.concat(parts)
     assert got["patient_id"].tolist() == np.repeat(range(1000), 300).tolist() and got["feature"].tolist() == names * 1000
+
+
+def test_early_stopping_keeps_the_leading_trees_of_one_fit(spark, tmp_path, monkeypatch):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import GBTClassifier
+
+    rows = spark.range(400).select(F.col("id").alias("patient_id"), *(F.rand(j).alias(f"x_{x}") for j, x in enumerate("ab"))) \
+        .withColumn("label", (F.col("x_a") + F.rand(5) > 1).cast("int")).localCheckpoint()
+    fits, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, data: fits.append(fit(self, data)) or fits[-1])
+    monkeypatch.setattr(M, "MIN_TREES", 1)
+    kept = M.fit_gbt(rows, val_share=0.3, params=dict(maxIter=12, maxDepth=5, stepSize=1.0, minWeightFractionPerNode=0.0), features=["a", "b"])
+    n = kept.stages[-1].getNumTrees
+    assert len(fits) == 1 and n < 12  # noisy labels are soon overfitted
+    short = M.leading_trees(fits[0], 3)
+    again = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **dict(M.GBT_PARAMS, maxIter=3, maxDepth=5, stepSize=1.0, minWeightFractionPerNode=0.0))
+    data = kept.stages[1].transform(kept.stages[0].transform(rows.filter(M.hash_unit("patient_id", 43) >= 0.3).withColumn("weight", M.class_weight_col(rows)).withColumn("label", F.col("label").cast("double"))))
+    assert fit(again, data).toDebugString.split("\n")[1:] == short.toDebugString.split("\n")[1:]
+    kept.write().save(f"{tmp_path}/model")
+    assert PipelineModel.load(f"{tmp_path}/model").stages[-1].getNumTrees == n
