@@ -19,10 +19,11 @@ and replaced since its start, so the storage in use does not grow with the numbe
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.exprs import band3
@@ -110,24 +111,37 @@ def run_stream(rows: DataFrame, home: str, handle: Callable[[DataFrame, int], No
     (query.trigger(availableNow=True) if once else query).start().awaitTermination()
 
 
-def score_requests(rows: DataFrame) -> DataFrame:
-    """Linear risk of each request from its JSON payload; ``_parsed`` marks usable payloads."""
+def first_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: a copy from the earliest ``month``."""
+    others = [c for c in rows.columns if c not in (key, "month")]
+    return rows.groupBy(key).agg(F.min(F.struct("month", *others)).alias("r")).select(key, "r.*")
+
+
+def hold(rows: DataFrame, key: list[str], months: list[dt.date]) -> DataFrame:
+    """Repeat rows that hold from their ``month`` until the next row of their ``key``: one copy for each of ``months`` in between."""
+    until = F.lead("month").over(Window.partitionBy(*key).orderBy("month"))
+    held = F.filter(F.array(*map(F.lit, months)), lambda m: (m >= F.col("month")) & (F.col("_until").isNull() | (m < F.col("_until"))))
+    return rows.withColumn("_until", until).withColumn("month", F.explode(held)).drop("_until")
+
+
+def score_requests(rows: DataFrame, *more: str) -> DataFrame:
+    """Linear risk of each request from its JSON payload; ``_parsed`` marks usable payloads.  Columns named in ``more`` are kept."""
     wide = V.payload_wide(rows, [f for f, _ in LINEAR_PAYLOAD],
-                          keep=("prediction_id", "patient_id", "prediction_date"))
+                          keep=("prediction_id", "patient_id", "prediction_date", *more))
     raw = sum((F.coalesce(F.col(f) * F.lit(w), F.lit(0.0)) for f, w in LINEAR_PAYLOAD), F.lit(0.0))
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), raw))
     return wide.select("prediction_id", "patient_id", "prediction_date", "_parsed",
                        score.alias("risk_score"), band3(score).alias("band"),
                        F.lit("linear-1").alias("model_version"),
-                       F.to_date("prediction_date").alias("prediction_day"))
+                       F.to_date("prediction_date").alias("prediction_day"), *more)
 
 
 SCORED = ["prediction_id", "patient_id", "prediction_date", "risk_score", "band", "model_version"]
 
 
 def scored_requests(rows: DataFrame) -> DataFrame:
-    """What the prediction log holds once ``rows`` have arrived."""
-    return score_requests(rows.dropDuplicates(["prediction_id"])).filter("_parsed").select(*SCORED)
+    """What the prediction log holds once ``rows`` have arrived, each row with the ``month`` from which on it is there."""
+    return first_copies(score_requests(rows, "month"), "prediction_id").filter("_parsed").select(*SCORED, "month")
 
 
 def stream_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -155,11 +169,21 @@ def stream_prediction_log(spark: SparkSession, data_dir: str, out_dir: str | Non
 WEARABLE_FIELDS = list(FS.VIEWS["wearables"].fields)
 
 
-def newest_readings(rows: DataFrame) -> DataFrame:
-    """All fields of each patient's newest reading; ties go to the larger reading_id."""
-    cols = ["event_timestamp", "reading_id", *WEARABLE_FIELDS]
-    return rows.groupBy("patient_id").agg(
-        F.max_by(F.struct(*cols), F.struct("event_timestamp", "reading_id")).alias("r")).select("patient_id", "r.*")
+def newest_reading() -> Column:
+    """All fields of the newest reading of a group or window; ties go to the larger reading_id."""
+    return F.max_by(F.struct("event_timestamp", "reading_id", *WEARABLE_FIELDS), F.struct("event_timestamp", "reading_id"))
+
+
+def newest_readings(rows: DataFrame, *by: str) -> DataFrame:
+    """All fields of each patient's newest reading, for each value of the columns ``by``."""
+    return rows.groupBy("patient_id", *by).agg(newest_reading().alias("r")).select("patient_id", *by, "r.*")
+
+
+def readings_by_month(rows: DataFrame, months: list[dt.date]) -> DataFrame:
+    """What the online snapshot holds in each of ``months``, once the rows up to that ``month`` have arrived."""
+    so_far = Window.partitionBy("patient_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = newest_readings(rows, "month").select("patient_id", "month", newest_reading().over(so_far).alias("r"))
+    return hold(newest, ["patient_id"], months).select("patient_id", "r.*", "month")
 
 
 def stream_feature_push(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -184,33 +208,37 @@ WINDOW_HOURS = 4
 WINDOW = ["model_name", "window_start"]
 
 
-def with_window(rows: DataFrame) -> DataFrame:
-    """The monitored columns, with the start of the window and the day that each prediction falls in."""
+def with_window(rows: DataFrame, *more: str) -> DataFrame:
+    """The monitored columns and ``more``, with the start of the window and the day that each prediction falls in."""
     return rows.select("prediction_id", "model_name", "prediction_date", "probability", "ground_truth",
-                       F.window("prediction_date", f"{WINDOW_HOURS} hours").start.alias("window_start"), F.to_date("prediction_date").alias("day"))
+                       F.window("prediction_date", f"{WINDOW_HOURS} hours").start.alias("window_start"), F.to_date("prediction_date").alias("day"),
+                       *more)
 
 
-def window_counts(rows: DataFrame) -> DataFrame:
+def window_counts(rows: DataFrame, *by: str) -> DataFrame:
     lab = F.col("ground_truth").isNotNull() & F.col("probability").isNotNull()
     y = F.col("ground_truth") == 1
     yh = F.col("probability") > 0.5
-    return rows.groupBy(*WINDOW).agg(
+    return rows.groupBy(*WINDOW, *by).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(lab, 1)).alias("n_labelled"),
         F.count(F.when(lab & y & yh, 1)).alias("tp"), F.count(F.when(lab & ~y & yh, 1)).alias("fp"),
         F.count(F.when(lab & ~y & ~yh, 1)).alias("tn"), F.count(F.when(lab & y & ~yh, 1)).alias("fn"))
 
 
-def flag_degraded(windows: DataFrame, drop: float = 0.05) -> DataFrame:
+def flag_degraded(windows: DataFrame, drop: float = 0.05, by: tuple[str, ...] = ()) -> DataFrame:
     acc = F.when(F.col("n_labelled") > 0, (F.col("tp") + F.col("tn")) / F.col("n_labelled")).otherwise(F.lit(0.0))
-    w = Window.partitionBy("model_name").orderBy("window_start")
+    w = Window.partitionBy("model_name", *by).orderBy("window_start")
     out = windows.withColumn("accuracy", acc)
     prev = F.lag("accuracy").over(w)
     return out.withColumn("degraded", F.coalesce(F.col("accuracy") < prev - F.lit(drop), F.lit(False)))
 
 
-def monitored_windows(rows: DataFrame) -> DataFrame:
-    """What monitoring tells once ``rows`` have arrived."""
-    return flag_degraded(window_counts(with_window(rows.dropDuplicates(["prediction_id"]))))
+def monitored_windows(rows: DataFrame, months: list[dt.date]) -> DataFrame:
+    """What monitoring tells in each of ``months``, once the rows up to that ``month`` have arrived."""
+    counts = window_counts(first_copies(with_window(rows, "month"), "prediction_id"), "month")
+    so_far = Window.partitionBy(*WINDOW).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = counts.select(*WINDOW, "month", *[F.sum(c).over(so_far).alias(c) for c in counts.columns if c not in (*WINDOW, "month")])
+    return flag_degraded(hold(total, WINDOW, months), by=("month",))
 
 
 def stream_monitoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -1,13 +1,15 @@
 """Streams over chunked input with a restart give the batch result exactly once."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from carepulse.sources.tables import read_table
 from carepulse.streaming import pipelines as P
-from carepulse.streaming.replay import differences, replay
-from helpers import write_tables
+from carepulse.streaming import replay as R
+from carepulse.streaming.replay import differences, monthly_differences, replay
+from helpers import table, ts, write_tables
 from oracle_util import data_dir
 
 
@@ -95,3 +97,25 @@ def test_replayed_streams_equal_the_batch_job(spark, tmp_path):
 def test_differences_count_repeats(spark):
     a, b = (spark.createDataFrame([(x,) for x in xs], "x int") for xs in ([1, 1, 2, None], [1, 3, None]))
     assert differences(a, b) == (4, 3)
+
+
+def test_replay_works_out_the_batch_results_of_all_months_in_one_pass(spark, tmp_path, monkeypatch):
+    # made-up requests and readings as (id, patient, day of the event, day of arrival); the last but one is late, the last a second copy
+    events = [(1, 1, "2024-01-05", "2024-01-05"), (2, 2, "2024-01-06", "2024-01-06"), (3, 1, "2024-02-03", "2024-02-03"),
+              (4, 1, "2024-01-05", "2024-03-01"), (2, 2, "2024-01-06", "2024-03-02")]
+    rows = [{"prediction_id": i, "reading_id": i, "patient_id": patient, "prediction_date": ts(at), "event_timestamp": ts(at), "logged_at": ts(came),
+             "created_timestamp": ts(came), "model_name": "m", "input_features": '{"age": 50}', "probability": 0.7, "ground_truth": i % 2 + 0.0}
+            for i, patient, at, came in events]
+    expected = {"stream_prediction_log": [2, 3, 4], "stream_monitoring": [2, 3, 3], "stream_feature_push": [2, 2, 2]}
+    for name, sizes in expected.items():
+        stream, calls = R.STREAMS[name], []
+        monkeypatch.setitem(R.STREAMS, name, stream._replace(batch=lambda *a, batch=stream.batch: calls.append(1) or batch(*a)))
+        found = replay(spark, name, table(spark, stream.table, rows), ("2024-02-01",), str(tmp_path / "out of replay"))
+        assert found == [(name, dt.date(2024, i + 1, 1), n, size, 0) for i, (n, size) in enumerate(zip([2, 1, 2], sizes))]
+        assert len(calls) == 1
+
+
+def test_monthly_differences_end_when_the_row_comes(spark):
+    result, expected = (spark.createDataFrame(rows, "x int, month int") for rows in ([(1, 1), (2, 2)], [(1, 1), (2, 1), (3, 3)]))
+    assert monthly_differences(result, expected, [1, 2, 3], appends=True) == [(1, 1), (2, 0), (2, 1)]
+    assert monthly_differences(result, expected, [1, 2, 3]) == [(1, 1), (1, 1), (0, 1)]
